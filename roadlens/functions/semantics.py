@@ -36,6 +36,26 @@ def round_half_even(c: Column, digits: int = 2) -> Column:
     return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
+def mean_of_rounded(c: Column, digits: int = 2) -> Column:
+    """Aggregate: mean of values already rounded to ``digits``, rounded half-even, exactly.
+
+    The values are taken as integers of 10^-digits units and the mean is rounded
+    with integer arithmetic, so a mean that lies exactly half-way (39.035) rounds the
+    same on every engine regardless of summation order.  NULLs are skipped; NULL
+    when there are no values.
+    """
+    scale = 10 ** digits
+    units = F.rint(c.cast("double") * F.lit(float(scale))).cast("bigint")
+    s = F.sum(units)
+    n = F.count(units)
+    r = F.pmod(s, n)
+    q = ((s - r) / n).cast("bigint")
+    rounded = (F.when(r * 2 > n, q + 1)
+               .when(r * 2 == n, q + F.pmod(q, F.lit(2)))
+               .otherwise(q))
+    return F.when(n > 0, rounded / F.lit(float(scale)))
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import (
-    DAY_SLOTS, NIGHT_SLOTS, SLOT_LABELS, pct, round_half_even, row_sum, safe_div,
+    DAY_SLOTS, NIGHT_SLOTS, SLOT_LABELS, mean_of_rounded, pct, round_half_even, row_sum, safe_div,
     sorted_names, with_scalars,
 )
 
@@ -117,12 +117,12 @@ def day_night_national(location_slot_wide: DataFrame) -> DataFrame:
     per_loc = day_night(location_slot_wide)
     return (per_loc.agg(F.sum("day").cast("bigint").alias("day"),
                         F.sum("night").cast("bigint").alias("night"),
-                        F.avg("day_percentage").alias("_mean_day"))
+                        mean_of_rounded(F.col("day_percentage")).alias("mean_day_percentage"))
             .select("day", "night", (F.col("day") + F.col("night")).cast("bigint").alias("total"),
-                    "_mean_day")
+                    "mean_day_percentage")
             .select("day", "night", "total",
                     pct(F.col("day"), F.col("total")).alias("day_percentage"),
-                    round_half_even(F.col("_mean_day"), 2).alias("mean_day_percentage")))
+                    "mean_day_percentage"))
 
 
 def hourly_distribution(location_slot: DataFrame) -> DataFrame:

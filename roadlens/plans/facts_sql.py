@@ -20,6 +20,17 @@ def rnd(expr: str, digits: int = 2) -> str:
     return f"(round_even(({expr})::DOUBLE * {scale}, 0) / {scale})"
 
 
+def mean_of_rounded(expr: str, digits: int = 2) -> str:
+    """Exact half-even mean of values already rounded to ``digits`` (integer arithmetic)."""
+    scale = 10 ** digits
+    units = f"(round_even(({expr})::DOUBLE * {scale}, 0))::BIGINT"
+    s, n = f"sum({units})", f"count({units})"
+    r = f"((({s}) % ({n}) + ({n})) % ({n}))"
+    q = f"((({s}) - {r}) // ({n}))"
+    return (f"(CASE WHEN {n} = 0 THEN NULL WHEN 2 * {r} > {n} THEN {q} + 1 "
+            f"WHEN 2 * {r} = {n} THEN {q} + ({q} % 2 + 2) % 2 ELSE {q} END / {float(scale)})")
+
+
 def pct(num: str, den: str) -> str:
     return rnd(f"({num})::DOUBLE / NULLIF(({den})::DOUBLE, 0) * 100")
 
@@ -97,5 +108,37 @@ y AS (
 )"""
 
 
+def scrub(col: str) -> str:
+    """Printed count text to integer: commas out, outer space stripped, sentinels 0."""
+    text = STRIP.format(f"replace({col}, ',', '')")
+    return (f"(CASE WHEN {col} IS NULL OR {text} IN ('', '-', '^') THEN 0::BIGINT "
+            f"WHEN regexp_matches({text}, '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+            f"THEN coalesce(TRY_CAST(regexp_extract({text}, '^([+-]?[0-9]+)', 1) AS BIGINT), 0) "
+            f"ELSE 0::BIGINT END)")
+
+
+def scrub_parsed(col: str) -> str:
+    text = STRIP.format(f"replace({col}, ',', '')")
+    return (f"coalesce({text} NOT IN ('', '-', '^') "
+            f"AND regexp_matches({text}, '^[+-]?[0-9]+(\\.[0-9]+)?$'), false)")
+
+
+_VEHICLE_SOURCES = ["two_wheelers_scooters", "two_wheelers_mopeds", "two_wheelers_motor_cycles", "cars",
+                    "jeeps", "omni_buses", "tractors", "trailers", "others", "total_non_transport"]
+_VEHICLE_NAMES = ["scooters", "mopeds", "motor_cycles", "cars", "jeeps", "omni_buses", "tractors",
+                  "trailers", "others", "total_non_transport"]
+
+# tidy_vehicles as CTE "veh".
+VEHICLES = """
+veh AS (
+  SELECT """ + STRIP.format("cities") + """ AS city, """ + ", ".join(
+    f"{scrub(src)} AS {dst}" for src, dst in zip(_VEHICLE_SOURCES, _VEHICLE_NAMES)) + """,
+    """ + f"{scrub('two_wheelers_scooters')} + {scrub('two_wheelers_mopeds')} + {scrub('two_wheelers_motor_cycles')}" + """ AS total_two_wheelers,
+    """ + f"{scrub('cars')} + {scrub('jeeps')}" + """ AS total_four_wheelers
+  FROM vehicle_registrations
+  WHERE """ + STRIP.format("cities") + """ NOT IN ('TOTAL', 'Share (%)', 'Symbols')
+)"""
+
+
 def with_ctes(*parts: str, body: str) -> str:
     return "WITH " + ",\n".join(p.strip() for p in parts) + "\n" + body

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadlens.plans.facts_sql import MONTH_FACT, SLOT_FACT, pct, rnd, with_ctes
+from roadlens.plans.facts_sql import MONTH_FACT, SLOT_FACT, mean_of_rounded, pct, rnd, with_ctes
 
 _PER_SLOT = """
 per_slot AS (
@@ -82,7 +82,7 @@ DAY_NIGHT_SQL = with_ctes(SLOT_FACT, _DAY_NIGHT, body="SELECT * FROM dn_loc")
 DAY_NIGHT_NATIONAL_SQL = with_ctes(SLOT_FACT, _DAY_NIGHT, body="""
 SELECT sum(day)::BIGINT AS day, sum(night)::BIGINT AS night, sum(total)::BIGINT AS total,
        """ + pct("sum(day)", "sum(total)") + """ AS day_percentage,
-       """ + rnd("avg(day_percentage)") + """ AS mean_day_percentage
+       """ + mean_of_rounded("day_percentage") + """ AS mean_day_percentage
 FROM dn_loc""")
 
 HOURLY_DISTRIBUTION_SQL = with_ctes(SLOT_FACT, """

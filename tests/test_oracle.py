@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import patterns, patterns_sql
+from roadlens.plans import hotspots, hotspots_sql, patterns, patterns_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -18,6 +18,29 @@ CASES = [
     ("day_night_national", patterns.day_night_national, patterns_sql.DAY_NIGHT_NATIONAL_SQL),
     ("hourly_distribution", patterns.hourly_distribution, patterns_sql.HOURLY_DISTRIBUTION_SQL),
     ("peak_offpeak_ratio", patterns.peak_offpeak_ratio, patterns_sql.PEAK_OFFPEAK_RATIO_SQL),
+    ("severity_hotspots", hotspots.severity_hotspots, hotspots_sql.SEVERITY_HOTSPOTS_SQL),
+    ("fatality_hotspots", hotspots.fatality_hotspots, hotspots_sql.FATALITY_HOTSPOTS_SQL),
+    ("volume_hotspots", hotspots.volume_hotspots, hotspots_sql.VOLUME_HOTSPOTS_SQL),
+    ("time_concentration", hotspots.time_concentration, hotspots_sql.TIME_CONCENTRATION_SQL),
+    ("density_risk", hotspots.density_risk, hotspots_sql.DENSITY_RISK_SQL),
+    ("critical_bottlenecks", hotspots.critical_bottlenecks, hotspots_sql.CRITICAL_BOTTLENECKS_SQL),
+    ("bottleneck_summary", hotspots.bottleneck_summary, hotspots_sql.BOTTLENECK_SUMMARY_SQL),
+    ("weighted_fatality_rate", hotspots.weighted_fatality_rate, hotspots_sql.WEIGHTED_FATALITY_RATE_SQL),
+    ("risk_quadrants", hotspots.risk_quadrants, hotspots_sql.RISK_QUADRANTS_SQL),
+    ("top_n_locations", hotspots.top_n_locations, hotspots_sql.TOP_N_LOCATIONS_SQL),
+    ("rate_histogram", hotspots.rate_histogram, hotspots_sql.RATE_HISTOGRAM_SQL),
+    ("quartiles", hotspots.quartiles, hotspots_sql.QUARTILES_SQL),
+    ("slot_volume_band", hotspots.slot_volume_band, hotspots_sql.SLOT_VOLUME_BAND_SQL),
+    ("pivot_location_slot", hotspots.pivot_location_slot, hotspots_sql.PIVOT_LOCATION_SLOT_SQL),
+    ("boxplot_stats", hotspots.boxplot_stats, hotspots_sql.BOXPLOT_STATS_SQL),
+    ("correlation_matrix", hotspots.correlation_matrix, hotspots_sql.CORRELATION_MATRIX_SQL),
+    ("summary_statistics", hotspots.summary_statistics, hotspots_sql.SUMMARY_STATISTICS_SQL),
+    ("slot_statistics", hotspots.slot_statistics, hotspots_sql.SLOT_STATISTICS_SQL),
+    ("rollup_location_slot", hotspots.rollup_location_slot, hotspots_sql.ROLLUP_LOCATION_SLOT_SQL),
+    ("grouping_sets_levels", hotspots.grouping_sets_levels, hotspots_sql.GROUPING_SETS_LEVELS_SQL),
+    ("join_key_coverage", hotspots.join_key_coverage, hotspots_sql.JOIN_KEY_COVERAGE_SQL),
+    ("state_summary_outer", hotspots.state_summary_outer, hotspots_sql.STATE_SUMMARY_OUTER_SQL),
+    ("location_risk_profile", hotspots.location_risk_profile, hotspots_sql.LOCATION_RISK_PROFILE_SQL),
 ]
 
 
