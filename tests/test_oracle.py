@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from roadlens.plans import hotspots, hotspots_sql, patterns, patterns_sql
+from roadlens.plans import (
+    hotspots, hotspots_sql, patterns, patterns_sql, timeseries, timeseries_sql,
+)
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -41,6 +43,18 @@ CASES = [
     ("join_key_coverage", hotspots.join_key_coverage, hotspots_sql.JOIN_KEY_COVERAGE_SQL),
     ("state_summary_outer", hotspots.state_summary_outer, hotspots_sql.STATE_SUMMARY_OUTER_SQL),
     ("location_risk_profile", hotspots.location_risk_profile, hotspots_sql.LOCATION_RISK_PROFILE_SQL),
+    ("monthly_trend", timeseries.monthly_trend, timeseries_sql.MONTHLY_TREND_SQL),
+    ("seasonality", timeseries.seasonality, timeseries_sql.SEASONALITY_SQL),
+    ("quarter_comparison", timeseries.quarter_comparison, timeseries_sql.QUARTER_COMPARISON_SQL),
+    ("location_seasonality", timeseries.location_seasonality, timeseries_sql.LOCATION_SEASONALITY_SQL),
+    ("timeseries_summary", timeseries.timeseries_summary, timeseries_sql.TIMESERIES_SUMMARY_SQL),
+    ("trend_direction", timeseries.trend_direction, timeseries_sql.TREND_DIRECTION_SQL),
+    ("decompose_trend", timeseries.decompose_trend, timeseries_sql.DECOMPOSE_TREND_SQL),
+    ("moving_average", timeseries.moving_average, timeseries_sql.MOVING_AVERAGE_SQL),
+    ("yoy_change", timeseries.yoy_change, timeseries_sql.YOY_CHANGE_SQL),
+    ("peak_flag", timeseries.peak_flag, timeseries_sql.PEAK_FLAG_SQL),
+    ("forecast_features", timeseries.forecast_features, timeseries_sql.FORECAST_FEATURES_SQL),
+    ("regression_metrics", timeseries.regression_metrics, timeseries_sql.REGRESSION_METRICS_SQL),
 ]
 
 
