@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import (
-    hotspots, hotspots_sql, patterns, patterns_sql, timeseries, timeseries_sql,
+    hotspots, hotspots_sql, mart, mart_sql, patterns, patterns_sql, timeseries, timeseries_sql,
 )
 from tests.compare import assert_same, duck
 
@@ -55,6 +55,21 @@ CASES = [
     ("peak_flag", timeseries.peak_flag, timeseries_sql.PEAK_FLAG_SQL),
     ("forecast_features", timeseries.forecast_features, timeseries_sql.FORECAST_FEATURES_SQL),
     ("regression_metrics", timeseries.regression_metrics, timeseries_sql.REGRESSION_METRICS_SQL),
+    ("mart_fact_time", mart.mart_fact_time, mart_sql.MART_FACT_TIME_SQL),
+    ("mart_fact_month", mart.mart_fact_month, mart_sql.MART_FACT_MONTH_SQL),
+    ("mart_dim_location", mart.mart_dim_location, mart_sql.MART_DIM_LOCATION_SQL),
+    ("agg_slot_summary", mart.agg_slot_summary, mart_sql.AGG_SLOT_SUMMARY_SQL),
+    ("agg_month_summary", mart.agg_month_summary, mart_sql.AGG_MONTH_SUMMARY_SQL),
+    ("summary_kpi", mart.summary_kpi_frame, mart_sql.SUMMARY_KPI_SQL),
+    ("star_fact_dim", mart.star_fact_dim, mart_sql.STAR_FACT_DIM_SQL),
+    ("outliers_zscore", mart.outliers_zscore, mart_sql.OUTLIERS_ZSCORE_SQL),
+    ("outliers_iqr", mart.outliers_iqr, mart_sql.OUTLIERS_IQR_SQL),
+    ("slot_anomalies", mart.slot_anomalies, mart_sql.SLOT_ANOMALIES_SQL),
+    ("month_anomalies", mart.month_anomalies, mart_sql.MONTH_ANOMALIES_SQL),
+    ("severity_anomalies", mart.severity_anomalies, mart_sql.SEVERITY_ANOMALIES_SQL),
+    ("congestion_levels", mart.congestion_levels, mart_sql.CONGESTION_LEVELS_SQL),
+    ("congestion_distribution", mart.congestion_distribution, mart_sql.CONGESTION_DISTRIBUTION_SQL),
+    ("congestion_features", mart.congestion_features, mart_sql.CONGESTION_FEATURES_SQL),
 ]
 
 
