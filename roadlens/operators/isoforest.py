@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.semantics import with_scalars
+from roadlens.session import ship_package
 
 _EULER = 0.5772156649015329
 
@@ -120,6 +121,7 @@ def isolation_forest(df: DataFrame, key: str, feature_cols: list[str], n_trees:
     Returns key, anomaly_score, is_anomaly (score below the contamination quantile).
     """
     spark = df.sparkSession
+    ship_package(spark)
     points = df.select(key, *[F.col(c).cast("double").alias(c) for c in feature_cols])
     n_rows = points.count()
     psi = max(1, min(sample_size, n_rows))

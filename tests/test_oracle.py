@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import (
-    hotspots, hotspots_sql, mart, mart_sql, patterns, patterns_sql, timeseries, timeseries_sql,
+    etl, etl_sql, hotspots, hotspots_sql, mart, mart_sql, patterns, patterns_sql, timeseries,
+    timeseries_sql,
 )
 from tests.compare import assert_same, duck
 
@@ -91,3 +92,33 @@ def odd_con(odd_dir):
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name, fn, sql):
     assert_same(fn(spark, odd_dir), odd_con, sql)
+
+
+ETL_CASES = [
+    ("tidy_slot_fact", etl.tidy_slot_fact, etl_sql.TIDY_SLOT_FACT_SQL),
+    ("tidy_month_fact", etl.tidy_month_fact, etl_sql.TIDY_MONTH_FACT_SQL),
+    ("tidy_severity_fact", etl.tidy_severity_fact, etl_sql.TIDY_SEVERITY_FACT_SQL),
+    ("tidy_vehicles", etl.tidy_vehicles, etl_sql.TIDY_VEHICLES_SQL),
+    ("scrub_numbers", etl.scrub_numbers, etl_sql.SCRUB_NUMBERS_SQL),
+    ("union_by_name", etl.union_by_name, etl_sql.UNION_BY_NAME_SQL),
+    ("catalog_info", etl.catalog_info, etl_sql.CATALOG_INFO_SQL),
+    ("table_validity", etl.table_validity, etl_sql.TABLE_VALIDITY_SQL),
+    ("dq_duplicates", etl.dq_duplicates, etl_sql.DQ_DUPLICATES_SQL),
+    ("dq_missing", etl.dq_missing, etl_sql.DQ_MISSING_SQL),
+    ("column_profile", etl.column_profile, etl_sql.COLUMN_PROFILE_SQL),
+    ("detect_roles", etl.detect_roles, etl_sql.DETECT_ROLES_SQL),
+    ("role_mapping", etl.role_mapping, etl_sql.ROLE_MAPPING_SQL),
+    ("dataset_type", etl.dataset_type, etl_sql.DATASET_TYPE_SQL),
+    ("match_template", etl.match_template, etl_sql.MATCH_TEMPLATE_SQL),
+    ("missing_required", etl.missing_required, etl_sql.MISSING_REQUIRED_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", ETL_CASES, ids=[c[0] for c in ETL_CASES])
+def test_etl_matches_reference_sql(spark, sf_dir, con, name, fn, sql):
+    assert_same(fn(spark, sf_dir), con, sql)
+
+
+@pytest.mark.parametrize("name,fn,sql", ETL_CASES, ids=[c[0] for c in ETL_CASES])
+def test_etl_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name, fn, sql):
+    assert_same(fn(spark, odd_dir), odd_con, sql)
