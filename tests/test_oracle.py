@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import (
-    etl, etl_sql, hotspots, hotspots_sql, mart, mart_sql, patterns, patterns_sql, timeseries,
-    timeseries_sql,
+    etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, mart, mart_sql, patterns,
+    patterns_sql, timeseries, timeseries_sql,
 )
 from tests.compare import assert_same, duck
 
@@ -111,6 +111,20 @@ ETL_CASES = [
     ("dataset_type", etl.dataset_type, etl_sql.DATASET_TYPE_SQL),
     ("match_template", etl.match_template, etl_sql.MATCH_TEMPLATE_SQL),
     ("missing_required", etl.missing_required, etl_sql.MISSING_REQUIRED_SQL),
+    ("describe_numeric", incidents.describe_numeric, incidents_sql.DESCRIBE_NUMERIC_SQL),
+    ("column_outlier_counts", incidents.column_outlier_counts, incidents_sql.COLUMN_OUTLIER_COUNTS_SQL),
+    ("high_activity_locations", incidents.high_activity_locations, incidents_sql.HIGH_ACTIVITY_LOCATIONS_SQL),
+    ("top_locations", incidents.top_locations, incidents_sql.TOP_LOCATIONS_SQL),
+    ("activity_levels", incidents.activity_levels, incidents_sql.ACTIVITY_LEVELS_SQL),
+    ("location_activity_levels", incidents.location_activity_levels,
+     incidents_sql.LOCATION_ACTIVITY_LEVELS_SQL),
+    ("month_of_year", incidents.month_of_year, incidents_sql.MONTH_OF_YEAR_SQL),
+    ("day_of_week", incidents.day_of_week, incidents_sql.DAY_OF_WEEK_SQL),
+    ("monthly_series", incidents.monthly_series, incidents_sql.MONTHLY_SERIES_SQL),
+    ("trend_forecast", incidents.trend_forecast, incidents_sql.TREND_FORECAST_SQL),
+    ("merge_current_reports", incidents.merge_current_reports, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
+    ("incident_slot_fact", incidents.incident_slot_fact, incidents_sql.INCIDENT_SLOT_FACT_SQL),
+    ("late_arrivals", incidents.late_arrivals, incidents_sql.LATE_ARRIVALS_SQL),
 ]
 
 
