@@ -141,3 +141,9 @@ WHERE grp.template = 'traffic' AND grp.kind = 'required'
 EXACT_DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{f.name}' AS "column", count(DISTINCT "{f.name}")::BIGINT AS distinct_count FROM incident_log"""
     for f in SCHEMAS["incident_log"].fields)
+
+BATCH_ETL_SQL = with_ctes(SLOT_FACT, MONTH_FACT, SEVERITY_FACT, VEHICLES, body="""
+SELECT 'slot_fact' AS "table", (SELECT count(*) FROM slot_fact)::BIGINT AS rows
+UNION ALL SELECT 'month_fact', (SELECT count(*) FROM month_fact)::BIGINT
+UNION ALL SELECT 'severity_fact', (SELECT count(*) FROM severity_fact)::BIGINT
+UNION ALL SELECT 'vehicle_fact', (SELECT count(*) FROM veh)::BIGINT""")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadlens.plans.facts_sql import NOT_TOTAL, SLOT_FACT, STRIP, with_ctes
+from roadlens.plans.facts_sql import NOT_TOTAL, SLOT_FACT, STRIP, rnd, with_ctes
 from roadlens.sources.tables import SCHEMAS
 
 _TS = "(occurred_time AT TIME ZONE 'UTC')"
@@ -135,6 +135,47 @@ SELECT month, count(*)::BIGINT AS rows, count(*) FILTER (WHERE lag >= 24)::BIGIN
        count(*) FILTER (WHERE lag < 0)::BIGINT AS negative
 FROM l GROUP BY month"""
 
+RECOMMENDATIONS_SQL = "WITH moy AS (" + MONTH_OF_YEAR_SQL + "),\ntl AS (" + TOP_LOCATIONS_SQL + \
+    "),\ntf AS (" + TREND_FORECAST_SQL + "),\nha AS (" + HIGH_ACTIVITY_LOCATIONS_SQL + "),\nal AS (" + \
+    ACTIVITY_LEVELS_SQL + """),
+fired AS (
+  SELECT 'peak_month' AS rule, month::VARCHAR AS value FROM moy WHERE is_peak
+  UNION ALL SELECT 'top_location', location FROM tl WHERE rank = 1
+  UNION ALL SELECT 'trend', trend FROM tf WHERE period = 1
+  UNION ALL SELECT 'high_activity', count(*)::VARCHAR FROM ha HAVING count(*) > 0
+  UNION ALL SELECT 'severe', rows::VARCHAR FROM al WHERE level = 'SEVERE' AND rows > 0
+)
+SELECT rule, value FROM fired
+UNION ALL SELECT 'none', NULL WHERE NOT EXISTS (SELECT 1 FROM fired)"""
+
+STREAM_SLOT_COUNTS_SQL = """
+SELECT date_trunc('day', """ + _TS + """) + INTERVAL 3 HOUR * (hour(""" + _TS + """) // 3) AS window_start,
+       date_trunc('day', """ + _TS + """) + INTERVAL 3 HOUR * (hour(""" + _TS + """) // 3 + 1) AS window_end,
+       count(DISTINCT incident_id)::BIGINT AS reports
+FROM incident_log WHERE occurred_time IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_SLOT_ANOMALIES_SQL = with_ctes(SLOT_FACT, """
+share AS (
+  SELECT slot_no, sum(accidents) / (SELECT sum(accidents) FROM s)::DOUBLE AS share FROM s GROUP BY slot_no
+),
+cnt AS (
+  SELECT lower(""" + STRIP.format("state") + """) AS location, (hour(""" + _TS + """) // 3)::INTEGER AS slot_no,
+         count(DISTINCT incident_id) AS reports
+  FROM incident_log
+  WHERE occurred_time IS NOT NULL AND state IS NOT NULL AND lower(""" + STRIP.format("state") + """) <> ''
+  GROUP BY 1, 2
+),
+loc AS (SELECT location, sum(reports) AS total FROM cnt GROUP BY location),
+cells AS (
+  SELECT loc.location, sl.range::INTEGER AS slot_no, coalesce(cnt.reports, 0)::BIGINT AS reports,
+         loc.total * share.share AS expected
+  FROM loc CROSS JOIN range(0, 8) sl
+  LEFT JOIN cnt ON cnt.location = loc.location AND cnt.slot_no = sl.range
+  LEFT JOIN share ON share.slot_no = sl.range
+),
+dev AS (SELECT *, """ + rnd("(reports - expected) / NULLIF(expected, 0) * 100") + """ AS deviation FROM cells)""",
+                                      body="SELECT * FROM dev WHERE deviation > 100 OR deviation < -50")
+
 # Exact per-slot value lists are the truth approximate quartiles are held against.
 SLOT_VALUES_SQL = with_ctes(SLOT_FACT, body="""
 SELECT slot_no, list(accidents ORDER BY accidents) AS vals FROM slot_fact WHERE """ + NOT_TOTAL + " GROUP BY slot_no")

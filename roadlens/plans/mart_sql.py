@@ -5,6 +5,7 @@ from __future__ import annotations
 from roadlens.plans.facts_sql import (
     MONTH_FACT, SEVERITY_FACT, SLOT_FACT, mean_of_rounded, pct, rnd, with_ctes,
 )
+from roadlens.plans.hotspots_sql import STATE_SUMMARY_OUTER_SQL
 
 MART_FACT_TIME_SQL = with_ctes(SLOT_FACT, body="""
 SELECT location, district_code, year, slot AS time_dimension, slot AS period, 'TimeSlot' AS data_type,
@@ -135,3 +136,17 @@ SELECT lv.location, lv.slot_no::INTEGER AS slot_no, sin(2 * pi() * lv.slot_no /
        CASE WHEN hi > lo THEN (lt.t - lo)::DOUBLE / (hi - lo) END AS location_volume,
        lv.congestion_level AS label
 FROM lv JOIN lt ON lt.location = lv.location, lr""")
+
+MART_EXPORT_SQL = "WITH sso AS (" + STATE_SUMMARY_OUTER_SQL + """),
+dim_ AS (""" + MART_DIM_LOCATION_SQL + """),
+fm AS (""" + MART_FACT_MONTH_SQL + """),
+ft AS (""" + MART_FACT_TIME_SQL + """),
+asl AS (""" + AGG_SLOT_SUMMARY_SQL + """),
+amo AS (""" + AGG_MONTH_SUMMARY_SQL + """)
+SELECT 'fact_time' AS "table", (SELECT count(*) FROM ft)::BIGINT AS rows
+UNION ALL SELECT 'fact_month', (SELECT count(*) FROM fm)::BIGINT
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_)::BIGINT
+UNION ALL SELECT 'agg_location', (SELECT count(*) FROM sso)::BIGINT
+UNION ALL SELECT 'agg_slot', (SELECT count(*) FROM asl)::BIGINT
+UNION ALL SELECT 'agg_month', (SELECT count(*) FROM amo)::BIGINT
+UNION ALL SELECT 'kpi', 1::BIGINT"""

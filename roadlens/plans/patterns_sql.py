@@ -93,6 +93,17 @@ SELECT slot, slot_no, accidents, percentage,
        """ + rnd("sum(percentage) OVER (ORDER BY slot_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)") + """ AS cumulative_percent
 FROM sh""")
 
+PATTERN_SUMMARY_SQL = "WITH peak AS (" + PEAK_SLOTS_SQL + "),\nmonths AS (" + MONTHLY_PATTERNS_SQL + \
+    "),\ncomp AS (" + STATE_COMPARISON_SQL + "),\nnat AS (" + DAY_NIGHT_NATIONAL_SQL + "),\ns_all AS (" + \
+    with_ctes(SLOT_FACT, body="SELECT coalesce(sum(accidents), 0)::BIGINT AS total FROM s") + """)
+SELECT coalesce((SELECT list(slot ORDER BY rank) FROM peak WHERE classification = 'PEAK'), []) AS peak_time_slots,
+       coalesce((SELECT list(slot ORDER BY rank) FROM peak WHERE classification = 'LOW'), []) AS safest_time_slots,
+       coalesce((SELECT list(month ORDER BY month_num) FROM months WHERE classification = 'HIGH'), []) AS high_accident_months,
+       coalesce((SELECT list(month ORDER BY month_num) FROM months WHERE classification = 'LOW'), []) AS low_accident_months,
+       coalesce((SELECT list(location ORDER BY rank) FROM comp WHERE rank <= 5), []) AS top_5_locations,
+       (SELECT mean_day_percentage FROM nat) AS national_day_percentage,
+       (SELECT total FROM s_all) AS total_accidents"""
+
 PEAK_OFFPEAK_RATIO_SQL = with_ctes(SLOT_FACT, """
 t AS (
   SELECT coalesce(sum(CASE WHEN slot_no IN (5, 6) THEN accidents END), 0)::BIGINT AS peak_accidents,
