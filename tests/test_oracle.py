@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import (
-    etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, mart, mart_sql, patterns,
-    patterns_sql, timeseries, timeseries_sql,
+    etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, jobs, mart, mart_sql, patterns,
+    patterns_sql, streams, timeseries, timeseries_sql,
 )
 from tests.compare import assert_same, duck
 
@@ -125,6 +125,14 @@ ETL_CASES = [
     ("merge_current_reports", incidents.merge_current_reports, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
     ("incident_slot_fact", incidents.incident_slot_fact, incidents_sql.INCIDENT_SLOT_FACT_SQL),
     ("late_arrivals", incidents.late_arrivals, incidents_sql.LATE_ARRIVALS_SQL),
+    ("recommendations", incidents.recommendations, incidents_sql.RECOMMENDATIONS_SQL),
+    ("pattern_summary", patterns.pattern_summary, patterns_sql.PATTERN_SUMMARY_SQL),
+    ("summary_kpi_written", jobs.summary_kpi, mart_sql.SUMMARY_KPI_SQL),
+    ("batch_etl", jobs.batch_etl, etl_sql.BATCH_ETL_SQL),
+    ("mart_export", jobs.mart_export, mart_sql.MART_EXPORT_SQL),
+    ("stream_ingest", streams.stream_ingest, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
+    ("stream_slot_counts", streams.stream_slot_counts, incidents_sql.STREAM_SLOT_COUNTS_SQL),
+    ("stream_slot_anomalies", streams.stream_slot_anomalies, incidents_sql.STREAM_SLOT_ANOMALIES_SQL),
 ]
 
 
