@@ -134,9 +134,21 @@ def recursive_forecast(model: PipelineModel, grid: DataFrame, steps: int = 3, la
     return dec.select("location", F.inline(F.array(*cells)))
 
 
+def sized_for_training(rows: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Partition a training set by its size and keep it cached.
+
+    Iterative learners (boosting runs several Spark jobs per round) pay a per-task
+    cost on every pass, so a small training set is packed into few partitions while a
+    large one keeps one partition per ``rows_per_partition`` rows.
+    """
+    n = rows.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return rows.repartition(parts).cache()
+
+
 def congestion_rows(features: DataFrame) -> DataFrame:
     rows = features.withColumn("location_volume", F.coalesce(F.col("location_volume"), F.lit(0.0)))
-    return hash_split(rows, ["location", "slot_no"])
+    return sized_for_training(hash_split(rows, ["location", "slot_no"]))
 
 
 def _classifier_pipeline(estimator) -> Pipeline:
