@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Labels of the eight three-hour slots, slot_no 0..7.
@@ -85,6 +85,21 @@ def row_sum(cols: list[Column]) -> Column:
     return reduce(add, [F.coalesce(c, F.lit(0)) for c in cols])
 
 
+def over_all(aggregate: Column) -> Column:
+    """An aggregate over the whole frame, repeated on every row.
+
+    For frames already reduced to one row per location, slot or month: the frame
+    is computed once and the window sorts a handful of rows in one task.  Frames of
+    raw rows use ``with_scalars`` instead.
+    """
+    return aggregate.over(Window.partitionBy())
+
+
+def with_totals(df: DataFrame, **aggregates: Column) -> DataFrame:
+    """``df`` with whole-frame aggregates as extra columns (see ``over_all``)."""
+    return df.select("*", *[over_all(agg).alias(name) for name, agg in aggregates.items()])
+
+
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 

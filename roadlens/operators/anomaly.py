@@ -1,34 +1,33 @@
 """Statistical anomaly rules over per-location facts.
 
 Each rule computes its reference statistic (mean, standard deviation, quartiles,
-per-slot or per-month expectation) as a small aggregate and broadcasts it back, so
-the per-cell frame keeps its partitioning and is never sorted as a whole.
+per-slot or per-month expectation) as a window aggregate over the per-location (or
+per-cell) frame, which holds one row per location (or location and slot/month), so
+that frame and the scan behind it are computed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import (
-    quartile_struct, round_half_even, safe_div, sorted_names, with_scalars,
+    quartile_struct, round_half_even, safe_div, sorted_names, with_totals,
 )
 
 
 def outliers_zscore(severity: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Population z-score of location cases; outlier beyond ``threshold``."""
-    stats = severity.agg(F.avg("cases").alias("_m"), F.stddev_pop("cases").alias("_sd"))
     z = F.when(F.col("_sd") > 0, (F.col("cases") - F.col("_m")) / F.col("_sd"))
-    return (with_scalars(severity, stats)
+    return (with_totals(severity, _m=F.avg("cases"), _sd=F.stddev_pop("cases"))
             .select("location", "cases", z.alias("z"))
             .withColumn("is_outlier", F.coalesce(F.abs(F.col("z")) > threshold, F.lit(False))))
 
 
 def outliers_iqr(severity: DataFrame) -> DataFrame:
     """Cases outside the 1.5 IQR fences of the location quartiles."""
-    q = severity.agg(quartile_struct(F.col("cases"), (0.25, 0.75)).alias("_q"))
     iqr = F.col("_q")[1] - F.col("_q")[0]
-    return (with_scalars(severity, q)
+    return (with_totals(severity, _q=quartile_struct(F.col("cases"), (0.25, 0.75)))
             .select("location", "cases", (F.col("_q")[0] - F.lit(1.5) * iqr).alias("lower"),
                     (F.col("_q")[1] + F.lit(1.5) * iqr).alias("upper"))
             .withColumn("is_outlier", F.coalesce((F.col("cases") < F.col("lower"))
@@ -36,10 +35,9 @@ def outliers_iqr(severity: DataFrame) -> DataFrame:
 
 
 def _deviation_anomalies(cells: DataFrame, key: str, high: float = 100.0, low: float = -50.0) -> DataFrame:
-    expected = cells.groupBy(key).agg(F.avg("accidents").alias("expected"))
-    # One expectation per slot or month: a fixed handful of rows.
+    # Mean over locations per slot or month: a window partitioned by that key.
     dev = round_half_even(safe_div(F.col("accidents") - F.col("expected"), F.col("expected")) * 100.0, 2)
-    return (cells.join(F.broadcast(expected), key)
+    return (cells.withColumn("expected", F.avg("accidents").over(Window.partitionBy(key)))
             .withColumn("deviation", dev)
             .where((F.col("deviation") > high) | (F.col("deviation") < low)))
 
@@ -58,11 +56,11 @@ def month_anomalies(location_month: DataFrame) -> DataFrame:
 
 def severity_anomalies(severity: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Locations whose fatality or injury rate lies beyond ``threshold`` population sds."""
-    stats = severity.agg(F.avg("fatality_rate").alias("_mf"), F.stddev_pop("fatality_rate").alias("_sf"),
-                         F.avg("injury_rate").alias("_mi"), F.stddev_pop("injury_rate").alias("_si"))
     fz = F.when(F.col("_sf") > 0, (F.col("fatality_rate") - F.col("_mf")) / F.col("_sf"))
     iz = F.when(F.col("_si") > 0, (F.col("injury_rate") - F.col("_mi")) / F.col("_si"))
-    return (with_scalars(severity, stats)
+    stats = with_totals(severity, _mf=F.avg("fatality_rate"), _sf=F.stddev_pop("fatality_rate"),
+                        _mi=F.avg("injury_rate"), _si=F.stddev_pop("injury_rate"))
+    return (stats
             .select("location", "cases", "fatality_rate", "injury_rate", fz.alias("fatality_z"),
                     iz.alias("injury_z"))
             .where(F.coalesce(F.abs(F.col("fatality_z")) > threshold, F.lit(False))

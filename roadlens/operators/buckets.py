@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.semantics import pct, quartile_struct, with_scalars
+from roadlens.functions.semantics import pct, quartile_struct, with_totals
 
 # Congestion levels, lowest first.
 LEVELS = ["LOW", "MODERATE", "HIGH", "SEVERE"]
@@ -31,8 +31,7 @@ def quartile_level(value, q, closed: str = "left"):
 
 def congestion_levels(location_slot: DataFrame) -> DataFrame:
     """Level of every location-slot cell by quartiles of all cells (``<`` boundaries)."""
-    q = location_slot.agg(quartile_struct(F.col("accidents")).alias("_q"))
-    return (with_scalars(location_slot, q)
+    return (with_totals(location_slot, _q=quartile_struct(F.col("accidents")))
             .select("location", "slot", "slot_no", "accidents",
                     quartile_level(F.col("accidents"), F.col("_q")).alias("congestion_level")))
 
@@ -40,25 +39,22 @@ def congestion_levels(location_slot: DataFrame) -> DataFrame:
 def level_distribution(levels: DataFrame, level_col: str, count_name: str) -> DataFrame:
     """Rows per level with percentage of all rows (levels that occur)."""
     counts = levels.where(F.col(level_col).isNotNull()).groupBy(level_col).agg(F.count(F.lit(1)).alias(count_name))
-    total = counts.agg(F.sum(count_name).alias("_all"))
-    return (with_scalars(counts, total)
+    return (with_totals(counts, _all=F.sum(count_name))
             .select(F.col(level_col).alias("level"), count_name,
                     pct(F.col(count_name), F.col("_all")).alias("percentage")))
 
 
 def congestion_features(levels: DataFrame) -> DataFrame:
     """Cyclical slot encoding, peak/night/rush flags, min-max scaled location volume, label."""
-    totals = levels.groupBy("location").agg(F.sum("accidents").alias("_loc_total"))
-    span = totals.agg(F.min("_loc_total").alias("_lo"), F.max("_loc_total").alias("_hi"))
-    volume = (with_scalars(totals, span)
-              .select("location", F.when(F.col("_hi") > F.col("_lo"),
-                                         (F.col("_loc_total") - F.col("_lo")).cast("double")
-                                         / (F.col("_hi") - F.col("_lo"))).alias("location_volume")))
+    totals = with_totals(levels.withColumn("_loc_total", F.sum("accidents").over(Window.partitionBy("location"))),
+                         _lo=F.min("_loc_total"), _hi=F.max("_loc_total"))
+    volume = F.when(F.col("_hi") > F.col("_lo"),
+                    (F.col("_loc_total") - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo")))
     angle = F.lit(2 * math.pi) * F.col("slot_no") / F.lit(8.0)
     s = F.col("slot_no")
-    return (levels.join(volume, "location")
+    return (totals
             .select("location", "slot_no", F.sin(angle).alias("time_sin"), F.cos(angle).alias("time_cos"),
                     s.isin(*PEAK_HOUR_SLOTS).cast("int").alias("is_peak_hour"),
                     s.isin(*NIGHT_SLOTS).cast("int").alias("is_night"),
                     s.isin(*RUSH_HOUR_SLOTS).cast("int").alias("is_rush_hour"),
-                    "location_volume", F.col("congestion_level").alias("label")))
+                    volume.alias("location_volume"), F.col("congestion_level").alias("label")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions.semantics import with_scalars
+from roadlens.functions.semantics import with_totals
 from roadlens.session import ship_package
 
 _EULER = 0.5772156649015329
@@ -108,10 +108,10 @@ def _path_lengths(points: np.ndarray, trees: list[dict]) -> np.ndarray:
 
 def standardize(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Each column centred and divided by its population sd (a constant column becomes 0)."""
-    stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+    stats = {f"_m_{c}": F.avg(c) for c in cols} | {f"_s_{c}": F.stddev_pop(c) for c in cols}
     scaled = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
               .otherwise(F.lit(0.0)).alias(c) for c in cols]
-    return with_scalars(df, stats).select(key, *scaled)
+    return with_totals(df, **stats).select(key, *scaled)
 
 
 def isolation_forest(df: DataFrame, key: str, feature_cols: list[str], n_trees: int = 100,
@@ -146,6 +146,6 @@ def isolation_forest(df: DataFrame, key: str, feature_cols: list[str], n_trees:
 
     out_schema = T.StructType([points.schema[key], T.StructField("anomaly_score", T.DoubleType())])
     scored = points.mapInPandas(score, schema=out_schema)
-    cut = scored.agg(F.percentile(F.col("anomaly_score"), F.lit(contamination)).alias("_cut"))
-    return (with_scalars(scored, cut)
+    # One row per point (location): the cut is a window aggregate so scoring runs once.
+    return (with_totals(scored, _cut=F.percentile(F.col("anomaly_score"), F.lit(contamination)))
             .select(key, "anomaly_score", (F.col("anomaly_score") < F.col("_cut")).alias("is_anomaly")))

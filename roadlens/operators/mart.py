@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.semantics import is_subtotal, mean_of_rounded, quartile_struct, with_scalars
+from roadlens.functions.semantics import is_subtotal, mean_of_rounded, quartile_struct, with_totals
 
 # Season of each calendar month, month_num 1..12, as the BI model names them.
 SEASONS = ["Winter", "Winter", "Spring", "Spring", "Spring", "Summer", "Summer", "Monsoon",
@@ -36,11 +36,10 @@ def mart_dim_location(severity: DataFrame, region_lookup: DataFrame) -> DataFram
     The region lookup is joined as a dimension on the exact label; unmatched
     locations fall to 'Other'.
     """
-    q = severity.agg(quartile_struct(F.col("fatality_rate"), (0.5, 0.75)).alias("_q"))
     rate = F.col("fatality_rate")
     regions = (region_lookup.select(F.col("State").alias("location"), F.col("Region").alias("_region"))
                .dropDuplicates(["location"]))
-    return (with_scalars(severity, q)
+    return (with_totals(severity, _q=quartile_struct(rate, (0.5, 0.75)))
             .withColumn("risk_category", F.when(rate >= F.col("_q")[1], "High Risk")
                         .when(rate >= F.col("_q")[0], "Medium Risk").otherwise("Low Risk"))
             .join(regions, "location", "left")

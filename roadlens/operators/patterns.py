@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import (
     DAY_SLOTS, NIGHT_SLOTS, SLOT_LABELS, mean_of_rounded, pct, round_half_even, row_sum, safe_div,
-    sorted_names, with_scalars,
+    sorted_names, with_totals,
 )
 
 
@@ -81,8 +81,7 @@ def state_comparison(location_slot: DataFrame) -> DataFrame:
                .agg(F.sum("accidents").cast("bigint").alias("total_accidents"),
                     F.avg("accidents").alias("mean_accidents"),
                     F.stddev_samp("accidents").alias("std_accidents")))
-    grand = per_loc.agg(F.sum("total_accidents").alias("_grand"))
-    return (with_scalars(per_loc, grand)
+    return (with_totals(per_loc, _grand=F.sum("total_accidents"))
             .withColumn("national_share", pct(F.col("total_accidents"), F.col("_grand")))
             .withColumn("rank", F.row_number().over(
                 Window.orderBy(F.desc("total_accidents"), F.asc("location"))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import (
     mean_of_rounded, month_name, pct, round_half_even, safe_div, sorted_names,
-    with_scalars,
+    with_totals,
 )
 
 
@@ -42,9 +42,9 @@ def monthly_trend(location_month: DataFrame) -> DataFrame:
         F.rint((prev + F.col("accidents") + nxt) / F.lit(3.0)).alias("ma_3"))
 
 
-def _season_stats(df: DataFrame, group: list[str]) -> DataFrame:
+def _season_stats(df: DataFrame, group: list[str], extra: list | None = None) -> DataFrame:
     """mean, sd, amplitude, max/min month per group of (month_num, month, accidents) rows."""
-    agg = [F.avg("accidents").alias("_mean"), F.stddev_samp("accidents").alias("_sd"),
+    agg = [*(extra or []), F.avg("accidents").alias("_mean"), F.stddev_samp("accidents").alias("_sd"),
            F.max("accidents").alias("_max"), F.min("accidents").alias("_min"),
            F.min_by("month", F.struct(-F.col("accidents"), F.col("month_num"))).alias("max_month"),
            F.min_by("month", F.struct(F.col("accidents"), F.col("month_num"))).alias("min_month")]
@@ -56,15 +56,15 @@ def _season_stats(df: DataFrame, group: list[str]) -> DataFrame:
 def seasonality(location_month: DataFrame) -> DataFrame:
     """National seasonality: amplitude, z-score peak and trough months, CV."""
     n = national_months(location_month)
-    stats = _season_stats(n, [])
     z = safe_div(F.col("accidents") - F.col("_mean"), F.col("_sd"))
-    months = with_scalars(n, stats.select("_mean", "_sd")).withColumn("_z", z)
-    lists = months.agg(
+    # Twelve rows: the mean and sd ride along as window aggregates, then one pass builds the row.
+    months = with_totals(n, _mean=F.avg("accidents"), _sd=F.stddev_samp("accidents")).withColumn("_z", z)
+    stats = _season_stats(months, [], extra=[
         sorted_names(F.collect_list(F.when(F.col("_z") > 1, F.struct("month_num", F.col("month").alias("name")))))
         .alias("peak_months"),
         sorted_names(F.collect_list(F.when(F.col("_z") < -1, F.struct("month_num", F.col("month").alias("name")))))
-        .alias("trough_months"))
-    return (stats.crossJoin(lists)
+        .alias("trough_months")])
+    return (stats
             .select(F.coalesce(F.col("amplitude") > 20, F.lit(False)).alias("has_seasonality"),
                     "amplitude", "peak_months", "trough_months", "max_month", "min_month",
                     round_half_even(safe_div(F.col("_sd"), F.col("_mean")) * 100.0, 2)
@@ -168,8 +168,7 @@ def yoy_change(grid: DataFrame) -> DataFrame:
 def peak_flag(grid: DataFrame) -> DataFrame:
     """National year-months flagged where accidents equal the overall maximum."""
     y = national_year_months(grid)
-    top = y.agg(F.max("accidents").alias("_max"))
-    return (with_scalars(y, top)
+    return (with_totals(y, _max=F.max("accidents"))
             .select("year", "month_num", "accidents", (F.col("accidents") == F.col("_max")).alias("is_peak")))
 
 
