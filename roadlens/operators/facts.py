@@ -32,11 +32,16 @@ def location_slot_wide(slot_fact: DataFrame) -> DataFrame:
     return _without_subtotals(slot_fact).groupBy("location").agg(*sums)
 
 
-def location_slot(slot_fact: DataFrame) -> DataFrame:
-    """S in long form: location, slot_no, slot, accidents."""
+def wide_to_long(location_slot_wide: DataFrame) -> DataFrame:
+    """S in long form from its wide form (no shuffle: one ``inline`` per location row)."""
     cells = F.array(*[F.struct(F.lit(i).alias("slot_no"), F.lit(SLOT_LABELS[i]).alias("slot"),
                                F.col(f"slot_{i}").alias("accidents")) for i in range(8)])
-    return location_slot_wide(slot_fact).select("location", F.inline(cells))
+    return location_slot_wide.select("location", F.inline(cells))
+
+
+def location_slot(slot_fact: DataFrame) -> DataFrame:
+    """S in long form: location, slot_no, slot, accidents."""
+    return wide_to_long(location_slot_wide(slot_fact))
 
 
 def location_month_wide(month_fact: DataFrame) -> DataFrame:

@@ -166,23 +166,20 @@ def location_peak_offpeak(location_slot_wide: DataFrame) -> DataFrame:
 
 
 def pattern_summary(peak: DataFrame, months: DataFrame, comparison: DataFrame,
-                    national: DataFrame, location_slot: DataFrame) -> DataFrame:
+                    national: DataFrame) -> DataFrame:
     """One row: peak and safest slots, high and low months, top five, day share, total."""
-    def names(df, label_col, cond, order_cols, name_col):
-        pairs = F.collect_list(F.when(cond, F.struct(*order_cols, F.col(name_col).alias("name"))))
-        return df.agg(sorted_names(pairs).alias(label_col))
-
-    slots_peak = names(peak, "peak_time_slots", F.col("classification") == "PEAK",
-                       [F.col("rank")], "slot")
-    slots_low = names(peak, "safest_time_slots", F.col("classification") == "LOW",
-                      [F.col("rank")], "slot")
-    high = names(months, "high_accident_months", F.col("classification") == "HIGH",
-                 [F.col("month_num")], "month")
-    low = names(months, "low_accident_months", F.col("classification") == "LOW",
-                [F.col("month_num")], "month")
-    top5 = names(comparison, "top_5_locations", F.col("rank") <= 5, [F.col("rank")], "location")
-    total = location_slot.agg(F.coalesce(F.sum("accidents"), F.lit(0)).cast("bigint")
-                              .alias("total_accidents"))
+    def names(cond, order_col, name_col):
+        return sorted_names(F.collect_list(F.when(cond, F.struct(F.col(order_col), F.col(name_col).alias("name")))))
+
+    # One aggregate per input frame (8 slots, 12 months, one row per location).
+    slots = peak.agg(names(F.col("classification") == "PEAK", "rank", "slot").alias("peak_time_slots"),
+                     names(F.col("classification") == "LOW", "rank", "slot").alias("safest_time_slots"),
+                     F.coalesce(F.sum("total_accidents"), F.lit(0)).cast("bigint").alias("total_accidents"))
+    month_lists = months.agg(
+        names(F.col("classification") == "HIGH", "month_num", "month").alias("high_accident_months"),
+        names(F.col("classification") == "LOW", "month_num", "month").alias("low_accident_months"))
+    top5 = comparison.agg(names(F.col("rank") <= 5, "rank", "location").alias("top_5_locations"))
     day = national.select(F.col("mean_day_percentage").alias("national_day_percentage"))
-    return (slots_peak.crossJoin(slots_low).crossJoin(high).crossJoin(low).crossJoin(top5)
-            .crossJoin(day).crossJoin(total))
+    return (slots.crossJoin(month_lists).crossJoin(top5).crossJoin(day)
+            .select("peak_time_slots", "safest_time_slots", "high_accident_months", "low_accident_months",
+                    "top_5_locations", "national_day_percentage", "total_accidents"))

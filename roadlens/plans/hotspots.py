@@ -50,7 +50,7 @@ def bottleneck_summary(spark: SparkSession, root: str) -> DataFrame:
     sev = base.severity(spark, root)
     critical = H.critical_bottlenecks(H.severity_hotspots(sev), H.volume_hotspots(sev),
                                       H.time_concentration(base.slot_wide(spark, root)))
-    return H.bottleneck_summary(critical, H.fatality_hotspots(sev), sev)
+    return H.bottleneck_summary(critical, H.fatality_ranked(sev))
 
 
 def weighted_fatality_rate(spark: SparkSession, root: str) -> DataFrame:

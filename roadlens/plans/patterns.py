@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.operators import facts
 from roadlens.operators import patterns as P
 from roadlens.plans import base
 
@@ -59,7 +60,7 @@ def peak_offpeak_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def pattern_summary(spark: SparkSession, root: str) -> DataFrame:
     """One summary row of the pattern analyses."""
-    slot_long = base.slot_long(spark, root)
     wide = base.slot_wide(spark, root)
+    slot_long = facts.wide_to_long(wide)
     return P.pattern_summary(P.peak_slots(slot_long), P.monthly_patterns(base.month_long(spark, root)),
-                             P.state_comparison(slot_long), P.day_night_national(wide), slot_long)
+                             P.state_comparison(slot_long), P.day_night_national(wide))
