@@ -205,57 +205,67 @@ def bottom_k(df: DataFrame, group: str, order: str, k: int) -> DataFrame:
             .drop("_part", "_r"))
 
 
-def column_profile(tables: dict[str, DataFrame], samples: int = 5) -> DataFrame:
-    """Type, null and distinct counts, numeric range and mean or string samples per column."""
+def _stacked_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, column, v, v_num) for every cell of every table: text value, and number if numeric."""
     parts = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        cells = F.array(*[F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("v"))
-                          for f in fields])
-        distinct_values = (df.select(F.inline(cells)).where(F.col("v").isNotNull())
-                           .groupBy("column", "v").agg(F.count(F.lit(1)).alias("_n")))
-        counts = distinct_values.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
-        strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
-        sample_rows = bottom_k(distinct_values.where(F.col("column").isin(*strings)) if strings
-                               else distinct_values.limit(0), "column", "v", samples)
-        sample_lists = sample_rows.groupBy("column").agg(
-            sorted_names(F.collect_list(F.struct(F.col("v"), F.col("v").alias("name")))).alias("samples"))
-        numeric = [f.name for f in fields if is_numeric(f.dataType)]
-        stats_cols: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-        for f in fields:
-            stats_cols.append(F.count(F.col(f.name)).alias(f"nn__{f.name}"))
-        for c in numeric:
-            stats_cols += [F.min(c).cast("double").alias(f"min__{c}"), F.max(c).cast("double").alias(f"max__{c}"),
-                           F.avg(c).alias(f"mean__{c}")]
-        stats = df.agg(*stats_cols)
-        per_col = F.array(*[F.struct(
-            F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"nn__{f.name}").alias("non_null"), (F.col("_rows") - F.col(f"nn__{f.name}")).alias("nulls"),
-            (F.col(f"min__{f.name}") if f.name in numeric else F.lit(None).cast("double")).alias("min"),
-            (F.col(f"max__{f.name}") if f.name in numeric else F.lit(None).cast("double")).alias("max"),
-            (F.col(f"mean__{f.name}") if f.name in numeric else F.lit(None).cast("double")).alias("mean"),
-            F.lit(f.name in strings).alias("_is_string")) for f in fields])
-        base = stats.select(F.inline(per_col))
-        parts.append(base.join(counts, "column", "left").join(sample_lists, "column", "left")
-                     .select(F.lit(name).alias("table"), "column", "data_type", "non_null", "nulls",
-                             F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-                             "min", "max", "mean",
-                             F.when(F.col("_is_string"), F.coalesce(F.col("samples"), F.array().cast("array<string>")))
-                             .alias("samples")))
+        cells = F.array(*[F.struct(
+            F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("v"),
+            (F.col(f.name).cast("double") if is_numeric(f.dataType) else F.lit(None).cast("double")).alias("v_num"))
+            for f in df.schema.fields])
+        parts.append(df.select(F.lit(name).alias("table"), F.inline(cells)))
     return reduce(DataFrame.unionByName, parts)
 
 
+def column_profile(tables: dict[str, DataFrame], samples: int = 5) -> DataFrame:
+    """Type, null and distinct counts, numeric range and mean or string samples per column.
+
+    Every cell of every table is stacked into (table, column, value) and counted per
+    distinct value in one shuffle (map-side combined); all per-column figures come
+    from that frame, so each table is scanned once.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    meta = spark.createDataFrame(
+        [(name, f.name, f.dataType.simpleString(), isinstance(f.dataType, T.StringType))
+         for name, df in tables.items() for f in df.schema.fields],
+        "table string, column string, data_type string, is_string boolean")
+    per_value = (_stacked_values(tables).groupBy("table", "column", "v")
+                 .agg(F.count(F.lit(1)).alias("n"), F.first("v_num").alias("v_num")))
+    known = F.col("v").isNotNull()
+    per_col = per_value.groupBy("table", "column").agg(
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count(F.col("v")).cast("bigint").alias("distinct_values"),
+        F.min("v_num").alias("min"), F.max("v_num").alias("max"),
+        F.try_divide(F.sum(F.col("v_num") * F.col("n")), F.sum(F.when(F.col("v_num").isNotNull(), F.col("n"))))
+        .alias("mean"))
+    strings = meta.where("is_string").select("table", "column")
+    smallest = bottom_k(per_value.where(known).join(strings, ["table", "column"], "left_semi")
+                        .withColumn("_tc", F.concat_ws("\u0000", "table", "column")), "_tc", "v", samples)
+    sample_lists = smallest.groupBy("table", "column").agg(
+        sorted_names(F.collect_list(F.struct(F.col("v"), F.col("v").alias("name")))).alias("samples"))
+    return (meta.join(per_col, ["table", "column"], "left").join(sample_lists, ["table", "column"], "left")
+            .select("table", "column", "data_type", "non_null", "nulls", "distinct_values", "min", "max", "mean",
+                    F.when(F.col("is_string"), F.coalesce(F.col("samples"), F.array().cast("array<string>")))
+                    .alias("samples")))
+
+
 def approx_distinct_profile(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values per column; exact where the estimate is small.
 
     One HyperLogLog++ pass estimates every column; columns whose estimate is below
-    ``exact_below`` are then counted exactly in a second pass, which is cheap because
-    their distinct sets are small (partial aggregation keeps the shuffle tiny).
+    ``exact_below`` are then counted exactly in a second pass over their stacked
+    (column, value) pairs, which is cheap because their distinct sets are small.
     """
     cols = df.columns
     approx = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first()
     small = [c for c in cols if approx[c] < exact_below]
-    exact = df.agg(*[F.countDistinct(c).alias(c) for c in small]).first() if small else {}
+    exact = {}
+    if small:
+        cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v")) for c in small])
+        counted = (df.select(F.inline(cells)).where(F.col("v").isNotNull()).distinct()
+                   .groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect())
+        exact = {r["column"]: r["n"] for r in counted}
     spark = df.sparkSession
-    rows = [(c, int(exact[c]) if c in small else int(approx[c])) for c in cols]
+    rows = [(c, int(exact.get(c, 0)) if c in small else int(approx[c])) for c in cols]
     return spark.createDataFrame(rows, "column string, distinct_estimate bigint")
