@@ -15,8 +15,15 @@ from roadlens.functions.semantics import SLOT_LABELS, is_subtotal
 from roadlens.operators.tidy import strip
 
 
-def current_reports(reports: DataFrame, key: str = "incident_id", version: str = "reported_time") -> DataFrame:
-    """Latest version of every report (rows equal in key and version are copies)."""
+def current_reports(reports: DataFrame, key: str = "incident_id", version: str = "reported_time",
+                    columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every report (rows equal in key and version are copies).
+
+    ``columns`` limits the carried columns (key and version are always kept), so a
+    caller needing a few columns reads only those from the scan.
+    """
+    if columns is not None:
+        reports = reports.select(*dict.fromkeys([key, version, *columns]))
     cols = reports.columns
     others = [c for c in cols if c != key]
     latest = (reports.groupBy(key)
@@ -36,7 +43,7 @@ def merge_reports(current: DataFrame, updates: DataFrame, key: str = "incident_i
 
 def incident_slot_fact(reports: DataFrame) -> DataFrame:
     """Location by three-hour slot counts of current reports with a known time and state."""
-    cur = current_reports(reports)
+    cur = current_reports(reports, columns=["occurred_time", "state", "accidents", "injured", "deaths"])
     location = F.lower(strip(F.col("state")))
     slot_no = F.floor(F.hour("occurred_time") / 3).cast("int")
     return (cur.where(F.col("occurred_time").isNotNull() & F.col("state").isNotNull() & (location != ""))
