@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import (
-    etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, jobs, mart, mart_sql, patterns,
+    etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, infrastructure, infrastructure_sql, jobs,
+    mart, mart_sql, patterns,
     patterns_sql, streams, timeseries, timeseries_sql,
 )
 from tests.compare import assert_same, duck
@@ -126,6 +127,9 @@ ETL_CASES = [
     ("incident_slot_fact", incidents.incident_slot_fact, incidents_sql.INCIDENT_SLOT_FACT_SQL),
     ("late_arrivals", incidents.late_arrivals, incidents_sql.LATE_ARRIVALS_SQL),
     ("recommendations", incidents.recommendations, incidents_sql.RECOMMENDATIONS_SQL),
+    ("road_length_trends", infrastructure.road_length_trends, infrastructure_sql.ROAD_LENGTH_TRENDS_SQL),
+    ("vehicle_category_growth", infrastructure.vehicle_category_growth,
+     infrastructure_sql.VEHICLE_CATEGORY_GROWTH_SQL),
     ("pattern_summary", patterns.pattern_summary, patterns_sql.PATTERN_SUMMARY_SQL),
     ("summary_kpi_written", jobs.summary_kpi, mart_sql.SUMMARY_KPI_SQL),
     ("batch_etl", jobs.batch_etl, etl_sql.BATCH_ETL_SQL),
