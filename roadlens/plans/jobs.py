@@ -31,7 +31,9 @@ def batch_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     """
     tables = {"slot_fact": base.slot_fact(spark, root), "month_fact": base.month_fact(spark, root),
               "severity_fact": base.severity_fact(spark, root), "vehicle_fact": base.vehicles(spark, root)}
-    return store.write_set(spark, _out(spark, "batch_etl", out), tables)
+    # The yearly facts are laid out by year, so a one-year analysis reads one folder.
+    by_year = {name: ["year"] for name in ("slot_fact", "month_fact", "severity_fact")}
+    return store.write_set(spark, _out(spark, "batch_etl", out), tables, partition_by=by_year)
 
 
 def _kpi(spark: SparkSession, root: str) -> DataFrame:

@@ -24,11 +24,20 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> int:
-    """Write ``df`` to ``path`` (replacing it) and return the number of rows written."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
+                partition_by: list[str] | None = None) -> int:
+    """Write ``df`` to ``path`` (replacing it) and return the number of rows written.
+
+    ``partition_by`` lays the table out in folders by those columns (for example
+    year), so readers filtering on them touch only the matching folders.
+    """
     obs = Observation()
+    # No shuffle by the partition columns: a year holding a third of the rows would
+    # become one task.  Each task writes its own rows into the folders they belong to.
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
@@ -44,13 +53,13 @@ def publish(spark: SparkSession, base: str, version: str, written: list[tuple[st
 
 
 def write_set(spark: SparkSession, base: str, tables: dict[str, DataFrame], fmt: str = "parquet",
-              options: dict | None = None) -> DataFrame:
+              options: dict | None = None, partition_by: dict[str, list[str]] | None = None) -> DataFrame:
     """Write a set of tables as one new version and publish it; returns (table, rows)."""
     version = new_version()
     written = []
     for name, df in tables.items():
         path = f"{base}/{name}/version={version}"
-        written.append((name, path, write_table(df, path, fmt, options)))
+        written.append((name, path, write_table(df, path, fmt, options, (partition_by or {}).get(name))))
     return publish(spark, base, version, written).select("table", "rows")
 
 
