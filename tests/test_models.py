@@ -101,7 +101,7 @@ def test_congestion_forest_laws(spark, sf_dir):
 
 def test_classification_report_laws(spark, sf_dir):
     rows = models.classification_report(spark, sf_dir).collect()
-    rows_test = models.congestion_forest(spark, sf_dir).first().rows_test
+    rows_test = models._congestion_rows(spark, sf_dir).where(~F.col("is_train")).count()
     assert sum(r["count"] for r in rows) == rows_test
     for label in {r.label for r in rows}:
         mine = [r for r in rows if r.label == label]
