@@ -1,6 +1,6 @@
 """Statistical anomaly rules over per-location facts.
 
-Each rule computes its reference statistic (mean, standard deviation, quartiles,
+Each rule computes its baseline statistic (mean, standard deviation, quartiles,
 per-slot or per-month expectation) as a window aggregate over the per-location (or
 per-cell) frame, which holds one row per location (or location and slot/month), so
 that frame and the scan behind it are computed once.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the ETL, data-quality and role-inference queries."""
+"""Independent SQL (DuckDB) of the ETL, data-quality and role-inference queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tidy facts, used as CTEs by the query tests.
+"""Independent SQL (DuckDB dialect) for the tidy facts, used as CTEs by the query tests.
 
 Each constant is a comma-joined list of CTE definitions over the raw input tables,
 registered as views under their table names.  They restate the tidy-fact rules in

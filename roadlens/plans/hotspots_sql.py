@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the hotspot, bottleneck and distribution queries."""
+"""Independent SQL (DuckDB) of the hotspot, bottleneck and distribution queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the incident-log queries."""
+"""Independent SQL (DuckDB) of the incident-log queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the road-length and vehicle-sales queries."""
+"""Independent SQL (DuckDB) of the road-length and vehicle-sales queries."""
 
 from __future__ import annotations
 

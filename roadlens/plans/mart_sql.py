@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the mart, anomaly and congestion-level queries."""
+"""Independent SQL (DuckDB) of the mart, anomaly and congestion-level queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the pattern queries, for the tests."""
+"""Independent SQL (DuckDB) of the pattern queries, for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the time-series queries."""
+"""Independent SQL (DuckDB) of the time-series queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every query with independent SQL gives the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def con(sf_dir):
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, con, name, fn, sql):
+def test_matches_duckdb_sql(spark, sf_dir, con, name, fn, sql):
     assert_same(fn(spark, sf_dir), con, sql)
 
 
@@ -91,7 +91,7 @@ def odd_con(odd_dir):
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name, fn, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, odd_con, name, fn, sql):
     assert_same(fn(spark, odd_dir), odd_con, sql)
 
 
@@ -141,10 +141,10 @@ ETL_CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql", ETL_CASES, ids=[c[0] for c in ETL_CASES])
-def test_etl_matches_reference_sql(spark, sf_dir, con, name, fn, sql):
+def test_etl_matches_duckdb_sql(spark, sf_dir, con, name, fn, sql):
     assert_same(fn(spark, sf_dir), con, sql)
 
 
 @pytest.mark.parametrize("name,fn,sql", ETL_CASES, ids=[c[0] for c in ETL_CASES])
-def test_etl_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name, fn, sql):
+def test_etl_matches_duckdb_sql_on_odd_rows(spark, odd_dir, odd_con, name, fn, sql):
     assert_same(fn(spark, odd_dir), odd_con, sql)
