@@ -183,3 +183,13 @@ def pattern_summary(peak: DataFrame, months: DataFrame, comparison: DataFrame,
     return (slots.crossJoin(month_lists).crossJoin(top5).crossJoin(day)
             .select("peak_time_slots", "safest_time_slots", "high_accident_months", "low_accident_months",
                     "top_5_locations", "national_day_percentage", "total_accidents"))
+
+
+def top_location_slots(location_slot: DataFrame, n: int = 10) -> DataFrame:
+    """Slot cells of the n locations with the most accidents (ties by location), for drill-down.
+
+    The top-n list is a bounded take; the cells are kept with a left-semi join on it.
+    """
+    totals = location_slot.groupBy("location").agg(F.sum("accidents").alias("_total"))
+    top = totals.orderBy(F.desc("_total"), F.asc("location")).limit(n).select("location")
+    return location_slot.join(top, "location", "left_semi").select("location", "slot_no", "slot", "accidents")

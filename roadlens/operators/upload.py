@@ -204,3 +204,40 @@ def recommendations(months: DataFrame, top: DataFrame, trend: DataFrame, high: D
                                                                   T.StructField("value", T.StringType())]))
     n = fired.agg(F.count(F.lit(1)).alias("_fired"))
     return fired.unionByName(with_scalars(none, n).where(F.col("_fired") == 0).drop("_fired"))
+
+
+def location_alerts(df: DataFrame, roles: Roles, min_points: int = 3) -> DataFrame:
+    """One alert row per location: its peak month, monthly trend, high-activity flag and level.
+
+    The rules of ``recommendations`` evaluated for every location at once: grouped
+    passes per (location, month) and per (location, calendar month) joined on the
+    location, with the alert texts gathered into one array per location.
+    """
+    loc = F.col(roles.location)
+    count = F.coalesce(F.col(roles.count), F.lit(0))
+    dated = _dated(df, roles).where(loc.isNotNull())
+    peaks = (dated.groupBy(loc.alias("location"), F.month(roles.date).alias("_m"))
+             .agg(F.sum(count).alias("_acc"))
+             .groupBy("location").agg(F.min_by("_m", F.struct(-F.col("_acc"), F.col("_m"))).alias("peak_month")))
+    monthly = (dated.groupBy(loc.alias("location"), F.trunc(F.to_date(F.col(roles.date)), "month").alias("_p"))
+               .agg(F.sum(count).cast("double").alias("_y")))
+    # Months of one location: a bounded calendar span per partition.
+    indexed = monthly.withColumn(
+        "_x", (F.row_number().over(Window.partitionBy("location").orderBy("_p")) - 1).cast("double"))
+    trends = (indexed.groupBy("location")
+              .agg(F.regr_slope("_y", "_x").alias("_slope"), F.count(F.lit(1)).alias("_k"))
+              .select("location", F.when(F.col("_k") >= min_points,
+                                         F.when(F.col("_slope") > 0, "increasing").otherwise("decreasing"))
+                      .alias("trend")))
+    high = high_activity_locations(df, roles).select("location", F.lit(True).alias("_high"))
+    levels = location_activity_levels(df, roles)
+    joined = (levels.join(peaks, "location", "left").join(trends, "location", "left")
+              .join(high, "location", "left")
+              .withColumn("high_activity", F.coalesce(F.col("_high"), F.lit(False))))
+    texts = F.array(
+        F.when(F.col("peak_month").isNotNull(), F.concat(F.lit("peak month "), F.col("peak_month").cast("string"))),
+        F.when(F.col("trend") == "increasing", F.lit("rising trend")),
+        F.when(F.col("high_activity"), F.lit("high activity")),
+        F.when(F.col("level") == "SEVERE", F.lit("severe activity level")))
+    return joined.select("location", "total", F.col("peak_month").cast("int"), "trend", "high_activity", "level",
+                         F.filter(texts, lambda t: t.isNotNull()).alias("alerts"))

@@ -82,6 +82,12 @@ def recommendations(spark: SparkSession, root: str) -> DataFrame:
                              U.high_activity_locations(log, roles), U.activity_levels(log, roles))
 
 
+def location_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-location alerts: peak month, monthly trend, high activity, activity level."""
+    log, roles = _log(spark, root)
+    return U.location_alerts(log, roles)
+
+
 def merge_current_reports(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every report (all arrival days merged)."""
     return INC.current_reports(read_table(spark, root, "incident_log"))

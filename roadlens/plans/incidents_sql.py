@@ -148,6 +148,33 @@ fired AS (
 SELECT rule, value FROM fired
 UNION ALL SELECT 'none', NULL WHERE NOT EXISTS (SELECT 1 FROM fired)"""
 
+LOCATION_ALERTS_SQL = "WITH ha AS (" + HIGH_ACTIVITY_LOCATIONS_SQL + "),\nla AS (" + \
+    LOCATION_ACTIVITY_LEVELS_SQL + """),
+d AS (SELECT * FROM incident_log WHERE occurred_time IS NOT NULL AND state IS NOT NULL),
+pm AS (
+  SELECT location, arg_min(m, -acc * 100 + m) AS peak_month FROM (
+    SELECT state AS location, month(""" + _TS + """) AS m, sum(coalesce(accidents, 0)) AS acc FROM d GROUP BY 1, 2)
+  GROUP BY location
+),
+ser AS (
+  SELECT state AS location, date_trunc('month', """ + _TS + """) AS p, sum(coalesce(accidents, 0))::DOUBLE AS y
+  FROM d GROUP BY 1, 2
+),
+tr AS (
+  SELECT location, CASE WHEN count(*) >= 3 THEN CASE WHEN regr_slope(y, x) > 0 THEN 'increasing' ELSE 'decreasing' END
+                   END AS trend
+  FROM (SELECT *, (row_number() OVER (PARTITION BY location ORDER BY p) - 1)::DOUBLE AS x FROM ser)
+  GROUP BY location
+)
+SELECT la.location, la.total, pm.peak_month::INTEGER AS peak_month, tr.trend, ha.location IS NOT NULL AS high_activity,
+       la.level,
+       list_filter([CASE WHEN pm.peak_month IS NOT NULL THEN 'peak month ' || pm.peak_month::VARCHAR END,
+                    CASE WHEN tr.trend = 'increasing' THEN 'rising trend' END,
+                    CASE WHEN ha.location IS NOT NULL THEN 'high activity' END,
+                    CASE WHEN la.level = 'SEVERE' THEN 'severe activity level' END], lambda x: x IS NOT NULL) AS alerts
+FROM la LEFT JOIN pm ON pm.location = la.location LEFT JOIN tr ON tr.location = la.location
+LEFT JOIN ha ON ha.location = la.location"""
+
 STREAM_SLOT_COUNTS_SQL = """
 SELECT date_trunc('day', """ + _TS + """) + INTERVAL 3 HOUR * (hour(""" + _TS + """) // 3) AS window_start,
        date_trunc('day', """ + _TS + """) + INTERVAL 3 HOUR * (hour(""" + _TS + """) // 3 + 1) AS window_end,

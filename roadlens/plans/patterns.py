@@ -58,6 +58,11 @@ def peak_offpeak_ratio(spark: SparkSession, root: str) -> DataFrame:
     return P.peak_offpeak_ratio(base.slot_wide(spark, root))
 
 
+def top_location_slots(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Slot cells of the n locations with most accidents."""
+    return P.top_location_slots(base.slot_long(spark, root), n)
+
+
 def pattern_summary(spark: SparkSession, root: str) -> DataFrame:
     """One summary row of the pattern analyses."""
     wide = base.slot_wide(spark, root)

@@ -93,7 +93,11 @@ SELECT slot, slot_no, accidents, percentage,
        """ + rnd("sum(percentage) OVER (ORDER BY slot_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)") + """ AS cumulative_percent
 FROM sh""")
 
-PATTERN_SUMMARY_SQL = "WITH peak AS (" + PEAK_SLOTS_SQL + "),\nmonths AS (" + MONTHLY_PATTERNS_SQL + \
+TOP_LOCATION_SLOTS_SQL = with_ctes(SLOT_FACT, """
+top AS (SELECT location FROM s GROUP BY location ORDER BY sum(accidents) DESC, location LIMIT 10)""", body="""
+SELECT location, slot_no, slot, accidents FROM s WHERE location IN (SELECT location FROM top)""")
+
+PATTERN_SUMMARY_SQL ="WITH peak AS (" + PEAK_SLOTS_SQL + "),\nmonths AS (" + MONTHLY_PATTERNS_SQL + \
     "),\ncomp AS (" + STATE_COMPARISON_SQL + "),\nnat AS (" + DAY_NIGHT_NATIONAL_SQL + "),\ns_all AS (" + \
     with_ctes(SLOT_FACT, body="SELECT coalesce(sum(accidents), 0)::BIGINT AS total FROM s") + """)
 SELECT coalesce((SELECT list(slot ORDER BY rank) FROM peak WHERE classification = 'PEAK'), []) AS peak_time_slots,

@@ -127,6 +127,8 @@ ETL_CASES = [
     ("incident_slot_fact", incidents.incident_slot_fact, incidents_sql.INCIDENT_SLOT_FACT_SQL),
     ("late_arrivals", incidents.late_arrivals, incidents_sql.LATE_ARRIVALS_SQL),
     ("recommendations", incidents.recommendations, incidents_sql.RECOMMENDATIONS_SQL),
+    ("location_alerts", incidents.location_alerts, incidents_sql.LOCATION_ALERTS_SQL),
+    ("top_location_slots", patterns.top_location_slots, patterns_sql.TOP_LOCATION_SLOTS_SQL),
     ("road_length_trends", infrastructure.road_length_trends, infrastructure_sql.ROAD_LENGTH_TRENDS_SQL),
     ("vehicle_category_growth", infrastructure.vehicle_category_growth,
      infrastructure_sql.VEHICLE_CATEGORY_GROWTH_SQL),
