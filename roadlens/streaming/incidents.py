@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.semantics import round_half_even, safe_div, with_scalars
@@ -54,10 +55,53 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str, available_now:
     return _run(stream, "append", target, checkpoint, current_reports, available_now)
 
 
+def _stored(spark: SparkSession, target: str, schema) -> DataFrame:
+    """Every stored micro-batch with its id as the ``batch`` partition column."""
+    return spark.read.option("basePath", target).schema(schema).parquet(f"{target}/batch=*")
+
+
+def _batches(spark: SparkSession, target: str, after: int = -1) -> DataFrame:
+    schema = T.StructType(SCHEMAS["incident_log"].fields + [T.StructField("batch", T.LongType())])
+    return _stored(spark, target, schema).where(F.col("batch") > after).drop("batch")
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> int:
+    """Highest batch id folded into a published snapshot, or -1."""
+    try:
+        marks = spark.read.schema("upto bigint").json(f"{target}/snapshots/_published/*")
+    except Exception:
+        return -1
+    row = marks.agg(F.max("upto").alias("upto")).first()
+    return -1 if row is None or row["upto"] is None else int(row["upto"])
+
+
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """Current reports: latest version per id over every stored batch."""
-    stored = spark.read.schema(SCHEMAS["incident_log"]).parquet(f"{target}/batch=*")
-    return current_reports(stored)
+    """Current reports: the newest snapshot merged with every batch stored after it."""
+    upto = _latest_snapshot(spark, target)
+    newer = _batches(spark, target, upto)
+    if upto < 0:
+        return current_reports(newer)
+    snapshot = spark.read.schema(SCHEMAS["incident_log"]).parquet(f"{target}/snapshots/upto={upto}")
+    return current_reports(snapshot.unionByName(newer))
+
+
+def compact_ingested(spark: SparkSession, target: str) -> int:
+    """Fold every stored batch into a new snapshot of the current reports.
+
+    Reads then touch one snapshot plus the batches written since, instead of every
+    batch ever written.  The snapshot is published (a marker written after it) only
+    once complete, so a failed compaction leaves reads on the previous snapshot.
+    Returns the highest batch id folded in.
+    """
+    schema = T.StructType(SCHEMAS["incident_log"].fields + [T.StructField("batch", T.LongType())])
+    upto = _stored(spark, target, schema).agg(F.max("batch").alias("b")).first()["b"]
+    if upto is None or upto <= _latest_snapshot(spark, target):
+        return _latest_snapshot(spark, target)
+    current = read_ingested(spark, target)
+    current.write.mode("overwrite").parquet(f"{target}/snapshots/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto bigint").coalesce(1).write.mode("overwrite") \
+        .json(f"{target}/snapshots/_published/upto={upto}")
+    return int(upto)
 
 
 def slot_window_counts(stream: DataFrame) -> DataFrame:
@@ -75,9 +119,9 @@ def start_slot_counts(stream: DataFrame, target: str, checkpoint: str, available
 
 
 def read_slot_counts(spark: SparkSession, target: str) -> DataFrame:
-    stored = (spark.read.schema("window_start timestamp, reports bigint").parquet(f"{target}/batch=*")
-              .withColumn("_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("long")))
-    return (stored.groupBy("window_start").agg(F.max_by("reports", "_batch").alias("reports"))
+    """Per window the total emitted by the latest batch that updated it."""
+    stored = _stored(spark, target, "window_start timestamp, reports bigint, batch bigint")
+    return (stored.groupBy("window_start").agg(F.max_by("reports", "batch").alias("reports"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 3 HOURS")).alias("window_end"),
                     F.col("reports").cast("bigint")))
 

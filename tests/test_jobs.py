@@ -55,12 +55,17 @@ def test_stream_ingest_resumes_without_loss_or_double_counting(spark, tiny_dir):
     first.repartition(3).write.mode("append").parquet(src)
     S.start_ingest(S.incident_stream(spark, src, max_files_per_trigger=1), f"{folder}/store",
                    f"{folder}/checkpoint").awaitTermination()
+    first_done = S.compact_ingested(spark, f"{folder}/store")
+    assert first_done >= 0
     # More files arrive after the stop; the restarted stream picks up only those.
     second.repartition(3).write.mode("append").parquet(src)
     S.start_ingest(S.incident_stream(spark, src, max_files_per_trigger=2), f"{folder}/store",
                    f"{folder}/checkpoint").awaitTermination()
-    got = S.read_ingested(spark, f"{folder}/store")
     want = current_reports(log)
+    got = S.read_ingested(spark, f"{folder}/store")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert S.compact_ingested(spark, f"{folder}/store") > first_done
+    got = S.read_ingested(spark, f"{folder}/store")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
