@@ -67,11 +67,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make the roadlens package importable by Python workers (once per application).
 
     Operators that run Python inside tasks (``applyInPandas``, ``mapInPandas``) need
-    it there.  A deployment that already ships the package (``--py-files``) loses
-    nothing: the zip is added once per application.
+    it there.  Only local-mode sessions are handled here (the zip is built in a local
+    temporary folder); a cluster deployment ships the package with ``--py-files``.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     import os
     import zipfile
