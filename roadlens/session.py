@@ -45,19 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
     A local-mode session without the setting gets a fresh temporary folder (and the
     setting is recorded on the session); any other session must name it.
     """
-    current = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir is not set: name a shared folder for tables and checkpoints")
-    current = tempfile.mkdtemp(prefix="roadlens-")
-    spark.conf.set(_CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    # The setting is fixed at startup; a running local context takes the folder directly.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadlens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 _SHIPPED: set[str] = set()

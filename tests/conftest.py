@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from roadlens.session import build_session
+from roadlens.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -17,10 +16,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="roadlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="roadlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # Uses spark.checkpoint.dir when the environment names one, else a fresh local folder.
+    shared_dir(session)
     yield session
     session.stop()
 
