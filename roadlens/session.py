@@ -17,9 +17,22 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "roadlens", extra: dict | None = None) -> SparkSession:
-    """Session with the settings every roadlens job assumes (UTC, AQE, no UI)."""
+                  app_name: str = "roadlens", extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Session with the settings every roadlens job assumes (UTC, AQE, no UI).
+
+    ``rocksdb_state`` keeps streaming state (the report-id deduplication of the
+    window counts holds every id seen within the 180-day watermark) in RocksDB off
+    the JVM heap, which is what a long-running stream over the full report volume
+    needs; small local runs are faster with the default in-memory store.
+    """
+    extra = dict(extra or {})
+    if rocksdb_state:
+        extra.setdefault("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
