@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import distribution as D
+from roadlens.operators import incidents as INC
 from roadlens.operators import mart as MT
 from roadlens.operators import profile as PR
 from roadlens.operators import upload as U
@@ -36,6 +37,34 @@ def batch_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     return store.write_set(spark, _out(spark, "batch_etl", out), tables, partition_by=by_year)
 
 
+def merge_reports_into_store(spark: SparkSession, updates: DataFrame, out: str) -> DataFrame:
+    """Upsert ``updates`` into the current-reports table published under ``out``.
+
+    A later ``reported_time`` replaces the stored version of a report, an equal or
+    earlier one changes nothing, so merging the same rows twice, or several days at
+    once instead of one by one, publishes the same table.  Each merge publishes a new
+    version (copy on write); a failed merge leaves the previous version readable.
+    Returns (table, rows).
+    """
+    try:
+        current = store.read_current(spark, out, "current_reports")
+    except Exception:
+        current = spark.createDataFrame([], updates.schema)
+    merged = INC.merge_reports(current, updates.select(*current.columns))
+    return store.write_set(spark, out, {"current_reports": merged})
+
+
+def merge_arrival_days(spark: SparkSession, root: str, days: list[str], out: str | None = None) -> DataFrame:
+    """Merge the incident-log rows that arrived on each of ``days`` (UTC dates), in order."""
+    out = _out(spark, "current_reports", out)
+    log = read_table(spark, root, "incident_log")
+    result = None
+    for day in sorted(days):
+        arrived = log.where(F.to_date("reported_time") == F.lit(day).cast("date"))
+        result = merge_reports_into_store(spark, arrived, out)
+    return result if result is not None else store.current_manifest(spark, out).select("table", "rows")
+
+
 def _kpi(spark: SparkSession, root: str) -> DataFrame:
     return mart.summary_kpi_frame(spark, root)
 

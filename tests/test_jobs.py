@@ -84,6 +84,23 @@ def test_stream_slot_counts_restart_gives_same_counts(spark, tiny_dir):
     assert got == want
 
 
+def test_merging_arrival_days_is_idempotent_and_order_free(spark, tiny_dir):
+    log = read_table(spark, tiny_dir, "incident_log")
+    days = [r.d.isoformat() for r in log.select(F.to_date("reported_time").alias("d")).distinct()
+            .orderBy("d").limit(6).collect()]
+    one_by_one = run_dir(spark, "merge_days")
+    jobs.merge_arrival_days(spark, tiny_dir, days, one_by_one)
+    jobs.merge_arrival_days(spark, tiny_dir, days[2:4], one_by_one)  # a rerun of two days
+    at_once = run_dir(spark, "merge_all")
+    arrived = log.where(F.to_date("reported_time").cast("string").isin(days))
+    jobs.merge_reports_into_store(spark, arrived, at_once)
+    a = store.read_current(spark, one_by_one, "current_reports")
+    b = store.read_current(spark, at_once, "current_reports")
+    want = current_reports(arrived)
+    for got in (a, b):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_approx_quartiles_within_rank_error(spark, sf_dir):
     got = {r.slot_no: r for r in incidents.approx_quartiles(spark, sf_dir).collect()}
     fact = base.slot_fact(spark, sf_dir).where(~F.lower("location").contains("total"))
