@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.semantics import is_subtotal, mean_of_rounded, quartile_struct, with_totals
+from roadlens.functions.semantics import mean_of_rounded, quartile_struct, with_totals
 
 # Season of each calendar month, month_num 1..12, as the BI model names them.
 SEASONS = ["Winter", "Winter", "Spring", "Spring", "Spring", "Summer", "Summer", "Monsoon",
@@ -92,7 +92,3 @@ def star_fact_dim(fact_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     return (fact_time.join(dim, "location", "left")
             .select("location", "district_code", "year", "time_dimension", "day_night", "time_order",
                     "accidents", "region", "risk_category"))
-
-
-def without_subtotals(df: DataFrame) -> DataFrame:
-    return df.where(~is_subtotal(F.col("location")))

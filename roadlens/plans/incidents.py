@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlens.operators import incidents as INC
 from roadlens.operators import upload as U
@@ -106,7 +105,3 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of district-year accidents per slot."""
     return INC.approx_slot_quartiles(base.slot_fact(spark, root))
-
-
-def row_count(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "incident_log").agg(F.count(F.lit(1)).alias("rows"))

@@ -8,7 +8,6 @@ from roadlens.operators import anomaly as A
 from roadlens.operators import buckets as B
 from roadlens.operators import isoforest as IF
 from roadlens.operators import mart as MT
-from roadlens.operators import patterns as P
 from roadlens.plans import base
 from roadlens.sources.tables import read_table
 
@@ -100,7 +99,3 @@ def congestion_distribution(spark: SparkSession, root: str) -> DataFrame:
 def congestion_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature table of the congestion classifier."""
     return B.congestion_features(congestion_levels(spark, root))
-
-
-def location_peak_offpeak(spark: SparkSession, root: str) -> DataFrame:
-    return P.location_peak_offpeak(base.slot_wide(spark, root))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import buckets as B
@@ -64,10 +63,6 @@ def forecast_training(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/comparison")
 
 
-def load_forecast_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 def _congestion_rows(spark: SparkSession, root: str) -> DataFrame:
     return ML.congestion_rows(B.congestion_features(B.congestion_levels(base.slot_long(spark, root))))
 
