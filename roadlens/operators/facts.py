@@ -73,18 +73,17 @@ def location_month_grid(month_fact: DataFrame, first_year: int = 2014,
     """Y: location, year, month_num, t, accidents on the complete calendar grid.
 
     t = months since January of ``first_year``.  The grid is one row per location
-    and year (years from a fixed range, broadcast) expanded by an ``inline`` of the
-    twelve monthly sums, so the only shuffle is the grouped sum itself.
+    and year (each location exploded over the fixed year range) expanded by an
+    ``inline`` of the twelve monthly sums and left-joined to the per-year sums.
     """
     sums = [F.sum(F.when(F.col("month_num") == m, F.col("accidents")).otherwise(F.lit(0)))
             .cast("bigint").alias(f"m_{m}") for m in range(1, 13)]
     per_year = (_without_subtotals(month_fact)
                 .where(F.col("year").between(first_year, last_year))
                 .groupBy("location", "year").agg(*sums))
-    spark = month_fact.sparkSession
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
-    locations = _without_subtotals(month_fact).select("location").distinct()
-    grid = locations.crossJoin(F.broadcast(years))
+    # Every location fans out to the fixed list of years (an explode, no join).
+    grid = (_without_subtotals(month_fact).select("location").distinct()
+            .select("location", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")))
     cells = F.array(*[F.struct(F.lit(m).alias("month_num"),
                                F.coalesce(F.col(f"m_{m}"), F.lit(0)).cast("bigint").alias("accidents"))
                       for m in range(1, 13)])
