@@ -70,6 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Interpret timestamps in UTC: hours, dates, months and windows of event times.
+
+    Incident times are instants and every calendar rule of the analyses is stated in
+    UTC, so a session started with another time zone is switched before any plan on
+    timestamps is built (the zone is fixed into expressions when they are analysed).
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 _SHIPPED: set[str] = set()
 
 

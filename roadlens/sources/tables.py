@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from roadlens.session import use_utc
+
 # The eight three-hour slot column suffixes of the time-of-day returns, in hour order.
 SLOT_SUFFIXES = [
     "h00_03_night", "h03_06_night", "h06_09_day", "h09_12_day",
@@ -97,7 +99,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read input table ``name`` under ``root`` with its declared schema."""
+    """Read input table ``name`` under ``root`` with its declared schema.
+
+    Tables with event times switch the session to UTC first (see ``session.use_utc``).
+    """
+    if any(isinstance(f.dataType, T.TimestampType) for f in SCHEMAS[name].fields):
+        use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

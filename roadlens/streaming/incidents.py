@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.functions.semantics import round_half_even, safe_div, with_scalars
 from roadlens.operators.incidents import current_reports
 from roadlens.operators.tidy import strip
+from roadlens.session import use_utc
 from roadlens.sources.tables import SCHEMAS
 
 WINDOW = "3 hours"
@@ -30,6 +31,7 @@ WATERMARK = "180 days"
 
 def incident_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving incident-report files (parquet) under ``path`` with the declared schema."""
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS["incident_log"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
