@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.semantics import SLOT_LABELS, is_subtotal
+from roadlens.functions.semantics import is_subtotal, slot_label
 from roadlens.operators.tidy import strip
 
 
@@ -53,7 +53,7 @@ def incident_slot_fact(reports: DataFrame) -> DataFrame:
                  F.sum(F.coalesce(F.col("injured"), F.lit(0))).cast("bigint").alias("injured"),
                  F.sum(F.coalesce(F.col("deaths"), F.lit(0))).cast("bigint").alias("deaths"))
             .select("location", "slot_no",
-                    F.element_at(F.array(*[F.lit(s) for s in SLOT_LABELS]), F.col("slot_no") + 1).alias("slot"),
+                    slot_label(F.col("slot_no")).alias("slot"),
                     "reports", "accidents", "injured", "deaths"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import (
-    DAY_SLOTS, NIGHT_SLOTS, SLOT_LABELS, mean_of_rounded, pct, round_half_even, row_sum, safe_div,
+    DAY_SLOTS, NIGHT_SLOTS, mean_of_rounded, pct, round_half_even, row_sum, safe_div, slot_label,
     sorted_names, with_totals,
 )
 
@@ -96,7 +96,7 @@ def peak_slot_by_location(location_slot_wide: DataFrame) -> DataFrame:
     slot_no = (F.array_position(values, peak) - 1).cast("int")
     return location_slot_wide.select(
         "location",
-        F.element_at(F.array(*[F.lit(s) for s in SLOT_LABELS]), slot_no + 1).alias("peak_slot"),
+        slot_label(slot_no).alias("peak_slot"),
         slot_no.alias("peak_slot_no"),
         peak.cast("bigint").alias("peak_accidents"))
 
