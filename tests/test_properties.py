@@ -27,6 +27,37 @@ def test_mean_of_rounded_equals_exact_decimal_mean(spark, cents):
     assert got == pytest.approx(float(exact), abs=1e-12)
 
 
+def _scrub_by_rule(raw):
+    """The printed-count rule written out in plain Python."""
+    import re
+    if raw is None:
+        return 0, False
+    text = re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", raw.replace(",", ""))
+    if text in ("", "-", "^"):
+        return 0, False
+    if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        return int(re.match(r"[+-]?[0-9]+", text).group(0)), True
+    return 0, False
+
+
+PRINTED = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list("0123456789,.-+^* n%")), max_size=12),
+    st.integers(min_value=-10**9, max_value=10**9).map(lambda v: f"{v:,}"),
+)
+
+
+@SETTINGS
+@given(st.lists(PRINTED, min_size=1, max_size=30))
+def test_scrub_count_follows_the_printed_number_rule(spark, raws):
+    from roadlens.operators.tidy import scrub_count
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i int, raw string")
+    value, parsed = scrub_count(F.col("raw"))
+    got = {r.i: (r.v, r.p) for r in df.select("i", value.alias("v"), parsed.alias("p")).collect()}
+    for i, raw in enumerate(raws):
+        assert got[i] == _scrub_by_rule(raw), raw
+
+
 @SETTINGS
 @given(st.dictionaries(st.sampled_from(["a", "b", "c"]),
                        st.lists(st.integers(min_value=-1000, max_value=1000), min_size=1, max_size=60),
