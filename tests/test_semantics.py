@@ -80,6 +80,23 @@ def test_subtotal_rows_and_single_location(spark):
     assert sum(r.total_accidents for r in out) == sum(range(8))
 
 
+def _rates(spark, rates):
+    return spark.createDataFrame([(f"L{i}", r) for i, r in enumerate(rates)], "location string, fatality_rate double")
+
+
+def test_histogram_puts_the_maximum_in_the_last_bin(spark):
+    rows = hotspots.rate_histogram(_rates(spark, [0.0, 10.0, 20.0, None])).orderBy("bin").collect()
+    assert [r.bin for r in rows] == list(range(1, 21))
+    assert rows[0]["count"] == 1 and rows[10]["count"] == 1 and rows[19]["count"] == 1
+    assert sum(r["count"] for r in rows) == 3
+    assert rows[19].bin_end == pytest.approx(20.0)
+
+
+def test_histogram_of_equal_rates_is_one_bin(spark):
+    rows = hotspots.rate_histogram(_rates(spark, [5.5, 5.5, 5.5])).collect()
+    assert [(r.bin, r.bin_start, r.bin_end, r["count"]) for r in rows] == [(1, 5.5, 5.5, 3)]
+
+
 def test_current_reports_keep_the_latest_version(spark):
     # Made-up reports: id 1 corrected once and repeated, id 2 sent once.
     rows = [(1, "2021-01-01 00:00:00", 1), (1, "2021-01-01 00:00:00", 1), (1, "2021-02-01 00:00:00", 3),
