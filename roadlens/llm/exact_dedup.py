@@ -2,9 +2,10 @@
 
 Copies within one input partition are first folded into a single row, so a text that
 makes up a third of the corpus reaches the sort as at most one row per input partition.
-The folded rows are range-partitioned on the normalised text (Spark samples the
-splitters) and sorted externally; equal texts then lie next to each other and the sorted
-aggregation compares each text in full with its neighbour.  Documents find their group
+The folded rows are range-partitioned on the first bytes of the normalised text and a hash
+of the rest (Spark samples the splitters, which therefore stay short) and sorted
+externally; equal texts then lie next to each other and the sorted aggregation compares
+each text in full with its neighbour.  Documents find their group
 again by the SHA-256 digest of the text, in a join of short rows that adaptive execution
 can split where one text is very frequent.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadlens.llm.tables import ascii_lower, read_table
 
+_HEAD_BYTES = 32
+
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: str = "smallest") -> DataFrame:
@@ -35,8 +38,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     folded = (texts.withColumn("part", F.spark_partition_id())
               .groupBy("content", "part")
               .agg(pick("doc_id").alias("id"), F.count("*").alias("copies")))
-    groups = (folded.repartitionByRange("content").sortWithinPartitions("content")
-              .groupBy("content")
+    order = ["head", "hash", "content"]
+    groups = (folded.withColumns({"head": F.substring("content", 1, _HEAD_BYTES), "hash": F.xxhash64("content")})
+              .repartitionByRange("head", "hash").sortWithinPartitions(*order)
+              .groupBy(*order)
               # a struct has no fixed width, which makes Spark aggregate along the sort order
               .agg(pick(F.when(F.col("id").isNotNull(), F.struct("id"))).alias("kept_row"),
                    F.sum("copies").alias("group_size"))
