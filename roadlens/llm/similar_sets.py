@@ -10,10 +10,11 @@ The join runs in these steps, each over all documents:
 
 1. Equal sets become one class; only classes are joined.
 2. Half of the universe is counted.  A class that shares too few of these elements with
-   others has no partner and leaves the join.
+   others has no partner and leaves the join.  Among the rest the whole universe is
+   counted in the same way.
 3. Classes meet by segment.  Each is first compared with two members of its segment's
-   group, which joins most copies of one text; then with every member that it isn't
-   connected to yet.  Each comparison counts the common elements exactly.
+   group, one of them the likeliest original, which joins most copies of one text; then
+   with every member that it isn't connected to yet.  Each comparison counts the common elements exactly.
 4. Connected classes get the smallest document id among them.
 
 Within tasks, elements travel as packed arrays rather than one row each.  A hot segment is
@@ -36,7 +37,7 @@ from roadlens.llm.words import Words, chunks, mix
 from roadlens.session import shared_dir, ship_package
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_PACKED = "lane int, codes binary, keys binary, labels binary"
+_PACKED = "lane int, codes binary, keys binary, labels binary, slacks binary"
 
 
 def shingles(texts: list[str], words_each: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -73,34 +74,30 @@ def _set_keys(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 # ---- meeting by packed codes
 
-def _pack(codes: np.ndarray, keys: np.ndarray, labels: np.ndarray | None, lanes: int) -> pa.RecordBatch:
-    """Rows that bring equal codes to one lane: their upper half, with the key and label of the set each comes from."""
+def _pack(lanes: int, codes: np.ndarray, keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+    """Rows that bring equal codes to one lane: their upper half, with what belongs to the set each comes from."""
     lane = (codes % np.uint64(lanes)).astype(np.int32)
     order = np.argsort(lane, kind="stable")
     cuts = np.flatnonzero(np.diff(lane[order], prepend=-1))
     pack = lambda x: pa.array([part.tobytes() for part in np.split(x[order], cuts[1:])] if len(x) else [], pa.binary())
-    empty = pa.array([b""] * len(cuts), pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(lane[order][cuts]), pack((codes >> np.uint64(32)).astype("<u4")), pack(keys),
-         empty if labels is None else pack(labels)], ["lane", "codes", "keys", "labels"])
+    columns = [pack(x) for x in ((codes >> np.uint64(32)).astype("<u4"), keys, *more)]
+    columns += [pa.array([b""] * len(cuts), pa.binary())] * (4 - len(columns))
+    return pa.RecordBatch.from_arrays([pa.array(lane[order][cuts]), *columns], ["lane", "codes", "keys", "labels", "slacks"])
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes with their lanes, keys and labels of all rows of a partition, ordered by code, then key, without repetitions."""
-    parts: list[tuple] = []
+def _unpack(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """Codes with their lanes, keys, labels and slacks of all rows of a partition, by code, then key, without repetitions."""
+    parts = []
     for batch in batches:
-        for lane, codes, keys, labels in zip(*(c.to_pylist() for c in batch.columns)):
-            keys = np.frombuffer(keys, np.uint64)
-            parts.append((np.frombuffer(codes, "<u4") + (np.uint64(lane) << np.uint64(32)), keys,
-                          np.frombuffer(labels, np.uint64) if labels else keys))
-    if not parts:
-        return (np.zeros(0, np.uint64),) * 3
-    codes, keys, labels = map(np.concatenate, zip(*parts))
-    order = np.lexsort((keys, codes))
-    codes, keys, labels = codes[order], keys[order], labels[order]
+        for lane, codes, *rest in zip(*(c.to_pylist() for c in batch.columns)):
+            parts.append((np.frombuffer(codes, "<u4") + (np.uint64(lane) << np.uint64(32)),
+                          *map(np.frombuffer, filter(None, rest), (np.uint64, np.uint64, np.int32))))
+    columns = [np.concatenate(x) for x in zip(*parts)] or [np.zeros(0, np.uint64)] * 4
+    order = np.lexsort((columns[1], columns[0]))
+    codes, keys = columns[0][order], columns[1][order]
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1])
-    return codes[new], keys[new], labels[new]
+    return [x[order][new] for x in columns if len(x)] or columns
 
 
 def _lanes(spark: SparkSession) -> int:
@@ -180,55 +177,64 @@ def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tu
 
 # ---- pairs to compare
 
-def _group_pairs(codes: np.ndarray, keys: np.ndarray, labels: np.ndarray, every: bool) -> Iterator[np.ndarray]:
-    """Pairs of keys with one code but different labels: all of them, or each key with two of its group."""
+def _group_pairs(codes: np.ndarray, keys: np.ndarray, labels: np.ndarray, slacks: np.ndarray, every: bool) -> Iterator[np.ndarray]:
+    """Pairs of keys with one code: all with different labels, or each key with the least label and with one other.
+
+    Pairs whose slacks add up to more than 0 differ in too many elements and are left out.
+    """
     starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, int)
     length = np.diff(np.append(starts, len(codes)))
-    starts, length = starts[length > 1], length[length > 1]
-    if not len(starts):
-        return
-    group = np.repeat(np.arange(len(starts)), length)
-    at = np.repeat(starts - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    keys, labels, firsts = keys[at], labels[at], np.cumsum(length) - length
-    if not every:
-        for salt in (0, 1):
-            rank = mix(keys + np.uint64(salt))
-            hub = keys[np.lexsort((rank, group))[firsts]][group]
-            yield np.stack([hub, keys], axis=1)[hub != keys]
-        return
-    mixed = np.maximum.reduceat(labels, firsts) != np.minimum.reduceat(labels, firsts)
-    for step in range(1, int(length[mixed].max(initial=1))):
-        # every key with the one ``step`` places on in its group
-        here = np.flatnonzero((np.arange(len(keys)) + step < (firsts + length)[group]) & mixed[group])
-        apart = here[labels[here] != labels[here + step]]
-        yield np.stack([keys[apart], keys[apart + step]], axis=1)
+    lightest = np.minimum.reduceat(slacks, starts) if len(starts) else starts
+    useful = (length > 1) & (lightest <= 0)
+    if every and len(starts):
+        useful &= np.maximum.reduceat(labels, starts) != np.minimum.reduceat(labels, starts)
+    starts, length = starts[useful], length[useful]
+    if every:
+        for start, size in zip(starts.tolist(), length.tolist()):
+            at = start + np.argsort(slacks[start:start + size], kind="stable")
+            slack = slacks[at]
+            # the partners of each key are those up to the slack that it leaves
+            ends = np.searchsorted(slack, -slack, side="right")
+            for i in range(int(np.searchsorted(slack, 0, side="right"))):
+                partners = at[i + 1:ends[i]]
+                partners = partners[labels[partners] != labels[at[i]]]
+                if len(partners):
+                    yield np.stack([np.full(len(partners), keys[at[i]]), keys[partners]], axis=1)
+    elif len(starts):
+        group, firsts = np.repeat(np.arange(len(starts)), length), np.cumsum(length) - length
+        at = np.repeat(starts - firsts, length) + np.arange(length.sum())
+        for rank in (labels, mix(keys)):
+            hub = at[np.lexsort((rank[at], group))[firsts]][group]
+            close = (hub != at) & (slacks[hub] + slacks[at] <= 0)
+            yield np.stack([keys[hub], keys[at]], axis=1)[close]
 
 
 def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` of set keys from ``sets`` (``key``, ``label``, ``grams``)."""
+    """Distinct pairs ``a < b`` of set keys from ``sets`` (``key``, ``label``, ``slack``, ``grams``)."""
     lanes = _lanes(sets.sparkSession)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                sizes = np.diff(part.column(2).offsets.to_numpy()).astype(np.int64)
-                grams = part.column(2).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                sizes = np.diff(part.column(3).offsets.to_numpy()).astype(np.int64)
+                grams = part.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 codes, owner = segment_codes(grams, sizes, difference)
                 key, label = (part.column(i).to_numpy(zero_copy_only=False).view(np.uint64)[owner] for i in (0, 1))
-                yield _pack(codes, key, label if every else None, lanes)
+                yield _pack(lanes, codes, key, label, part.column(2).to_numpy(zero_copy_only=False)[owner])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held, size = [], 0
         for pairs in _group_pairs(*_unpack(batches), every):
-            held.append(np.unique(np.sort(pairs.view(np.int64), axis=1), axis=0))
-            if sum(map(len, held)) > 1 << 20:
+            held.append(np.sort(pairs.view(np.int64), axis=1))
+            size += len(pairs)
+            if size > 1 << 20:
                 yield _pair_batch(held)
-                held = []
+                held, size = [], 0
         if held:
             yield _pair_batch(held)
 
-    return (sets.select("key", "label", "grams").mapInArrow(emit, _PACKED)
+    return (sets.select("key", "label", "slack", "grams").mapInArrow(emit, _PACKED)
             .repartition("lane").mapInArrow(meet, "a long, b long").distinct())
 
 
@@ -306,10 +312,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for chunk in chunks(batch.column(0), 1 << 22):
                 grams, sizes = shingles(chunk, words_each)
                 lower = grams < half
-                yield _pack(mix(grams[lower]), np.repeat(_set_keys(grams, sizes), sizes)[lower], None, lanes)
+                yield _pack(lanes, mix(grams[lower]), np.repeat(_set_keys(grams, sizes), sizes)[lower])
+
+    def emit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), np.diff(batch.column(1).offsets.to_numpy()))
+            yield _pack(lanes, mix(batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)), keys)
 
     def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, keys, _ = _unpack(batches)
+        codes, keys, *_ = _unpack(batches)
         again = codes[1:] == codes[:-1]
         keys, shared = np.unique(keys[np.append(again, False) | np.append(False, again)] if len(keys) else keys, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(shared)], ["key", "shared"])
@@ -331,16 +342,26 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("counted").alias("counted"))
     # of a set with a partner, at most the share ``difference`` is missing in the partner
     partnered = (classes.join(shared, "key", "left")
-                 .where(F.coalesce("shared", F.lit(0)) >= F.col("counted") - F.floor(F.col("n") * difference + 1e-9))
+                 .where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= F.floor(F.col("n") * difference + 1e-9))
                  .select("doc_id", "key", F.xxhash64("doc_id").alias("mixed")).checkpoint())
     likely = texts.withColumn("held", bit_set(partnered, "mixed").scalar()).where(
         maybe_held(F.col("held"), F.xxhash64("doc_id"))).select("doc_id", "text")
-    sets = (likely.join(partnered.select("doc_id", "key"), "doc_id").select("key", "text").mapInArrow(to_sets, "key long, grams array<long>")
-            .dropDuplicates(["key"]).checkpoint())
-
-    first = _linked(_candidate_pairs(sets.withColumn("label", F.col("key")), difference, every=False), sets, percent).checkpoint()
+    remaining = (likely.join(partnered.select("doc_id", "key"), "doc_id").select("key", "text")
+                 .mapInArrow(to_sets, "key long, grams array<long>").dropDuplicates(["key"]).checkpoint())
+    # the same count again, over the whole universe and only among the sets that may have partners
+    shared = (remaining.mapInArrow(emit_all, _PACKED).repartition("lane")
+              .mapInArrow(count_shared, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared")))
+    size, own = F.size("grams"), F.size("grams") - F.coalesce("shared", F.lit(0))
+    sets = (remaining.join(shared, "key", "left").where(own <= F.floor(size * difference + 1e-9))
+            # low for texts that others were made from: all that they hold is found elsewhere
+            .select("key", "grams", (own * (1 << 20) / size).cast("long").alias("own_share"),
+                    # two sets differ in what only one of them has, and by this share of their sizes at most
+                    F.floor(64 * (own - size * difference / (2 - difference))).cast("int").alias("slack")).checkpoint())
+
+    ranked = sets.withColumn("label", F.col("own_share"))
+    first = _linked(_candidate_pairs(ranked, difference, every=False), sets, percent).checkpoint()
     labels = connected_labels(first)
-    labelled = sets.join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("label"), "grams")
+    labelled = sets.join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("label"), "slack", "grams")
     second = _linked(_candidate_pairs(labelled, difference, every=True), sets, percent)
     labels = connected_labels(first.union(second))
 
