@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import shared_dir
+
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
                     partitions: int | None = None) -> DataFrame:
@@ -26,9 +28,11 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # Stored once: row positions hold for one partitioning only, and both uses below need the same.
+    shared_dir(spark)
     ordered = (vals.repartitionByRange(n_parts, "_g", "_v").sortWithinPartitions("_g", "_v")
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
     # Rows per (group, partition) and where each slice starts within its partition.
     slices = ordered.groupBy("_g", "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

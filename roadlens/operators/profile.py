@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,27 +245,23 @@ def column_profile(tables: dict[str, DataFrame], samples: int = 5) -> DataFrame:
     sample_lists = smallest.groupBy("table", "column").agg(
         sorted_names(F.collect_list(F.struct(F.col("v"), F.col("v").alias("name")))).alias("samples"))
     return (meta.join(per_col, ["table", "column"], "left").join(sample_lists, ["table", "column"], "left")
-            .select("table", "column", "data_type", "non_null", "nulls", "distinct_values", "min", "max", "mean",
+            .select("table", "column", "data_type",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("non_null", "nulls", "distinct_values")], "min", "max", "mean",
                     F.when(F.col("is_string"), F.coalesce(F.col("samples"), F.array().cast("array<string>")))
                     .alias("samples")))
 
 
-def approx_distinct_profile(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column; exact where the estimate is small.
+def approx_distinct_profile(df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column, from one theta sketch each in one pass.
 
-    One HyperLogLog++ pass estimates every column; columns whose estimate is below
-    ``exact_below`` are then counted exactly in a second pass over their stacked
-    (column, value) pairs, which is cheap because their distinct sets are small.
+    Sketches of 2**log_entries hashes are exact for columns with fewer distinct values
+    and within about two percent for the rest.
     """
-    cols = df.columns
-    approx = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first()
-    small = [c for c in cols if approx[c] < exact_below]
-    exact = {}
-    if small:
-        cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v")) for c in small])
-        counted = (df.select(F.inline(cells)).where(F.col("v").isNotNull()).distinct()
-                   .groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect())
-        exact = {r["column"]: r["n"] for r in counted}
-    spark = df.sparkSession
-    rows = [(c, int(exact.get(c, 0)) if c in small else int(approx[c])) for c in cols]
-    return spark.createDataFrame(rows, "column string, distinct_estimate bigint")
+    def hashed(field: T.StructField) -> Column:
+        col = F.col(field.name)
+        return F.unix_micros(col) if isinstance(field.dataType, T.TimestampType) else col
+
+    counts = [F.struct(F.lit(f.name).alias("column"),
+                       F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(hashed(f), log_entries)), F.lit(0))
+                       .cast("long").alias("distinct_estimate")) for f in df.schema.fields]
+    return df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

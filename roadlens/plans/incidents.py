@@ -87,11 +87,6 @@ def location_alerts(spark: SparkSession, root: str) -> DataFrame:
     return U.location_alerts(log, roles)
 
 
-def merge_current_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every report (all arrival days merged)."""
-    return INC.current_reports(read_table(spark, root, "incident_log"))
-
-
 def incident_slot_fact(spark: SparkSession, root: str) -> DataFrame:
     """Location by slot counts of current incident reports."""
     return INC.incident_slot_fact(read_table(spark, root, "incident_log"))

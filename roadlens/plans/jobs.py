@@ -44,16 +44,27 @@ def merge_reports_into_store(spark: SparkSession, updates: DataFrame, out: str)
     earlier one changes nothing, so merging the same rows twice, or several days at
     once instead of one by one, publishes the same table.  Each merge publishes a new
     version (copy on write); a failed merge leaves the previous version readable.
-    Returns (table, rows).
+    The table starts empty only where nothing was ever published; a failed read stops the
+    merge.  Returns (table, rows).
     """
-    try:
+    if store.exists(spark, f"{out}/{store.MANIFESTS}"):
         current = store.read_current(spark, out, "current_reports")
-    except Exception:
+    else:
         current = spark.createDataFrame([], updates.schema)
     merged = INC.merge_reports(current, updates.select(*current.columns))
     return store.write_set(spark, out, {"current_reports": merged})
 
 
+def merge_current_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the whole incident log into a stored current-reports table and return its content.
+
+    Without ``out`` the run starts a table of its own.
+    """
+    out = out or run_dir(spark, "current_reports")
+    merge_reports_into_store(spark, read_table(spark, root, "incident_log"), out)
+    return store.read_current(spark, out, "current_reports")
+
+
 def merge_arrival_days(spark: SparkSession, root: str, days: list[str], out: str | None = None) -> DataFrame:
     """Merge the incident-log rows that arrived on each of ``days`` (UTC dates), in order."""
     out = _out(spark, "current_reports", out)

@@ -63,6 +63,12 @@ def write_set(spark: SparkSession, base: str, tables: dict[str, DataFrame], fmt:
     return publish(spark, base, version, written).select("table", "rows")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in whatever store it lies."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def current_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the newest published manifest under ``base``."""
     manifests = spark.read.schema("version string, table string, path string, rows bigint") \

@@ -101,11 +101,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` under ``root`` with its declared schema.
 
+    A declared column that the files lack is an error: it would read as null and be
+    counted as 0.
+
     Tables with event times switch the session to UTC first (see ``session.use_utc``).
     """
     if any(isinstance(f.dataType, T.TimestampType) for f in SCHEMAS[name].fields):
         use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    missing = [c for c in SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

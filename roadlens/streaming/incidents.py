@@ -23,6 +23,7 @@ from roadlens.functions.semantics import round_half_even, safe_div, with_scalars
 from roadlens.operators.incidents import current_reports
 from roadlens.operators.tidy import strip
 from roadlens.session import use_utc
+from roadlens.sources.store import exists
 from roadlens.sources.tables import SCHEMAS
 
 WINDOW = "3 hours"
@@ -69,10 +70,9 @@ def _batches(spark: SparkSession, target: str, after: int = -1) -> DataFrame:
 
 def _latest_snapshot(spark: SparkSession, target: str) -> int:
     """Highest batch id folded into a published snapshot, or -1."""
-    try:
-        marks = spark.read.schema("upto bigint").json(f"{target}/snapshots/_published/*")
-    except Exception:
+    if not exists(spark, f"{target}/snapshots/_published"):
         return -1
+    marks = spark.read.schema("upto bigint").json(f"{target}/snapshots/_published/*")
     row = marks.agg(F.max("upto").alias("upto")).first()
     return -1 if row is None or row["upto"] is None else int(row["upto"])
 

@@ -123,7 +123,7 @@ ETL_CASES = [
     ("day_of_week", incidents.day_of_week, incidents_sql.DAY_OF_WEEK_SQL),
     ("monthly_series", incidents.monthly_series, incidents_sql.MONTHLY_SERIES_SQL),
     ("trend_forecast", incidents.trend_forecast, incidents_sql.TREND_FORECAST_SQL),
-    ("merge_current_reports", incidents.merge_current_reports, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
+    ("merge_current_reports", jobs.merge_current_reports, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
     ("incident_slot_fact", incidents.incident_slot_fact, incidents_sql.INCIDENT_SLOT_FACT_SQL),
     ("late_arrivals", incidents.late_arrivals, incidents_sql.LATE_ARRIVALS_SQL),
     ("recommendations", incidents.recommendations, incidents_sql.RECOMMENDATIONS_SQL),
