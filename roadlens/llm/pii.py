@@ -175,7 +175,7 @@ class SkipChainField:
         for text, own in zip(texts, tokens):
             spans: list[Span] = []
             for (start, end, *_), k in zip(own, node):
-                if k and spans and spans[-1][1] == k - 1 and text[spans[-1][2]:start].isspace():
+                if k and spans and spans[-1][1] == k - 1 and not text[spans[-1][2]:start].strip("() \t\n"):
                     start = spans.pop()[0]
                 if k:
                     spans.append((start, k - 1, end))
