@@ -37,7 +37,11 @@ from roadlens.llm.words import Words, chunks, mix
 from roadlens.session import shared_dir, ship_package
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_PACKED = "lane int, codes binary, keys binary, labels binary, slacks binary"
+_PACKED = "lane int, codes binary, keys binary, traits binary"
+_COUNTED = "lane int, keys binary, counts binary"
+#: What travels with a set's codes.  Bit i of ``parity`` tells whether the set has an odd number of elements in the
+#: i-th of 256 parts of the universe; two sets differ in at least as many elements as their parities differ in bits.
+_TRAITS = np.dtype([("label", "<u8"), ("slack", "<i4"), ("size", "<i4"), ("parity", "<u8", 4)])
 
 
 def shingles(texts: list[str], words_each: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -74,30 +78,57 @@ def _set_keys(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 # ---- meeting by packed codes
 
-def _pack(lanes: int, codes: np.ndarray, keys: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    """Rows that bring equal codes to one lane: their upper half, with what belongs to the set each comes from."""
-    lane = (codes % np.uint64(lanes)).astype(np.int32)
+def _by_lane(lanes: int, numbers: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each remainder of ``numbers``, with the packed entries of ``columns`` that belong to it."""
+    lane = (numbers % np.uint64(lanes)).astype(np.int32)
     order = np.argsort(lane, kind="stable")
     cuts = np.flatnonzero(np.diff(lane[order], prepend=-1))
-    pack = lambda x: pa.array([part.tobytes() for part in np.split(x[order], cuts[1:])] if len(x) else [], pa.binary())
-    columns = [pack(x) for x in ((codes >> np.uint64(32)).astype("<u4"), keys, *more)]
-    columns += [pa.array([b""] * len(cuts), pa.binary())] * (4 - len(columns))
-    return pa.RecordBatch.from_arrays([pa.array(lane[order][cuts]), *columns], ["lane", "codes", "keys", "labels", "slacks"])
+    pack = lambda x: pa.array([part.tobytes() for part in np.split(x[order], cuts[1:])] if len(x) else [b""] * len(cuts), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(lane[order][cuts]), *map(pack, columns.values())], ["lane", *columns])
+
 
+def _pack(lanes: int, codes: np.ndarray, keys: np.ndarray, traits: np.ndarray = np.zeros(0, _TRAITS)) -> pa.RecordBatch:
+    """Rows that bring equal codes to one lane: their upper half, with what belongs to the set each comes from."""
+    return _by_lane(lanes, codes, codes=(codes >> np.uint64(32)).astype("<u4"), keys=keys, traits=traits)
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    """Codes with their lanes, keys, labels and slacks of all rows of a partition, by code, then key, without repetitions."""
-    parts = []
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes with their lanes, keys and traits (if packed) of all rows of a partition, by code, then key, without repetitions."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, _TRAITS))]
     for batch in batches:
-        for lane, codes, *rest in zip(*(c.to_pylist() for c in batch.columns)):
+        for lane, codes, keys, traits in zip(*(c.to_pylist() for c in batch.columns)):
             parts.append((np.frombuffer(codes, "<u4") + (np.uint64(lane) << np.uint64(32)),
-                          *map(np.frombuffer, filter(None, rest), (np.uint64, np.uint64, np.int32))))
-    columns = [np.concatenate(x) for x in zip(*parts)] or [np.zeros(0, np.uint64)] * 4
-    order = np.lexsort((columns[1], columns[0]))
-    codes, keys = columns[0][order], columns[1][order]
+                          np.frombuffer(keys, np.uint64), np.frombuffer(traits, _TRAITS)))
+    codes, keys, traits = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((keys, codes))
+    codes, keys = codes[order], keys[order]
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1])
-    return [x[order][new] for x in columns if len(x)] or columns
+    return codes[new], keys[new], traits[order[new]] if len(traits) else traits
+
+
+def _shared_elements(elements: DataFrame) -> DataFrame:
+    """``key`` and ``shared``: how many elements of each set are in other sets too (``elements`` as packed by ``_pack``)."""
+    lanes = _lanes(elements.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, keys, _ = _unpack(batches)
+        again = codes[1:] == codes[:-1]
+        keys, counts = np.unique(keys[np.append(again, False) | np.append(False, again)] if len(keys) else keys, return_counts=True)
+        yield _by_lane(lanes, keys, keys=keys, counts=counts.astype(np.int32))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
+        for batch in batches:
+            parts += [(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int32))
+                      for keys, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        keys, counts = (np.concatenate(x) for x in zip(*parts))
+        keys, at = np.unique(keys, return_inverse=True)
+        shared = np.bincount(at, counts, minlength=len(keys)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(shared)], ["key", "shared"])
+
+    return (elements.repartition("lane").mapInArrow(count, _COUNTED)
+            .repartition("lane").mapInArrow(add_up, "key long, shared long"))
 
 
 def _lanes(spark: SparkSession) -> int:
@@ -177,11 +208,25 @@ def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tu
 
 # ---- pairs to compare
 
-def _group_pairs(codes: np.ndarray, keys: np.ndarray, labels: np.ndarray, slacks: np.ndarray, every: bool) -> Iterator[np.ndarray]:
+def _parities(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Trait ``parity`` of each set."""
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    odd = np.bincount((owner * np.uint64(256) + grams % np.uint64(256)).astype(np.int64), minlength=256 * len(sizes)) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.uint64)
+
+
+def _may_link(a: np.ndarray, b: np.ndarray, difference: float) -> np.ndarray:
+    """False where the traits ``a`` and ``b`` show that the sets differ in too many elements."""
+    apart = np.bitwise_count(a["parity"] ^ b["parity"]).sum(axis=-1)
+    return (a["slack"] + b["slack"] <= 0) & (apart <= (a["size"] + b["size"]) * (difference / (2 - difference)) + 1e-6)
+
+
+def _group_pairs(codes: np.ndarray, keys: np.ndarray, traits: np.ndarray, difference: float, every: bool) -> Iterator[np.ndarray]:
     """Pairs of keys with one code: all with different labels, or each key with the least label and with one other.
 
-    Pairs whose slacks add up to more than 0 differ in too many elements and are left out.
+    Pairs whose traits tell that they differ in too many elements are left out.
     """
+    labels, slacks = traits["label"], traits["slack"]
     starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, int)
     length = np.diff(np.append(starts, len(codes)))
     lightest = np.minimum.reduceat(slacks, starts) if len(starts) else starts
@@ -192,12 +237,12 @@ def _group_pairs(codes: np.ndarray, keys: np.ndarray, labels: np.ndarray, slacks
     if every:
         for start, size in zip(starts.tolist(), length.tolist()):
             at = start + np.argsort(slacks[start:start + size], kind="stable")
-            slack = slacks[at]
+            slack, own = slacks[at], traits[at]
             # the partners of each key are those up to the slack that it leaves
             ends = np.searchsorted(slack, -slack, side="right")
             for i in range(int(np.searchsorted(slack, 0, side="right"))):
-                partners = at[i + 1:ends[i]]
-                partners = partners[labels[partners] != labels[at[i]]]
+                others = own[i + 1:ends[i]]
+                partners = at[i + 1:ends[i]][(others["label"] != own[i]["label"]) & _may_link(own[i], others, difference)]
                 if len(partners):
                     yield np.stack([np.full(len(partners), keys[at[i]]), keys[partners]], axis=1)
     elif len(starts):
@@ -205,7 +250,7 @@ def _group_pairs(codes: np.ndarray, keys: np.ndarray, labels: np.ndarray, slacks
         at = np.repeat(starts - firsts, length) + np.arange(length.sum())
         for rank in (labels, mix(keys)):
             hub = at[np.lexsort((rank[at], group))[firsts]][group]
-            close = (hub != at) & (slacks[hub] + slacks[at] <= 0)
+            close = (hub != at) & _may_link(traits[hub], traits[at], difference)
             yield np.stack([keys[hub], keys[at]], axis=1)[close]
 
 
@@ -220,12 +265,15 @@ def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFra
                 sizes = np.diff(part.column(3).offsets.to_numpy()).astype(np.int64)
                 grams = part.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 codes, owner = segment_codes(grams, sizes, difference)
-                key, label = (part.column(i).to_numpy(zero_copy_only=False).view(np.uint64)[owner] for i in (0, 1))
-                yield _pack(lanes, codes, key, label, part.column(2).to_numpy(zero_copy_only=False)[owner])
+                key, label, slack = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+                traits = np.zeros(len(part), _TRAITS)
+                traits["label"], traits["slack"], traits["size"] = label.view(np.uint64), slack, sizes
+                traits["parity"] = _parities(grams, sizes)
+                yield _pack(lanes, codes, key.view(np.uint64)[owner], traits[owner])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for pairs in _group_pairs(*_unpack(batches), every):
+        for pairs in _group_pairs(*_unpack(batches), difference, every):
             held.append(np.sort(pairs.view(np.int64), axis=1))
             size += len(pairs)
             if size > 1 << 20:
@@ -319,12 +367,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), np.diff(batch.column(1).offsets.to_numpy()))
             yield _pack(lanes, mix(batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)), keys)
 
-    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, keys, *_ = _unpack(batches)
-        again = codes[1:] == codes[:-1]
-        keys, shared = np.unique(keys[np.append(again, False) | np.append(False, again)] if len(keys) else keys, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(shared)], ["key", "shared"])
-
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -336,8 +378,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 at += len(chunk)
 
     described = texts.mapInArrow(describe, "doc_id long, n_shingles long, counted long, key long").checkpoint()
-    shared = (texts.select("text").mapInArrow(emit_half, _PACKED).repartition("lane")
-              .mapInArrow(count_shared, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared")))
+    shared = _shared_elements(texts.select("text").mapInArrow(emit_half, _PACKED))
     classes = described.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("counted").alias("counted"))
     # of a set with a partner, at most the share ``difference`` is missing in the partner
@@ -349,8 +390,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     remaining = (likely.join(partnered.select("doc_id", "key"), "doc_id").select("key", "text")
                  .mapInArrow(to_sets, "key long, grams array<long>").dropDuplicates(["key"]).checkpoint())
     # the same count again, over the whole universe and only among the sets that may have partners
-    shared = (remaining.mapInArrow(emit_all, _PACKED).repartition("lane")
-              .mapInArrow(count_shared, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared")))
+    shared = _shared_elements(remaining.mapInArrow(emit_all, _PACKED))
     size, own = F.size("grams"), F.size("grams") - F.coalesce("shared", F.lit(0))
     sets = (remaining.join(shared, "key", "left").where(own <= F.floor(size * difference + 1e-9))
             # low for texts that others were made from: all that they hold is found elsewhere
