@@ -29,7 +29,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadlens.llm.bitset import bit_set, maybe_held
 from roadlens.llm.tables import read_table
@@ -39,9 +39,11 @@ from roadlens.session import shared_dir, ship_package
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "lane int, codes binary, keys binary, traits binary"
 _COUNTED = "lane int, keys binary, counts binary"
-#: What travels with a set's codes.  Bit i of ``parity`` tells whether the set has an odd number of elements in the
-#: i-th of 256 parts of the universe; two sets differ in at least as many elements as their parities differ in bits.
-_TRAITS = np.dtype([("label", "<u8"), ("slack", "<i4"), ("size", "<i4"), ("parity", "<u8", 4)])
+#: A bit of a set's parity tells whether the set has an odd number of elements in one of so many parts of the universe.
+#: Two sets differ in at least as many elements as their parities differ in bits.
+_PARTS = 2048
+#: What travels with a set's codes.  This parity is over 512 parts.
+_TRAITS = np.dtype([("label", "<u8"), ("slack", "<i4"), ("size", "<i4"), ("parity", "<u8", 8)])
 
 
 def shingles(texts: list[str], words_each: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -208,11 +210,19 @@ def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tu
 
 # ---- pairs to compare
 
-def _parities(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Trait ``parity`` of each set."""
-    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    odd = np.bincount((owner * np.uint64(256) + grams % np.uint64(256)).astype(np.int64), minlength=256 * len(sizes)) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.uint64)
+def _with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets (``grams`` last) with their parities as a further column."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            grams = part.columns[-1]
+            owner = np.repeat(np.arange(len(part)), np.diff(grams.offsets.to_numpy()))
+            place = grams.flatten().to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(_PARTS)
+            odd = np.bincount(owner * _PARTS + place.astype(np.int64), minlength=_PARTS * len(part)) & 1
+            words = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * (_PARTS // 64))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, pa.array(words))],
+                                             [*part.schema.names, "parity"])
 
 
 def _may_link(a: np.ndarray, b: np.ndarray, difference: float) -> np.ndarray:
@@ -255,7 +265,7 @@ def _group_pairs(codes: np.ndarray, keys: np.ndarray, traits: np.ndarray, differ
 
 
 def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` of set keys from ``sets`` (``key``, ``label``, ``slack``, ``grams``)."""
+    """Distinct pairs ``a < b`` of set keys from ``sets`` (``key``, ``label``, ``slack``, ``grams``, ``parity``)."""
     lanes = _lanes(sets.sparkSession)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +278,9 @@ def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFra
                 key, label, slack = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
                 traits = np.zeros(len(part), _TRAITS)
                 traits["label"], traits["slack"], traits["size"] = label.view(np.uint64), slack, sizes
-                traits["parity"] = _parities(grams, sizes)
+                if every:
+                    parity = part.column(4).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                    traits["parity"] = np.bitwise_xor.reduce(parity.reshape(len(part), -1, 8), axis=1)
                 yield _pack(lanes, codes, key.view(np.uint64)[owner], traits[owner])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +294,7 @@ def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFra
         if held:
             yield _pair_batch(held)
 
-    return (sets.select("key", "label", "slack", "grams").mapInArrow(emit, _PACKED)
+    return (sets.select("key", "label", "slack", "grams", "parity").mapInArrow(emit, _PACKED)
             .repartition("lane").mapInArrow(meet, "a long, b long").distinct())
 
 
@@ -292,14 +304,22 @@ def _pair_batch(held: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose common elements are ``percent`` of all their elements or more."""
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("grams").alias(f"grams_{name}"))
+    """The pairs whose common elements are ``percent`` of all their elements or more.
+
+    Sizes and parities, which are short, rule out most others before the elements are fetched.
+    """
+    def fetch(pairs: DataFrame, **columns: Column) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("key").alias(side), *[c.alias(f"{name}_{side}") for name, c in columns.items()]), side)
+        return pairs
+
+    total = F.col("n_a") + F.col("n_b")
+    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    near = fetch(pairs, n=F.size("grams"), parity=F.col("parity")).where(
+        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * apart <= (100 - percent) * total))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    least, most = F.least(F.size("grams_a"), F.size("grams_b")), F.greatest(F.size("grams_a"), F.size("grams_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((100 * least >= percent * most)
-                   & (100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)))
-            .select("a", "b"))
+    return (fetch(near.select("a", "b", total.alias("total")), grams=F.col("grams"))
+            .where(100 * both >= percent * (F.col("total") - both)).select("a", "b"))
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
@@ -394,14 +414,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size, own = F.size("grams"), F.size("grams") - F.coalesce("shared", F.lit(0))
     sets = (remaining.join(shared, "key", "left").where(own <= F.floor(size * difference + 1e-9))
             # low for texts that others were made from: all that they hold is found elsewhere
-            .select("key", "grams", (own * (1 << 20) / size).cast("long").alias("own_share"),
+            .select("key", (own * (1 << 20) / size).cast("long").alias("own_share"),
                     # two sets differ in what only one of them has, and by this share of their sizes at most
-                    F.floor(64 * (own - size * difference / (2 - difference))).cast("int").alias("slack")).checkpoint())
+                    F.floor(64 * (own - size * difference / (2 - difference))).cast("int").alias("slack"), "grams")
+            .mapInArrow(_with_parities, "key long, own_share long, slack int, grams array<long>, parity array<long>").checkpoint())
 
     ranked = sets.withColumn("label", F.col("own_share"))
     first = _linked(_candidate_pairs(ranked, difference, every=False), sets, percent).checkpoint()
     labels = connected_labels(first)
-    labelled = sets.join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("label"), "slack", "grams")
+    labelled = sets.join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("label"), "slack", "grams", "parity")
     second = _linked(_candidate_pairs(labelled, difference, every=True), sets, percent)
     labels = connected_labels(first.union(second))
 
