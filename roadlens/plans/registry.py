@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import (
-    etl, hotspots, incidents, infrastructure, jobs, mart, models, patterns, streams, timeseries,
+    etl, hotspots, incidents, infrastructure, jobs, mart, models, patterns, reconcile, streams, timeseries,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -122,6 +122,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "congestion_training": models.congestion_training,
     "road_length_trends": infrastructure.road_length_trends,
     "vehicle_category_growth": infrastructure.vehicle_category_growth,
+    "incident_month_fact": reconcile.incident_month_fact,
+    "severity_mix": reconcile.severity_mix,
+    "returns_vs_reports": reconcile.returns_vs_reports,
+    "subtotal_consistency": reconcile.subtotal_consistency,
+    "road_length_totals_check": reconcile.road_length_totals_check,
+    "location_report": reconcile.location_report,
+    "district_profile": reconcile.district_profile,
     "stream_ingest": streams.stream_ingest,
     "stream_slot_counts": streams.stream_slot_counts,
     "stream_slot_anomalies": streams.stream_slot_anomalies,

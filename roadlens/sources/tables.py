@@ -86,6 +86,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("State", T.StringType()),
         T.StructField("Region", T.StringType()),
     ]),
+    "area_levels": T.StructType([
+        T.StructField("label", T.StringType()),
+        T.StructField("level", T.StringType()),
+    ]),
 }
 
 # The project's input tables, in catalog order.

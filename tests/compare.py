@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from roadlens.sources.tables import INPUT_TABLES, table_path
+from roadlens.sources.tables import SCHEMAS, table_path
 
 REL_TOL = 1e-7
 ABS_TOL = 1e-7
@@ -16,7 +16,7 @@ ABS_TOL = 1e-7
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

@@ -7,7 +7,7 @@ import pytest
 from roadlens.plans import (
     etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, infrastructure, infrastructure_sql, jobs,
     mart, mart_sql, patterns,
-    patterns_sql, streams, timeseries, timeseries_sql,
+    patterns_sql, reconcile, reconcile_sql, streams, timeseries, timeseries_sql,
 )
 from tests.compare import assert_same, duck
 
@@ -136,6 +136,13 @@ ETL_CASES = [
     ("summary_kpi_written", jobs.summary_kpi, mart_sql.SUMMARY_KPI_SQL),
     ("batch_etl", jobs.batch_etl, etl_sql.BATCH_ETL_SQL),
     ("mart_export", jobs.mart_export, mart_sql.MART_EXPORT_SQL),
+    ("incident_month_fact", reconcile.incident_month_fact, reconcile_sql.INCIDENT_MONTH_FACT_SQL),
+    ("severity_mix", reconcile.severity_mix, reconcile_sql.SEVERITY_MIX_SQL),
+    ("returns_vs_reports", reconcile.returns_vs_reports, reconcile_sql.RETURNS_VS_REPORTS_SQL),
+    ("subtotal_consistency", reconcile.subtotal_consistency, reconcile_sql.SUBTOTAL_CONSISTENCY_SQL),
+    ("road_length_totals_check", reconcile.road_length_totals_check, reconcile_sql.ROAD_LENGTH_TOTALS_CHECK_SQL),
+    ("location_report", reconcile.location_report, reconcile_sql.LOCATION_REPORT_SQL),
+    ("district_profile", reconcile.district_profile, reconcile_sql.DISTRICT_PROFILE_SQL),
     ("stream_ingest", streams.stream_ingest, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
     ("stream_slot_counts", streams.stream_slot_counts, incidents_sql.STREAM_SLOT_COUNTS_SQL),
     ("stream_slot_anomalies", streams.stream_slot_anomalies, incidents_sql.STREAM_SLOT_ANOMALIES_SQL),
