@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.semantics import is_subtotal, slot_label
+from roadlens.functions.semantics import is_subtotal, parse_day, slot_label
 from roadlens.operators.tidy import strip
 
 
@@ -57,6 +57,28 @@ def incident_slot_fact(reports: DataFrame) -> DataFrame:
                     "reports", "accidents", "injured", "deaths"))
 
 
+# Severities of a report, as printed.
+SEVERITIES = ["Fatal", "Grievous", "Minor", "Non-Injury"]
+
+
+def assessed_reports(reports: DataFrame) -> DataFrame:
+    """Current reports with a usable date, place and severity, and what is wrong with each (``problems``).
+
+    The date is that of ``occurred_time``, or of the text ``incident_date`` where that is null.
+    Problems are 'no date', 'no location' and 'negative count'; unknown counts and severities are none.
+    """
+    counts = ["accidents", "injured", "deaths"]
+    current = current_reports(reports, columns=["occurred_time", "incident_date", "state", "severity", *counts])
+    place = F.lower(strip(F.col("state")))
+    labels = F.create_map(*[F.lit(x) for label in SEVERITIES for x in (label.lower(), label)])
+    cleaned = current.select(
+        "incident_id", F.coalesce(F.to_date("occurred_time"), parse_day(F.col("incident_date"))).alias("event_date"),
+        F.when(place != "", place).alias("location"), F.element_at(labels, F.lower(strip(F.col("severity")))).alias("severity"), *counts)
+    problems = F.array(F.when(F.col("event_date").isNull(), "no date"), F.when(F.col("location").isNull(), "no location"),
+                       F.when(F.least(*counts) < 0, "negative count"))
+    return cleaned.withColumn("problems", F.array_compact(problems))
+
+
 def late_arrivals(reports: DataFrame) -> DataFrame:
     """Per arrival month: rows, rows a day or a month late, the largest lag, negative lags."""
     lag = F.floor((F.unix_micros("reported_time") - F.unix_micros("occurred_time")) / F.lit(3_600_000_000))

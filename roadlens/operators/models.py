@@ -2,9 +2,8 @@
 
 Training sets are all locations at once (location x month, location x slot), split
 by a hash of the row key so that a rerun (or a different partitioning) puts every row
-on the same side.  Fitting is distributed by Spark ML; only the fitted coefficients
-of the linear model are read on the driver, to turn the recursive forecast into
-column expressions evaluated for every location in parallel.
+on the same side.  Fitting is distributed by Spark ML; recursive forecasts score all
+locations together, one month after the other.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import MONTH_NAMES, safe_div, with_scalars
 from roadlens.operators.buckets import NIGHT_SLOTS, PEAK_HOUR_SLOTS, RUSH_HOUR_SLOTS
-from roadlens.operators.timeseries import PEAK_MONTHS, regression_metrics
+from roadlens.operators.timeseries import calendar_features, regression_metrics
 
 FORECAST_FEATURES = ["month_num", "month_sin", "month_cos", "quarter", "is_peak_month", "lag1", "lag2",
                      "rolling_mean_3"]
@@ -76,11 +75,10 @@ def linear_report(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return counts.crossJoin(test_metrics(model, rows).select("mae", "rmse", "r2"))
 
 
-def forest_importances(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def forest_importances(model: PipelineModel, rows: DataFrame, features: list[str] = FORECAST_FEATURES) -> DataFrame:
     """One row per input feature with the forest's impurity importance."""
     values = model.stages[-1].featureImportances.toArray().tolist()
-    return rows.sparkSession.createDataFrame(list(zip(FORECAST_FEATURES, [float(v) for v in values])),
-                                             "feature string, importance double")
+    return rows.sparkSession.createDataFrame(list(zip(features, values)), "feature string, importance double")
 
 
 def compare(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
@@ -89,66 +87,71 @@ def compare(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def linear_expression(model: PipelineModel, inputs: dict[str, Column]) -> Column:
-    """The fitted linear pipeline as one column expression of the raw inputs."""
-    scaler = model.stages[1]
-    lr = model.stages[2]
-    mean = scaler.mean.toArray()
-    std = scaler.std.toArray()
-    coef = lr.coefficients.toArray()
-    out = F.lit(float(lr.intercept))
-    for i, name in enumerate(FORECAST_FEATURES):
-        if std[i] > 0:
-            out = out + F.lit(float(coef[i])) * ((inputs[name] - F.lit(float(mean[i]))) / F.lit(float(std[i])))
-    return out
+def forecast_ahead(model: PipelineModel, grid: DataFrame, steps: int, last_year: int = 2023) -> DataFrame:
+    """``location``, ``step`` and unrounded ``prediction`` of the ``steps`` months after December of ``last_year``.
+
+    Every prediction becomes the next month's lag.  All locations take each step together,
+    with any fitted forecasting pipeline.
+    """
+    def known(month: int) -> Column:
+        return F.sum(F.when(F.col("month_num") == month, F.col("accidents"))).cast("double")
+
+    state = (grid.where(F.col("year") == last_year).groupBy("location")
+             .agg(known(12).alias("lag1"), known(11).alias("lag2"),
+                  F.avg(F.when(F.col("month_num") >= 10, F.col("accidents"))).alias("rolling_mean_3"))
+             .withColumn("done", F.array().cast("array<double>")))
+    for step in range(steps):
+        inputs = state.withColumn("month_num", F.lit(step % 12 + 1))
+        state = model.transform(inputs.select("*", *calendar_features(F.col("month_num")))).select(
+            "location", F.col("prediction").alias("lag1"), F.col("lag1").alias("lag2"),
+            ((2 * F.col("rolling_mean_3") + F.col("prediction")) / 3).alias("rolling_mean_3"),
+            F.array_append("done", F.col("prediction")).alias("done"))
+    return state.select("location", F.posexplode("done").alias("step", "prediction")).withColumn("step", F.col("step") + 1)
 
 
 def recursive_forecast(model: PipelineModel, grid: DataFrame, steps: int = 3, last_year: int = 2023) -> DataFrame:
-    """Next ``steps`` months per location, each prediction fed back as the next lag.
+    """The next ``steps`` months of every location in whole accidents, with their calendar months."""
+    month = (F.col("step") - 1) % 12 + 1
+    return forecast_ahead(model, grid, steps, last_year).select(
+        "location", "step", month.alias("month"),
+        F.element_at(F.array(*[F.lit(name) for name in MONTH_NAMES]), month).alias("month_name"),
+        F.rint("prediction").alias("forecast"))
+
 
-    Start state per location from its last three months of ``last_year``; the
-    recursion is unrolled into column expressions, so every location is forecast in
-    one pass.
+def backtest(models: dict[str, PipelineModel], grid: DataFrame, year: int) -> DataFrame:
+    """Each location's months of ``year``: what happened, the same month a year before, and each model's forecast.
+
+    The models must have been fitted on earlier years only.
     """
-    dec = (grid.where(F.col("year") == last_year)
-           .groupBy("location")
-           .agg(F.sum(F.when(F.col("month_num") == 12, F.col("accidents"))).cast("double").alias("last"),
-                F.sum(F.when(F.col("month_num") == 11, F.col("accidents"))).cast("double").alias("second"),
-                F.avg(F.when(F.col("month_num") >= 10, F.col("accidents"))).alias("rolling")))
-    last, second, rolling = F.col("last"), F.col("second"), F.col("rolling")
-    month = 12
-    cells = []
-    for step in range(1, steps + 1):
-        month = month % 12 + 1
-        angle = 2 * 3.141592653589793 * month / 12
-        inputs = {
-            "month_num": F.lit(float(month)), "month_sin": F.sin(F.lit(angle)), "month_cos": F.cos(F.lit(angle)),
-            "quarter": F.lit(float((month - 1) // 3 + 1)),
-            "is_peak_month": F.lit(1.0 if month in PEAK_MONTHS else 0.0),
-            "lag1": last, "lag2": second, "rolling_mean_3": rolling,
-        }
-        pred = linear_expression(model, inputs)
-        cells.append(F.struct(F.lit(step).alias("step"), F.lit(month).alias("month"),
-                              F.lit(MONTH_NAMES[month - 1]).alias("month_name"), F.rint(pred).alias("forecast")))
-        second, last, rolling = last, pred, (F.lit(2.0) * rolling + pred) / F.lit(3.0)
-    return dec.select("location", F.inline(F.array(*cells)))
-
-
-def sized_for_training(rows: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Partition a training set by its size and keep it cached.
-
-    Iterative learners (boosting runs several Spark jobs per round) pay a per-task
-    cost on every pass, so a small training set is packed into few partitions while a
-    large one keeps one partition per ``rows_per_partition`` rows.
+    def accidents(of: int) -> Column:
+        return F.sum(F.when(F.col("year") == of, F.col("accidents"))).cast("long")
+
+    result = grid.where(F.col("year").isin(year, year - 1)).groupBy("location", "month_num").agg(
+        accidents(year).alias("actual"), accidents(year - 1).alias("naive"))
+    for name, model in models.items():
+        ahead = forecast_ahead(model, grid, 12, year - 1)
+        result = result.join(ahead.select("location", F.col("step").alias("month_num"), F.col("prediction").alias(name)),
+                             ["location", "month_num"])
+    return result
+
+
+def forecast_errors(forecasts: DataFrame, methods: list[str]) -> DataFrame:
+    """Mean absolute error and root mean squared error of each of the columns ``methods`` against ``actual``."""
+    return reduce(DataFrame.unionByName, [
+        regression_metrics(forecasts, "actual", method).select(F.lit(method).alias("method"), "mae", "rmse") for method in methods])
+
+
+def kept_for_training(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` cached, placed and ordered by their keys.
+
+    Bagging draws by place and order, so equal rows give an equal model on every run.
     """
-    n = rows.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return rows.repartition(parts).cache()
+    return rows.repartition(*keys).sortWithinPartitions(*keys).cache()
 
 
 def congestion_rows(features: DataFrame) -> DataFrame:
     rows = features.withColumn("location_volume", F.coalesce(F.col("location_volume"), F.lit(0.0)))
-    return sized_for_training(hash_split(rows, ["location", "slot_no"]))
+    return kept_for_training(hash_split(rows, ["location", "slot_no"]), ["location", "slot_no"])
 
 
 def _classifier_pipeline(estimator) -> Pipeline:
@@ -172,12 +175,16 @@ def boosted_classifier() -> Pipeline:
 
 
 def cross_validated(pipeline: Pipeline, rows: DataFrame, folds: int = 5) -> tuple[PipelineModel, float, float]:
-    """Fit on the training rows with k-fold accuracy; returns model, mean and std accuracy."""
+    """Fit on the training rows with k-fold accuracy; returns model, mean and std accuracy.
+
+    A row's fold follows from its key alone.
+    """
     evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="prediction",
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator,
-                        numFolds=folds, seed=SEED, parallelism=folds)
-    train = rows.where("is_train")
+                        numFolds=folds, foldCol="fold", seed=SEED, parallelism=folds)
+    fold = F.pmod(F.xxhash64("location", "slot_no", F.lit(SEED + 1)), F.lit(folds)).cast("int")
+    train = rows.where("is_train").withColumn("fold", fold)
     cv_model = cv.fit(train)
     std = cv_model.stdMetrics[0] if cv_model.stdMetrics else None
     return cv_model.bestModel, float(cv_model.avgMetrics[0]), float(std) if std is not None else None

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.semantics import is_subtotal, pct, round_half_even, safe_div
-from roadlens.operators.incidents import current_reports
+from roadlens.functions.semantics import is_subtotal, pct, round_half_even, safe_div, with_scalars
+from roadlens.operators.incidents import SEVERITIES, current_reports
 from roadlens.operators.infrastructure import ROAD_YEARS
 from roadlens.operators.tidy import distinct_rows, strip
 from roadlens.sources.tables import FAMILIES, MONTH_SUFFIXES, SLOT_SUFFIXES
 
-# Severities of a report, as printed.
-SEVERITIES = ["Fatal", "Grievous", "Minor", "Non-Injury"]
 # Published subtotal labels and the levels of the locations that each covers.
 SUBTOTAL_LEVELS = {"Total (States)": ["State"], "Total (UTs)": ["UT"], "Total (Cities)": ["City"],
                    "Total (Nation)": ["State", "UT"]}
@@ -158,3 +158,25 @@ def district_profile(slot_returns: DataFrame, month_returns: DataFrame, severity
             .join(months, "district_code", "left").join(severity, "district_code", "left")
             .select("district_code", "location", "district", "accidents", "location_share", "rank", "peak_slot", "peak_month",
                     "fatality_rate"))
+
+
+def location_crosswalk(known: DataFrame, labels: dict[str, DataFrame]) -> DataFrame:
+    """Labels that aren't exactly a known place name, with the rows that have them and the nearest name.
+
+    ``known`` and every source in ``labels`` are one column of names.  ``distance`` counts the
+    letters to insert, delete or replace, whatever their case.  Blank labels and totals are left
+    out.  The known names travel in one row: they are the places of a country, however many rows there are.
+    """
+    def usable(names: DataFrame) -> DataFrame:
+        label = strip(F.col(names.columns[0]))
+        return names.select(label.alias("label")).where((F.col("label") != "") & ~F.lower("label").contains("total"))
+
+    names = usable(known).agg(F.collect_set("label").alias("_names"))
+    found = reduce(DataFrame.unionByName, [
+        usable(column).groupBy("label").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(source))
+        for source, column in labels.items()])
+    nearest = F.array_min(F.transform("_names", lambda name: F.struct(
+        F.levenshtein(F.lower("label"), F.lower(name)).alias("distance"), name.alias("name"))))
+    return (with_scalars(found, names).where(~F.array_contains("_names", F.col("label")))
+            .withColumn("_nearest", nearest)
+            .select("source", "label", "rows", F.col("_nearest.name").alias("nearest"), F.col("_nearest.distance").alias("distance")))

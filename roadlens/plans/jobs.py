@@ -65,6 +65,21 @@ def merge_current_reports(spark: SparkSession, root: str, out: str | None = None
     return store.read_current(spark, out, "current_reports")
 
 
+def clean_incident_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sort current incident reports into a clean table and a quarantine with reasons.
+
+    Both are published together as ``clean`` and ``quarantine`` under ``out`` (default: a new
+    run folder).  Returns all reports; those of the clean table have no ``problems``.
+    """
+    out = out or run_dir(spark, "clean_reports")
+    shared_dir(spark)
+    # kept on shared storage, so that both tables come from one reading of the log
+    reports = INC.assessed_reports(read_table(spark, root, "incident_log")).checkpoint()
+    fine = F.size("problems") == 0
+    store.write_set(spark, out, {"clean": reports.where(fine), "quarantine": reports.where(~fine)})
+    return store.read_current(spark, out, "clean").unionByName(store.read_current(spark, out, "quarantine"))
+
+
 def merge_arrival_days(spark: SparkSession, root: str, days: list[str], out: str | None = None) -> DataFrame:
     """Merge the incident-log rows that arrived on each of ``days`` (UTC dates), in order."""
     out = _out(spark, "current_reports", out)

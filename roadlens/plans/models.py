@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from roadlens.operators import buckets as B
 from roadlens.operators import models as ML
@@ -41,6 +42,30 @@ def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.recursive_forecast(ML.fit(ML.linear_pipeline(), rows), grid)
 
 
+def forest_forecast(spark: SparkSession, root: str, steps: int = 12) -> DataFrame:
+    """Next twelve months per location from the random forest, fed back recursively."""
+    grid = base.month_grid(spark, root)
+    rows = ML.kept_for_training(ML.forecast_rows(TS.forecast_features(grid)), ["location", "year", "month_num"])
+    return ML.recursive_forecast(ML.fit(ML.forest_pipeline(), rows), grid, steps)
+
+
+def forecast_backtest(spark: SparkSession, root: str, year: int = 2023, out: str | None = None) -> DataFrame:
+    """Forecasts of ``year`` by models that know only the years before it, beside what happened.
+
+    Writes forecast/ and errors/ (mae and rmse of each method) under ``out``, by default a
+    new run folder, and returns the forecasts.
+    """
+    out = out or run_dir(spark, "forecast_backtest")
+    grid = base.month_grid(spark, root)
+    features = TS.forecast_features(grid.where(F.col("year") < year))
+    rows = ML.kept_for_training(ML.forecast_rows(features).withColumn("is_train", F.lit(True)), ["location", "year", "month_num"])
+    models = {"linear": ML.fit(ML.linear_pipeline(), rows), "forest": ML.fit(ML.forest_pipeline(), rows)}
+    ML.backtest(models, grid, year).write.parquet(f"{out}/forecast")
+    forecasts = spark.read.parquet(f"{out}/forecast")
+    ML.forecast_errors(forecasts, ["naive", *models]).write.parquet(f"{out}/errors")
+    return forecasts
+
+
 def forecast_training(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Training job: features, both models, comparison and recursive forecast, all saved.
 
@@ -74,6 +99,13 @@ def congestion_forest(spark: SparkSession, root: str) -> DataFrame:
     return ML.classifier_report(model, rows, cv_mean, cv_std)
 
 
+def congestion_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each input feature matters to the congestion forest, ranked."""
+    rows = _congestion_rows(spark, root)
+    found = ML.forest_importances(ML.fit(ML.forest_classifier(), rows), rows, ML.CONGESTION_FEATURES)
+    return found.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
 def congestion_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted (one-versus-rest) congestion classifier: CV and held-out accuracy."""
     rows = _congestion_rows(spark, root)

@@ -47,3 +47,10 @@ def location_report(spark: SparkSession, root: str, location: str | None = "Kora
 def district_profile(spark: SparkSession, root: str) -> DataFrame:
     """Volume, share, rank, peaks and fatality rate of every district."""
     return R.district_profile(*[read_table(spark, root, f"{name}_returns") for name in ("slot", "month", "severity")])
+
+
+def location_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Place labels that exact joins with the slot returns lose, each with the nearest known name."""
+    columns = {"month_returns": "state_ut_city", "severity_returns": "state_ut", "incident_log": "state", "region_lookup": "State"}
+    return R.location_crosswalk(read_table(spark, root, "slot_returns").select("state_ut"),
+                                {name: read_table(spark, root, name).select(column) for name, column in columns.items()})

@@ -107,6 +107,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "location_alerts": incidents.location_alerts,
     "upload_analysis": jobs.upload_analysis,
     "merge_current_reports": jobs.merge_current_reports,
+    "clean_incident_reports": jobs.clean_incident_reports,
     "incident_slot_fact": incidents.incident_slot_fact,
     "late_arrivals": incidents.late_arrivals,
     "approx_quartiles": incidents.approx_quartiles,
@@ -115,6 +116,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "model_comparison": models.model_comparison,
     "recursive_forecast": models.recursive_forecast,
     "forecast_training": models.forecast_training,
+    "forest_forecast": models.forest_forecast,
+    "forecast_backtest": models.forecast_backtest,
+    "congestion_importance": models.congestion_importance,
     "congestion_forest": models.congestion_forest,
     "congestion_gbt": models.congestion_gbt,
     "congestion_predict": models.congestion_predict,
@@ -129,6 +133,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "road_length_totals_check": reconcile.road_length_totals_check,
     "location_report": reconcile.location_report,
     "district_profile": reconcile.district_profile,
+    "location_crosswalk": reconcile.location_crosswalk,
     "stream_ingest": streams.stream_ingest,
     "stream_slot_counts": streams.stream_slot_counts,
     "stream_slot_anomalies": streams.stream_slot_anomalies,
