@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.semantics import MONTH_NAMES, safe_div, with_scalars
 from roadlens.operators.buckets import NIGHT_SLOTS, PEAK_HOUR_SLOTS, RUSH_HOUR_SLOTS
 from roadlens.operators.timeseries import calendar_features, regression_metrics
+from roadlens.session import shared_dir
 
 FORECAST_FEATURES = ["month_num", "month_sin", "month_cos", "quarter", "is_peak_month", "lag1", "lag2",
                      "rolling_mean_3"]
@@ -141,12 +142,16 @@ def forecast_errors(forecasts: DataFrame, methods: list[str]) -> DataFrame:
         regression_metrics(forecasts, "actual", method).select(F.lit(method).alias("method"), "mae", "rmse") for method in methods])
 
 
-def kept_for_training(rows: DataFrame, keys: list[str]) -> DataFrame:
+def kept_for_training(rows: DataFrame, keys: list[str], rows_per_partition: int = 200_000) -> DataFrame:
     """``rows`` cached, placed and ordered by their keys.
 
-    Bagging draws by place and order, so equal rows give an equal model on every run.
+    Bagging draws by place and order, so equal rows give an equal model on every run.  The
+    number of partitions follows the number of rows, as boosting starts many jobs, each with
+    one task for every partition.
     """
-    return rows.repartition(*keys).sortWithinPartitions(*keys).cache()
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    return rows.repartition(max(1, -(-rows.count() // rows_per_partition)), *keys).sortWithinPartitions(*keys).cache()
 
 
 def congestion_rows(features: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from roadlens.plans import base
 from roadlens.session import run_dir
 
 
+def _training_rows(grid: DataFrame) -> DataFrame:
+    return ML.kept_for_training(ML.forecast_rows(TS.forecast_features(grid)), ["location", "year", "month_num"])
+
+
 def _forecast_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ML.forecast_rows(TS.forecast_features(base.month_grid(spark, root)))
+    return _training_rows(base.month_grid(spark, root))
 
 
 def forecast_linear(spark: SparkSession, root: str) -> DataFrame:
@@ -38,15 +42,13 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next three months per location from the linear model, fed back recursively."""
     grid = base.month_grid(spark, root)
-    rows = ML.forecast_rows(TS.forecast_features(grid))
-    return ML.recursive_forecast(ML.fit(ML.linear_pipeline(), rows), grid)
+    return ML.recursive_forecast(ML.fit(ML.linear_pipeline(), _training_rows(grid)), grid)
 
 
 def forest_forecast(spark: SparkSession, root: str, steps: int = 12) -> DataFrame:
     """Next twelve months per location from the random forest, fed back recursively."""
     grid = base.month_grid(spark, root)
-    rows = ML.kept_for_training(ML.forecast_rows(TS.forecast_features(grid)), ["location", "year", "month_num"])
-    return ML.recursive_forecast(ML.fit(ML.forest_pipeline(), rows), grid, steps)
+    return ML.recursive_forecast(ML.fit(ML.forest_pipeline(), _training_rows(grid)), grid, steps)
 
 
 def forecast_backtest(spark: SparkSession, root: str, year: int = 2023, out: str | None = None) -> DataFrame:
