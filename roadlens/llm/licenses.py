@@ -1,19 +1,27 @@
-"""Licence scan by canonical text digests.
+"""Licence scan by canonical texts.
 
 A text is brought into a canonical form (lower case, no copyright lines, one spelling of
-words that licences spell in several ways, no punctuation, single blanks) and its digest is
-looked up among those of known licence texts and notices.  What is looked up is each
-document as a whole, each of its paragraphs and each of its lines.
+words that licences spell in several ways, no punctuation, single blanks).  Known licence
+texts and notices are then looked for wherever a line begins; they may go on over any
+number of lines and paragraphs and have to end with a line.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
 from functools import reduce
+from importlib.resources import files
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadlens.llm.tables import let, read_table
+from roadlens.llm.tables import read_table
+from roadlens.session import ship_package
 
+#: In a known text, stands for up to 12 words: names, addresses and list numbers that each copy fills in.
+ANY = "anywordshere"
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -31,7 +39,72 @@ PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
 WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
-#: SPDX identifier and text of licences and of the notices that stand for them.
+_BSD_2 = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: {ANY} Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. {ANY} Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_3 = f"""{_BSD_2} {ANY} Neither the name of {ANY} may be used to endorse or promote products derived from this software without
+specific prior written permission."""
+_BSD_DISCLAIMER = f"""THIS SOFTWARE IS PROVIDED BY {ANY} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {ANY} BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+#: SPDX identifier, file, and the lines around the terms of licences whose full text is in a file.  The full text of a GNU
+#: licence doesn't say whether later versions are allowed; it counts as the version alone.
+FULL_TEXTS = (
+    ("Apache-2.0", "Apache-2.0", "1. Definitions.", "END OF TERMS AND CONDITIONS"),
+    ("Artistic-1.0-Perl", "Artistic", "Preamble", "The End"),
+    ("CC0-1.0", "CC0-1.0", "Statement of Purpose", ""),
+    ("GFDL-1.2-only", "GFDL-1.2", "0. PREAMBLE", "ADDENDUM: How to use"),
+    ("GFDL-1.3-only", "GFDL-1.3", "0. PREAMBLE", "ADDENDUM: How to use"),
+    ("GPL-1.0-only", "GPL-1", "Preamble", "END OF TERMS AND CONDITIONS"),
+    ("GPL-2.0-only", "GPL-2", "Preamble", "END OF TERMS AND CONDITIONS"),
+    ("GPL-3.0-only", "GPL-3", "Preamble", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-2.0-only", "LGPL-2", "Preamble", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-2.1-only", "LGPL-2.1", "Preamble", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-3.0-only", "LGPL-3", "This version of the GNU Lesser", ""),
+    ("MPL-1.1", "MPL-1.1", "1. Definitions.", "EXHIBIT A"),
+    ("MPL-2.0", "MPL-2.0", "1. Definitions", "Exhibit A - "),
+)
+_ADDRESS = re.compile(r"5[19] (?:Franklin|Temple)[^.<>]*?USA")
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """The sentence by which files are put under a GNU licence, in its usual forms."""
+    for short, name, versions in (("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
+                                  ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))):
+        for version in versions:
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            for thing in ("program", "library", "file", "software"):
+                for by in ("as published by the Free Software Foundation", f"version {version} as published by the Free Software Foundation"):
+                    begin = f"This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public License {by}"
+                    if "version" in by:
+                        yield f"{spdx}-only", f"{begin}."
+                        continue
+                    yield f"{spdx}-only", f"{begin}, version {version}."
+                    yield f"{spdx}-only", f"{begin}; version {version} of the License."
+                    for either in ("either version", "version"):
+                        yield f"{spdx}-or-later", f"{begin}; {either} {version} of the License, or (at your option) any later version."
+
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """Each licence in a file: the whole text, and its terms alone."""
+    for spdx, name, first, after in FULL_TEXTS:
+        text = files("roadlens.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+        text = _ADDRESS.sub(ANY, text)
+        yield spdx, text
+        terms = text[text.index(first):]
+        yield spdx, terms[:terms.rindex(after)] if after else terms
+
+
+#: SPDX identifier and text of short licences and of the notices that stand for licences; :func:`full_texts` has the long ones.
 KNOWN_TEXTS = (
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License " + _MIT_GRANT),
@@ -40,6 +113,10 @@ KNOWN_TEXTS = (
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("ISC", f"{_GRANT}, provided that the above copyright notice and this permission notice appear in all copies. {_ISC_DISCLAIMER}"),
     ("0BSD", f"{_GRANT}. {_ISC_DISCLAIMER}"),
+    ("BSD-2-Clause", f"{_BSD_2} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_3} {_BSD_DISCLAIMER}"),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("MPL-2.0", _MPL_HEADER),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -49,13 +126,17 @@ KNOWN_TEXTS = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_gnu_notices(),
 )
 #: Words that licence texts spell in several ways, the left one written as the right one.  Hyphens don't count at all.
 SPELLINGS = (
     ("licence", "license"), ("licenced", "licensed"), ("sublicence", "sublicense"), ("merchantibility", "merchantability"),
     ("owner", "holder"), ("owners", "holders"), ("favour", "favor"), ("organisation", "organization"), ("whilst", "while"),
+    ("https", "http"),
 )
-_DROPPED_LINE = r"^[\s*#/;-]*(?:copyright\b|\(c\)|©|all rights reserved)"
+#: Not lines of running text that happen to begin with the word.
+_DROPPED_LINE = (r"^[\s*#/;-]*(?:copyright\b(?!\s*(?:$|[,.;)]|(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interests?|rights?|"
+                 r"treaty|and|or|in|on|to|of|by|for|is|as|status|permission|disclaimers?|infringement)\b))|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved)")
 
 
 def _lines(text: Column) -> Column:
@@ -68,36 +149,95 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), canonical)
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.array_join(F.filter(lines, lambda line: line != ""), " "), 256)
-
-
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences in documents: ``doc_id``, ``license_id``, ``scope``, ``text_sha256``.
 
-    ``known`` has the columns ``license_id`` and ``text``.  ``scope`` is the largest part
-    of the document with that text: ``document``, ``paragraph`` or ``line``.  A licence
-    that a document repeats gives one row for each known text.  Null and empty texts match
-    nothing, and so do known texts without words; further columns are ignored.
+    ``known`` has the columns ``license_id`` and ``text`` and is small enough for every
+    task to hold; ``text_sha256`` is the digest of the known text in canonical form.
+    ``scope`` is the largest part of the document with that text: ``document``,
+    ``paragraph``, ``lines`` (any other run of lines) or ``line``.  A licence that a
+    document repeats gives one row for each known text.  A notice inside the text of
+    another licence, as in an appendix on how to apply it, doesn't count.  Null and empty
+    texts match nothing, and so do known texts without words; further columns are ignored.
     """
-    listed = known.select("license_id", _digest(_lines(F.lower("text"))).alias("text_sha256")).where(
-        F.col("text_sha256") != F.sha2(F.lit(""), 256)).distinct()
-    part = lambda scope, digest: F.struct(F.lit(scope).alias("scope"), digest.alias("text_sha256"))
+    ship_package(docs.sparkSession)
+    joined = lambda lines, by: F.array_join(F.filter(lines, lambda line: line != ""), by)
+    listed = sorted({(r.license_id, r.text) for r in known.select("license_id", joined(_lines(F.lower("text")), " ").alias("text")).collect() if r.text})
     text = F.regexp_replace(F.lower(text_col), "\r\n?", "\n")
-    parts = let(F.transform(F.split(text, r"\n\s*\n"), _lines), lambda paragraphs: F.concat(
-        F.array(part(0, _digest(F.flatten(paragraphs)))),
-        F.transform(paragraphs, lambda lines: part(1, _digest(lines))),
-        F.transform(F.flatten(paragraphs), lambda line: part(2, F.sha2(line, 256)))))
-    # the digests are made inside the generator, so that no filter makes them a second time
-    return (docs.select(F.col(id_col).alias("doc_id"), F.inline(parts))
-            .join(listed, "text_sha256")
+    paragraphs = F.transform(F.split(text, r"\n\s*\n"), lambda paragraph: joined(_lines(paragraph), "\n"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = _Search(listed)
+        for batch in batches:
+            rows = [(at, *found) for at, text in enumerate(batch.column(1)) for found in search(text.as_py() or "")]
+            at, licenses, scopes, digests = zip(*rows) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(licenses, pa.string()), pa.array(scopes, pa.int32()),
+                 pa.array(digests, pa.string())], ["doc_id", "license_id", "scope", "text_sha256"])
+
+    canonical = docs.select(F.col(id_col).alias("doc_id"), F.array_join(paragraphs, "\n\n").alias("text"))
+    id_type = canonical.schema["doc_id"].dataType.simpleString()
+    return (canonical.mapInArrow(find, f"doc_id {id_type}, license_id string, scope int, text_sha256 string")
             .groupBy("doc_id", "license_id", "text_sha256").agg(F.min("scope").alias("scope"))
-            .select("doc_id", "license_id",
-                    F.get(F.array(F.lit("document"), F.lit("paragraph"), F.lit("line")), F.col("scope")).alias("scope"),
-                    "text_sha256"))
+            .select("doc_id", "license_id", F.get(F.array(*map(F.lit, SCOPES)), F.col("scope")).alias("scope"), "text_sha256"))
+
+
+SCOPES = ("document", "paragraph", "lines", "line")
+
+
+class _Search:
+    """Finds known texts in canonical ones, whose lines end with one line break and whose paragraphs end with two."""
+
+    def __init__(self, known: list[tuple[str, str]]):
+        self.by_word: dict[str, list] = {}
+        for license_id, text in known:
+            # a text that begins with a gap is found from its first own word on
+            pieces = [piece.strip() for piece in text.split(ANY) if piece.strip()]
+            if pieces:
+                self.by_word.setdefault(pieces[0].split(" ", 1)[0], []).append(
+                    (license_id, hashlib.sha256(text.encode()).hexdigest(), pieces))
+        words = "|".join(map(re.escape, sorted(self.by_word)))
+        self.begins = re.compile(rf"^(?:{words})(?!\S)" if words else r"(?!)", re.M)
+
+    def __call__(self, text: str) -> list[tuple[str, int, str]]:
+        """Licence, number of the scope and digest of each known text in ``text``."""
+        if not self.begins.search(text):
+            return []
+        text = re.sub("\n{3,}", "\n\n", text.strip("\n"))
+        # one character for each break, so that places are the same in both
+        marked = text.replace("\n\n", "\f")
+        flat = marked.replace("\n", " ").replace("\f", " ")
+        found = []
+        for begin in self.begins.finditer(marked.replace("\f", "\n")):
+            at = begin.start()
+            for license_id, digest, pieces in self.by_word[begin[0]]:
+                end = _end(flat, at, pieces)
+                if end and (end == len(flat) or marked[end] in "\n\f"):
+                    found.append((at, end, license_id, digest))
+        rows = []
+        for at, end, license_id, digest in found:
+            if any(a <= at and end <= b and b - a > end - at and other != license_id for a, b, other, _ in found):
+                continue
+            whole = (at == 0 or marked[at - 1] == "\f") and (end == len(flat) or marked[end] == "\f") and "\f" not in marked[at:end]
+            scope = 0 if end - at == len(flat) else 1 if whole else 2 if re.search("[\n\f]", marked[at:end]) else 3
+            rows.append((license_id, scope, digest))
+        return rows
+
+
+def _end(flat: str, at: int, pieces: list[str]) -> int:
+    """Where the text made of ``pieces``, with up to 12 words between them, ends if it begins at ``at``; else 0."""
+    if not flat.startswith(pieces[0], at):
+        return 0
+    at += len(pieces[0])
+    for piece in pieces[1:]:
+        following = flat.find(f" {piece}", at, at + 400 + len(piece))
+        if following < 0 or flat.count(" ", at, following) > 12:
+            return 0
+        at = following + 1 + len(piece)
+    return at if at == len(flat) or flat[at] == " " else 0
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences and licence notices in all ``documents``."""
-    known = spark.createDataFrame(list(KNOWN_TEXTS), "license_id string, text string")
+    known = spark.createDataFrame([*KNOWN_TEXTS, *full_texts()], "license_id string, text string")
     return find_licenses(read_table(spark, folder, "documents"), known)

@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import re
+import textwrap
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -155,6 +157,22 @@ def test_licenses(spark):
     assert got == {(10, "MIT", "document"), (11, "MIT", "paragraph"), (12, "MIT", "line")}
 
 
+def test_full_licenses_inside_documents(spark):
+    texts = {name: files("roadlens.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8") for name in ("Apache-2.0", "GPL-3", "MPL-2.0")}
+    mit = licenses.KNOWN_TEXTS[0][1].replace("conditions:\n", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    bsd = next(text for name, text in licenses.KNOWN_TEXTS if name == "BSD-3-Clause").split(licenses.ANY)
+    bsd = "".join(map("".join, zip(bsd, ["\n\n1. ", "\n2. ", "\n3. ", "Some Lab nor the names of its contributors", "\nTHE HOLDERS", "THE LAB", ""])))
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# More.")
+    apache = ('/*\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance with the License.\n'
+              " * You may obtain a copy of the License at\n *\n *     https://www.apache.org/licenses/LICENSE-2.0\n *\n * Unless\n */")
+    parts = [mit, bsd, gpl, apache, *texts.values(), textwrap.fill(licenses.KNOWN_TEXTS[0][1], 30)]
+    rows = [(i, f"A readme.\n\n{part}\n\nThe end.") for i, part in enumerate(parts)]
+    known = spark.createDataFrame([*licenses.KNOWN_TEXTS, *licenses.full_texts()], "license_id string, text string")
+    got = {(r.doc_id, r.license_id) for r in licenses.find_licenses(frame(spark, rows), known).collect()}
+    assert got == set(enumerate(["MIT", "BSD-3-Clause", "GPL-3.0-or-later", "Apache-2.0", "Apache-2.0", "GPL-3.0-only", "MPL-2.0", "MIT"]))
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     pages = [(3, "http://a.example/\r\nX: y", "<p>é</p>" * 40), (1, None, "<p>é</p>" * 40), (2, "http://b.example", None), (5, "u", "tiny"), (4, "u", "tiny"),
              (6, "v", "WARC/1.1\r\nWARC-Type: response\r\n\r\n" * 9)]
