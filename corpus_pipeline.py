@@ -16,25 +16,32 @@ from roadlens.llm.similar_sets import drop_similar
 from roadlens.llm.tables import read_table
 from roadlens.session import run_dir
 
+#: Tells rows apart whose ids are missing or repeated; written with the first stage's result.
+ROW_KEY = "row_key"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are written in a language; those without letters go."""
-    return keep_identified(docs, corpus_languages(docs))
+    return keep_identified(docs, corpus_languages(docs)).withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def row_key(docs: DataFrame) -> str | None:
+    return ROW_KEY if ROW_KEY in docs.columns else None
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The smallest id of each group of equal texts."""
-    return drop_copies(docs)
+    return drop_copies(docs, key_col=row_key(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The smallest id of each group of documents that share three quarters of their word 5-grams."""
-    return drop_similar(docs)
+    return drop_similar(docs, key_col=row_key(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the table ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, folder, "benchmark"), row_key(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

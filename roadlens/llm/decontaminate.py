@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadlens.llm.bitset import bit_set, maybe_held
-from roadlens.llm.tables import let, read_table
+from roadlens.llm.tables import keyed_rows, let, read_table
 from roadlens.session import shared_dir
 
 #: Word distances that a seed looks at: six of eight words, two words free.
@@ -65,10 +65,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .distinct())
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that overlap with an item of ``benchmark``."""
-    leaked = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key_col: str | None = None) -> DataFrame:
+    """``docs`` without the documents that overlap with an item of ``benchmark``.
+
+    ``key_col`` names a stored column that tells all rows apart; without it the rows are
+    stored with one first, since ids may be missing or repeated.
+    """
+    if key_col is None:
+        keyed, key = keyed_rows(docs)
+        return drop_contaminated(keyed, benchmark, key).select(docs.columns)
+    leaked = benchmark_overlaps(docs, benchmark, key_col).select(F.col("doc_id").alias(key_col)).distinct()
+    return docs.join(leaked, key_col, "left_anti").select(docs.columns)
 
 
 def _word_hashes(text: Column) -> Column:

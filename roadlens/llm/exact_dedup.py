@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadlens.llm.tables import ascii_lower, read_table
+from roadlens.llm.tables import ascii_lower, keyed_rows, read_table
 
 _HEAD_BYTES = 32
 
@@ -35,16 +35,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     pick = F.min if keep == "smallest" else F.max
     texts = docs.select(F.col(id_col).alias("doc_id"), _content(F.col(text_col)).alias("content"))
-    folded = (texts.withColumn("part", F.spark_partition_id())
-              .groupBy("content", "part")
-              .agg(pick("doc_id").alias("id"), F.count("*").alias("copies")))
-    order = ["head", "hash", "content"]
-    groups = (folded.withColumns({"head": F.substring("content", 1, _HEAD_BYTES), "hash": F.xxhash64("content")})
-              .repartitionByRange("head", "hash").sortWithinPartitions(*order)
-              .groupBy(*order)
-              # a struct has no fixed width, which makes Spark aggregate along the sort order
-              .agg(pick(F.when(F.col("id").isNotNull(), F.struct("id"))).alias("kept_row"),
-                   F.sum("copies").alias("group_size"))
+    groups = (_grouped(texts, [pick("doc_id").alias("id"), F.count("*").alias("copies")],
+                       [pick(F.when(F.col("id").isNotNull(), F.struct("id"))).alias("kept_row"), F.sum("copies").alias("group_size")])
               .select(F.sha2("content", 256).alias("text_sha256"),
                       F.col("kept_row.id").alias("keep_id"), "group_size"))
     return (texts.select("doc_id", F.sha2("content", 256).alias("text_sha256"))
@@ -54,10 +46,38 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                keep: str = "smallest") -> DataFrame:
-    """``docs`` without the rows that :func:`copy_groups` does not keep, all columns as they were."""
-    dropped = copy_groups(docs, id_col, text_col, keep).where("not kept and doc_id is not null")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+                keep: str = "smallest", key_col: str | None = None) -> DataFrame:
+    """``docs`` with exactly one row of each group of equal texts, all columns as they were.
+
+    It is a row with the smallest or the largest id, or any row if none has an id.
+    ``key_col`` names a stored column that tells all rows apart; without it the rows are
+    stored with one first, since ids may be missing or repeated.
+    """
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    if key_col is None:
+        keyed, key = keyed_rows(docs)
+        return drop_copies(keyed, id_col, text_col, keep, key).select(docs.columns)
+    pick, pick_by = (F.min, F.min_by) if keep == "smallest" else (F.max, F.max_by)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(key_col).alias("key"), _content(F.col(text_col)).alias("content"))
+    # rows without an id come last
+    last = F.col("id").isNull() if keep == "smallest" else F.col("id").isNotNull()
+    kept = _grouped(texts, [pick("doc_id").alias("id"), F.coalesce(pick_by("key", "doc_id"), F.min("key")).alias("key")],
+                    [pick(F.struct(last.alias("last"), "id", "key")).alias("kept_row")])
+    return docs.join(kept.select(F.col("kept_row.key").alias(key_col)), key_col, "left_semi").select(docs.columns)
+
+
+def _grouped(texts: DataFrame, folds: list[Column], merges: list[Column]) -> DataFrame:
+    """One row per ``content``: ``folds`` within each input partition, then ``merges`` over their results.
+
+    One of ``merges`` must be a struct, which has no fixed width and so makes Spark
+    aggregate along the sort order.
+    """
+    folded = texts.withColumn("part", F.spark_partition_id()).groupBy("content", "part").agg(*folds)
+    order = ["head", "hash", "content"]
+    return (folded.withColumns({"head": F.substring("content", 1, _HEAD_BYTES), "hash": F.xxhash64("content")})
+            .repartitionByRange("head", "hash").sortWithinPartitions(*order)
+            .groupBy(*order).agg(*merges))
 
 
 def _content(text: Column) -> Column:

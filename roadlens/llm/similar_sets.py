@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadlens.llm.bitset import bit_set, maybe_held
-from roadlens.llm.tables import read_table
+from roadlens.llm.tables import keyed_rows, read_table
 from roadlens.llm.words import Words, chunks, mix
 from roadlens.session import shared_dir, ship_package
 
@@ -432,10 +432,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return members.join(smallest, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of linked documents."""
-    dropped = similar_documents(docs, id_col, text_col).where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key_col: str | None = None) -> DataFrame:
+    """``docs`` with exactly one row of each group of linked documents: one with the smallest id, or any if none has an id.
+
+    ``key_col`` names a stored column of longs that tells all rows apart; without it the
+    rows are stored with one first, since ids may be missing or repeated.
+    """
+    if key_col is None:
+        keyed, key = keyed_rows(docs)
+        return drop_similar(keyed, id_col, text_col, key).select(docs.columns)
+    ids = docs.select(F.col(key_col).alias("doc_id"), F.col(id_col).alias("id"))
+    kept = (similar_documents(docs, key_col, text_col).join(ids, "doc_id").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "doc_id")).alias("kept_row")))
+    return docs.join(kept.select(F.col("kept_row.doc_id").alias(key_col)), key_col, "left_semi").select(docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

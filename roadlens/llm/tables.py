@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from roadlens.session import run_dir
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -13,6 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a further column that tells all rows apart, and that column's name.
+
+    The rows are stored with it, because a key that is computed again may differ.
+    """
+    key, path = f"row_{uuid.uuid4().hex}", run_dir(docs.sparkSession, "rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), key
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is.
 
