@@ -83,13 +83,18 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_col: st
 
 
 def keep_identified(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language (no text or no letters)."""
+    """``docs`` without the rows whose text has no language (no text or no letters).
+
+    An empty ``model`` tells no languages apart, so every text with a letter stays.
+    """
     ship_package(docs.sparkSession)
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([bool(langs) for langs in language_shares(batch.column(at), model)], pa.bool_()))
+            texts = batch.column(at)
+            written = map(bool, language_shares(texts, model)) if model else (any(map(str.isalpha, t.as_py() or "")) for t in texts)
+            yield batch.filter(pa.array(written, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
