@@ -17,9 +17,11 @@ from roadlens.llm.bitset import bit_set, maybe_held
 from roadlens.llm.tables import keyed_rows, let, read_table
 from roadlens.session import shared_dir
 
-#: Word distances that a seed looks at: six of eight words, two words free.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
-SPAN = 8
+#: Word distances that a seed looks at.  Wherever two of 12 words are replaced, one of these seeds misses both.
+MASKS = ((0, 1, 2, 3, 6), (0, 1, 3, 5, 6))
+#: The same for two of 8 words.  These seeds meet more text by chance, so only passages too short for ``MASKS`` use them.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 4, 5), (0, 1, 6, 7))
+_LONG_PASSAGE, _LEAST_WORDS = 12, 8
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -34,14 +36,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     negative when only a later part of the item was copied.
 
     Null and empty texts have no words and overlap with nothing, and so do items shorter
-    than a seed (8 words).  Repeated documents or items do not repeat rows.  Empty tables
+    than 8 words.  Repeated documents or items do not repeat rows.  Empty tables
     give an empty result; further columns are ignored.
     """
     shared_dir(docs.sparkSession)
     items = (benchmark.select(F.col(item_col).alias("item_id"), _word_hashes(F.col(item_text_col)).alias("item"))
-             .where(F.size("item") >= SPAN).distinct())
-    item_seeds = items.select("item_id", F.inline(_seeds(F.col("item"), lambda seed: seed.isNotNull())))
-    hits = let(F.col("held"), lambda held: _seeds(F.col("words"), lambda seed: maybe_held(held, seed)))
+             .where(F.size("item") >= _LEAST_WORDS).distinct())
+    short = F.least(F.lit(window), F.size("item")) < _LONG_PASSAGE
+    seeds_of = lambda rows, masks: rows.select("item_id", F.inline(_seeds(F.col("item"), lambda seed: seed.isNotNull(), masks)))
+    item_seeds, masks = seeds_of(items.where(~short), MASKS), MASKS
+    if not items.where(short).isEmpty():
+        item_seeds, masks = item_seeds.union(seeds_of(items.where(short), SHORT_MASKS)), MASKS + SHORT_MASKS
+    hits = let(F.col("held"), lambda held: _seeds(F.col("words"), lambda seed: maybe_held(held, seed), masks))
     # read twice below: for the hits and for the words around them
     near = (docs.select(F.col(id_col).alias("doc_id"), _word_hashes(F.col(text_col)).alias("words"),
                         bit_set(item_seeds, "seed").scalar().alias("held"))
@@ -84,16 +90,16 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def _seeds(words: Column, wanted) -> Column:
+def _seeds(words: Column, wanted, masks: tuple[tuple[int, ...], ...]) -> Column:
     """Array of ``(position, seed)`` of each mask at each position, where ``wanted(seed)`` holds."""
-    def by_mask(held: Column, number: int, mask: tuple[int, ...]) -> Column:
+    def by_mask(held: Column, mask: tuple[int, ...]) -> Column:
         seeds = F.transform(held, lambda _, i: F.when(
-            i + SPAN <= F.size(held), F.xxhash64(F.lit(number), *[F.get(held, i + d) for d in mask])))
+            i + mask[-1] < F.size(held), F.xxhash64(F.lit((MASKS + SHORT_MASKS).index(mask)), *[F.get(held, i + d) for d in mask])))
         return F.filter(
             F.transform(seeds, lambda seed, i: F.when(wanted(seed), F.struct(i.alias("position"), seed.alias("seed")))),
             lambda found: found.isNotNull())
 
-    return let(words, lambda held: F.concat(*[by_mask(held, n, mask) for n, mask in enumerate(MASKS)]))
+    return let(words, lambda held: F.concat(*[by_mask(held, mask) for mask in masks]))
 
 
 def _total(numbers: Column) -> Column:
