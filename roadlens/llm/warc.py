@@ -7,6 +7,7 @@ can be read, goes on there, and reports the bytes between as a quarantined gap.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -27,7 +28,7 @@ _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+) *\r\n", re.I)
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                    least_shared: int = 100, records_per_file: int = 5000) -> None:
-    """Write one record per page into gzipped WARC files in the new folder ``path``.
+    """Write one record per page into WARC files in the new folder ``path``, each record as a gzip member of its own.
 
     Of pages with equal payloads of at least ``least_shared`` bytes, the one with the
     smallest id becomes a ``response``; the others become ``revisit`` records that name it
@@ -42,9 +43,38 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = (digests.join(firsts, "digest").where("page_id <> first").select("page_id", "first").distinct())
     record = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("first"))
-    (own.join(revisits, "page_id", "left").select(record.alias("value"))
-     .write.option("lineSep", "\r\n").option("compression", "gzip")
+    ship_package(pages.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                members = [_packed(text.as_py()) for text in batch.column(0).slice(start, 256)]
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+
+    # the line separator is the zero byte that ends each member
+    (own.join(revisits, "page_id", "left").select(record.alias("value")).mapInArrow(pack, "value binary")
+     .select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("compression", "none")
      .option("maxRecordsPerFile", records_per_file).text(path))
+    _name_archives(pages.sparkSession, path)
+
+
+def _packed(record: str) -> bytes:
+    """The gzip member of a record, without the zero byte at its end."""
+    data = record.encode("utf-8", "surrogatepass") + b"\r\n"
+    member = gzip.compress(data, 6, mtime=0)
+    # a member ends with the highest byte of its length; from 16 MB on, an empty member follows
+    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the text files just written to ``path`` the ending of gzipped archives."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for file in store.listStatus(folder):
+        name = file.getPath().getName()
+        if name.startswith("part-") and name.endswith(".txt"):
+            store.rename(file.getPath(), spark._jvm.org.apache.hadoop.fs.Path(folder, name.removesuffix(".txt") + ".warc.gz"))
 
 
 def _record(page_id: Column, url: Column, html: Column, first: Column) -> Column:
@@ -121,12 +151,19 @@ def salvage(data: bytes) -> Iterator[tuple]:
 
 
 def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """What the gzip member at ``at`` unpacks to, and its length; 0 if it breaks off."""
+    """What the gzip member at ``at`` unpacks to, up to the first damage, and its length; 0 if it breaks off."""
     unpacker, parts, view = zlib.decompressobj(31), [], memoryview(data)
     for start in range(at, len(data), 1 << 16):
+        before = unpacker.copy()
         try:
             parts.append(unpacker.decompress(view[start:start + (1 << 16)]))
         except zlib.error:
+            # a failed call returns nothing, so the block is unpacked again byte by byte
+            try:
+                for k in range(start, len(data)):
+                    parts.append(before.decompress(view[k:k + 1]))
+            except zlib.error:
+                pass
             return b"".join(parts), 0
         if unpacker.eof:
             return b"".join(parts), min(start + (1 << 16), len(data)) - len(unpacker.unused_data) - at
