@@ -52,6 +52,8 @@ LAYOUTS = (
     Layout("conversations", "conversations", "from", "value"),
     Layout("instruction", fields=(("instruction", "user"), ("output", "assistant"))),
     Layout("instruction with input", fields=(("instruction", "user"), ("input", "user"), ("output", "assistant"))),
+    Layout("instruction with context", fields=(("instruction", "user"), ("context", "user"), ("response", "assistant"))),
+    Layout("instruction and response", fields=(("instruction", "user"), ("response", "assistant"))),
     Layout("prompt and response", fields=(("prompt", "user"), ("response", "assistant"))),
     Layout("prompt and completion", fields=(("prompt", "user"), ("completion", "assistant"))),
     Layout("question and answer", fields=(("question", "user"), ("answer", "assistant"))),
@@ -75,12 +77,18 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
 def canonical_turns(record: object, layouts: tuple[Layout, ...] = LAYOUTS) -> tuple[str | None, list[dict[str, str]]]:
     """Name of the record's layout and its turns; ``(None, [])`` if no layout fits.
 
-    Fields that no layout uses don't count.  Missing texts and roles are empty.
+    Fields that no layout uses don't count.  Where a record has the fields of several
+    layouts, a list of turns goes before single fields, then the layout with the most
+    fields.  Missing texts and roles are empty.
     """
     known, used = _mappings(layouts)
-    layout = known.get(fingerprint(field_paths(record) & used))
+    paths = field_paths(record) & used
+    layout = known.get(fingerprint(paths))
     if layout is None:
-        return None, []
+        held = [(layout, own) for layout in layouts for own in layout.path_sets() if own <= paths]
+        if not held:
+            return None, []
+        layout = max(held, key=lambda found: (bool(found[0].turns), len(found[1])))[0]
     turns = [{"role": role, "text": _text(record[path])} for path, role in layout.optional if path in record]
     if layout.turns:
         said = [(_text(t.get(layout.role)), _text(t.get(layout.text))) for t in record[layout.turns]]
@@ -144,8 +152,9 @@ def parse_turns(formatted: str) -> list[dict[str, str]]:
     return turns
 
 
-def format_records(records: DataFrame, id_col: str = "id", json_col: str = "record") -> DataFrame:
-    """Training texts of JSON records of any known layout, one row per record, as ``SCHEMA`` says.
+def format_records(records: DataFrame, id_col: str = "id", json_col: str = "record",
+                   layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """Training texts of JSON records of any of ``layouts``, one row per record, as ``SCHEMA`` says.
 
     Records that are null, no JSON or of an unknown layout keep their row, with a null
     ``layout``, no turns and an empty text.  Repeated rows are formatted again; an empty
@@ -163,7 +172,7 @@ def format_records(records: DataFrame, id_col: str = "id", json_col: str = "reco
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         said = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            found = [canonical_turns(read(r.as_py())) for r in batch.column(1)]
+            found = [canonical_turns(read(r.as_py()), layouts) for r in batch.column(1)]
             texts = [format_turns(turns) for _, turns in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([name for name, _ in found], pa.string()),
