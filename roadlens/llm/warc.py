@@ -191,8 +191,9 @@ def _records(data: bytes) -> Iterator[tuple]:
 def _record_at(data: bytes, at: int) -> tuple[tuple | None, int, str]:
     if not _VERSION.match(data, at):
         return None, at, "no version line"
-    body = data.find(b"\r\n\r\n", at, at + (1 << 16)) + 4
-    length = _LENGTH.search(data, at, body) if body > 3 else None
+    body = data.find(b"\r\n\r\n", at) + 4
+    # a header that runs into the next version line has lost its end
+    length = _LENGTH.search(data, at, body) if body > 3 and not _VERSION.search(data, at + 1, body) else None
     if not length:
         return None, at, "no record header"
     end = body + int(length[1])
