@@ -58,7 +58,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text",
-                       most_languages: int = 3, penalty: float = 3.0) -> DataFrame:
+                       penalty: float = 3.0) -> DataFrame:
     """One row per document: ``doc_id``, ``lang_pred``, ``score``, ``languages`` (language and share of words, strongest first).
 
     ``lang_pred`` is the strongest language and ``score`` its share of the words.  A null
@@ -71,7 +71,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_col: st
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [[{"lang": lang, "share": share} for lang, share in langs]
-                     for langs in language_shares(batch.column(1), model, most_languages, penalty)]
+                     for langs in language_shares(batch.column(1), model, penalty)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0]["lang"] if f else UNDETERMINED for f in found], pa.string()),
                  pa.array([f[0]["share"] if f else 0.0 for f in found], pa.float64()),
@@ -99,15 +99,14 @@ def keep_identified(docs: DataFrame, model: dict[str, np.ndarray], text_col: str
     return docs.mapInArrow(keep, docs.schema)
 
 
-def language_shares(texts: pa.Array, model: dict[str, np.ndarray], most_languages: int = 3,
-                    penalty: float = 3.0) -> Iterator[list[tuple[str, float]]]:
+def language_shares(texts: pa.Array, model: dict[str, np.ndarray], penalty: float = 3.0) -> Iterator[list[tuple[str, float]]]:
     """For each text its languages with their shares of the words, strongest first."""
     table = np.stack(list(model.values()), axis=1) if model else None
     for chunk in chunks(texts):
-        yield from _mixtures(chunk, list(model), table, most_languages, penalty)
+        yield from _mixtures(chunk, list(model), table, penalty)
 
 
-def _mixtures(texts: list[str], langs: list[str], table: np.ndarray | None, most: int, penalty: float) -> list:
+def _mixtures(texts: list[str], langs: list[str], table: np.ndarray | None, penalty: float) -> list:
     grams, word_starts, word_docs = _trigrams(texts)
     if not len(grams) or table is None:
         return [[] for _ in texts]
@@ -128,7 +127,10 @@ def _mixtures(texts: list[str], langs: list[str], table: np.ndarray | None, most
     order = np.argsort(-full, axis=1, kind="stable")
     rank = np.argsort(order, axis=1, kind="stable")
     best, best_value = None, None
-    for k in range(1, min(most, len(langs)) + 1):
+    for k in range(1, len(langs) + 1):
+        # no likelihood is above 0, so from here on the penalty alone outweighs what any text could gain
+        if best is not None and (-penalty * (k - 1) * np.log(sizes + 1) <= best_value).all():
+            break
         shares, value = fit((rank < k) * np.float32(1 / k), 1 if k == 1 else 5)
         value = value - penalty * (k - 1) * np.log(sizes + 1)
         if best is None:
