@@ -113,7 +113,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if any(isinstance(f.dataType, T.TimestampType) for f in SCHEMAS[name].fields):
         use_utc(spark)
     path = table_path(root, name)
-    missing = [c for c in SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in SCHEMAS[name].names if c not in present]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
