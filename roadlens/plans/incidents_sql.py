@@ -185,10 +185,11 @@ STREAM_SLOT_ANOMALIES_SQL = with_ctes(SLOT_FACT, """
 share AS (
   SELECT slot_no, sum(accidents) / (SELECT sum(accidents) FROM s)::DOUBLE AS share FROM s GROUP BY slot_no
 ),
+cur AS (""" + MERGE_CURRENT_REPORTS_SQL + """),
 cnt AS (
   SELECT lower(""" + STRIP.format("state") + """) AS location, (hour(""" + _TS + """) // 3)::INTEGER AS slot_no,
-         count(DISTINCT incident_id) AS reports
-  FROM incident_log
+         count(*) AS reports
+  FROM cur
   WHERE occurred_time IS NOT NULL AND state IS NOT NULL AND lower(""" + STRIP.format("state") + """) <> ''
   GROUP BY 1, 2
 ),
@@ -206,3 +207,38 @@ dev AS (SELECT *, """ + rnd("(reports - expected) / NULLIF(expected, 0) * 100")
 # Exact per-slot value lists are the truth approximate quartiles are held against.
 SLOT_VALUES_SQL = with_ctes(SLOT_FACT, body="""
 SELECT slot_no, list(accidents ORDER BY accidents) AS vals FROM slot_fact WHERE """ + NOT_TOTAL + " GROUP BY slot_no")
+
+
+# The mart built afresh from all reports.
+INCIDENT_MART_SQL = """
+WITH cur AS (""" + MERGE_CURRENT_REPORTS_SQL + """)
+SELECT lower(""" + STRIP.format("state") + """) AS location, date_trunc('month', """ + _TS + """)::DATE AS month,
+       (hour(""" + _TS + """) // 3)::INTEGER AS slot_no, count(*)::BIGINT AS reports,
+       sum(coalesce(accidents, 0))::BIGINT AS accidents, sum(coalesce(injured, 0))::BIGINT AS injured,
+       sum(coalesce(deaths, 0))::BIGINT AS deaths
+FROM cur WHERE occurred_time IS NOT NULL AND lower(""" + STRIP.format("state") + """) <> ''
+GROUP BY ALL"""
+
+# Every version looked at from every month end: the latest one before it counts.
+FIGURE_REVISIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT incident_id, reported_time AT TIME ZONE 'UTC' AS arrived, coalesce(deaths, 0) AS deaths,
+         CASE WHEN occurred_time IS NOT NULL AND lower(""" + STRIP.format("state") + """) <> ''
+              THEN lower(""" + STRIP.format("state") + """) END AS location,
+         date_trunc('month', """ + _TS + """)::DATE AS month
+  FROM incident_log
+),
+cells AS (
+  SELECT DISTINCT location, month, k::INTEGER AS months_later, month + to_months((k + 1)::INTEGER) AS t
+  FROM v, range(0, 6) r(k) WHERE location IS NOT NULL
+),
+ends AS (SELECT DISTINCT t FROM cells UNION SELECT TIMESTAMP '9999-01-01'),
+seen AS (
+  SELECT t, location, month, count(*) AS reports, sum(deaths) AS deaths
+  FROM (SELECT t, v.*, row_number() OVER (PARTITION BY t, incident_id ORDER BY arrived DESC) AS n FROM ends JOIN v ON arrived < t)
+  WHERE n = 1 GROUP BY ALL
+)
+SELECT c.location, c.month, c.months_later, coalesce(s.reports, 0)::BIGINT AS reports, coalesce(s.deaths, 0)::BIGINT AS deaths,
+       coalesce(f.reports, 0)::BIGINT AS final_reports, coalesce(s.reports, 0) / nullif(f.reports, 0)::DOUBLE AS completeness
+FROM cells c LEFT JOIN seen s USING (location, month, t)
+LEFT JOIN seen f ON f.t = TIMESTAMP '9999-01-01' AND f.location = c.location AND f.month = c.month"""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import (
-    etl, hotspots, incidents, infrastructure, jobs, mart, models, patterns, reconcile, streams, timeseries,
+    etl, hotspots, incident_mart, incidents, infrastructure, jobs, mart, models, patterns, reconcile, streams, timeseries,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -109,6 +109,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "merge_current_reports": jobs.merge_current_reports,
     "clean_incident_reports": jobs.clean_incident_reports,
     "incident_slot_fact": incidents.incident_slot_fact,
+    "incident_mart_refresh": incident_mart.incident_mart_refresh,
+    "figure_revisions": incident_mart.figure_revisions,
     "late_arrivals": incidents.late_arrivals,
     "approx_quartiles": incidents.approx_quartiles,
     "forecast_linear": models.forecast_linear,

@@ -41,6 +41,6 @@ def stream_slot_anomalies(spark: SparkSession, root: str, folder: str | None = N
     """Location-slot report counts deviating from the published slot shares."""
     folder = folder or run_dir(spark, "stream_slot_anomalies")
     baseline = S.slot_share_baseline(facts.location_slot(base.slot_fact(spark, root)))
-    S.start_slot_anomaly_counts(S.incident_stream(spark, incident_files(root)), baseline, f"{folder}/store",
-                                f"{folder}/checkpoint").awaitTermination()
-    return S.read_slot_anomalies(spark, f"{folder}/store", baseline)
+    S.start_slot_anomalies(S.incident_stream(spark, incident_files(root)), baseline, f"{folder}/store",
+                           f"{folder}/checkpoint").awaitTermination()
+    return S.read_slot_anomalies(spark, f"{folder}/store")

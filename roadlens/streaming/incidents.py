@@ -8,8 +8,8 @@ the batch folders:
 * ingest: per report id the latest version over all batches (a max-by merge);
 * slot counts: per window the count of the latest batch that updated it (update
   mode emits running totals);
-* slot anomalies: per location and slot the sum of the per-batch distinct counts
-  (the stream deduplicates report ids within the watermark before counting).
+* slot anomalies: each batch stores the versions of reports that it brought and the
+  counts of all cells after it, so a correction moves its report to another cell.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.semantics import round_half_even, safe_div, with_scalars
 from roadlens.operators.incidents import current_reports
-from roadlens.operators.tidy import strip
+from roadlens.operators.revisions import add_changes, cell_changes, new_versions, placed_reports
 from roadlens.session import use_utc
 from roadlens.sources.store import exists
 from roadlens.sources.tables import SCHEMAS
@@ -128,42 +128,59 @@ def read_slot_counts(spark: SparkSession, target: str) -> DataFrame:
                     F.col("reports").cast("bigint")))
 
 
-def location_slot_reports(stream: DataFrame) -> DataFrame:
-    """(incident_id, location, slot_no) of arriving reports, each id once per cell."""
-    location = F.lower(strip(F.col("state")))
-    return (stream.where(F.col("occurred_time").isNotNull() & F.col("state").isNotNull() & (location != ""))
-            .select("incident_id", "occurred_time", location.alias("location"),
-                    F.floor(F.hour("occurred_time") / 3).cast("int").alias("slot_no"))
-            .withWatermark("occurred_time", WATERMARK)
-            .dropDuplicatesWithinWatermark(["incident_id", "location", "slot_no"]))
-
-
-def start_slot_anomaly_counts(stream: DataFrame, baseline: DataFrame, target: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """Count each batch's new reports per location and slot, joined with the slot shares."""
-    def per_batch(batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("location", "slot_no").agg(F.count(F.lit(1)).alias("reports"))
-        # Eight baseline rows (one share per slot).
-        return counts.join(F.broadcast(baseline), "slot_no", "left")
-    return _run(location_slot_reports(stream), "append", target, checkpoint, per_batch, available_now)
-
-
-def read_slot_anomalies(spark: SparkSession, target: str, baseline: DataFrame,
-                        high: float = 100.0, low: float = -50.0) -> DataFrame:
-    """Cells of the accumulated counts deviating from location total x slot share."""
-    stored = spark.read.schema("location string, slot_no int, reports bigint, share double") \
-        .parquet(f"{target}/batch=*")
-    counts = stored.groupBy("location", "slot_no").agg(F.sum("reports").alias("reports"))
-    locations = counts.groupBy("location").agg(F.sum("reports").alias("_total"))
-    cells = (locations.select("location", "_total", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("slot_no"))
-             .join(counts, ["location", "slot_no"], "left")
-             .join(F.broadcast(baseline), "slot_no", "left"))
-    expected = F.col("_total") * F.col("share")
-    return (cells.select("location", "slot_no", F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports"),
+def start_slot_anomalies(stream: DataFrame, baseline: DataFrame, target: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep current reports per location and slot, set against the shares of ``baseline`` in every batch.
+
+    The sink keeps what it needs in ``target``: a replayed batch reads the batches before it and
+    replaces its own folders.  The lookup reads the ids of all stored versions, so a trigger
+    should bring many reports at a time.
+    """
+    spark = baseline.sparkSession
+    shares = spark.createDataFrame(baseline.collect(), baseline.schema)    # eight rows
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, counts = batch.sparkSession, None
+        versions, path = placed_reports(batch), f"{target}/versions"
+        schema = T.StructType([*versions.schema.fields, T.StructField("previous", versions.schema["cell"].dataType)])
+        known = None
+        if batch_id > 0:
+            stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+            known = _stored(session, path, stored).where(F.col("batch") < batch_id)
+            counts = session.read.parquet(f"{target}/cells/batch={batch_id - 1}")
+        new_versions(versions, known).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        by = ["location", "slot_no"]
+        changes = cell_changes(session.read.schema(schema).parquet(f"{path}/batch={batch_id}"), *by)
+        (slot_deviations(add_changes(counts, changes, by), shares)
+         .write.mode("overwrite").parquet(f"{target}/cells/batch={batch_id}"))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 minutes")
+    return writer.start()
+
+
+def slot_deviations(counts: DataFrame, shares: DataFrame) -> DataFrame:
+    """All eight slots of every location with a report: counts, and how far reports lie from the location's total x slot share."""
+    kept = ["reports", "accidents", "injured", "deaths"]
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot_no", F.struct(*kept))))
+    cells = (counts.groupBy("location").agg(by_slot.alias("cells"), F.sum("reports").alias("total"))
+             .join(F.broadcast(shares)))
+    expected = F.col("total") * F.col("share")
+    return (cells.select("location", "slot_no", *[F.coalesce(F.col("cells")[F.col("slot_no")][c], F.lit(0)).alias(c) for c in kept],
                          expected.alias("expected"))
             .withColumn("deviation", round_half_even(
-                safe_div(F.col("reports") - F.col("expected"), F.col("expected")) * 100.0, 2))
-            .where((F.col("deviation") > high) | (F.col("deviation") < low)))
+                safe_div(F.col("reports") - F.col("expected"), F.col("expected")) * 100.0, 2)))
+
+
+def read_slot_anomalies(spark: SparkSession, target: str, high: float = 100.0, low: float = -50.0) -> DataFrame:
+    """Cells that deviate strongly after the latest batch."""
+    cells = "location string, slot_no int, reports bigint, expected double, deviation double"
+    if not exists(spark, f"{target}/cells"):
+        return spark.createDataFrame([], cells)
+    stored = _stored(spark, f"{target}/cells", f"{cells}, batch bigint")
+    latest = stored.agg(F.max("batch")).first()[0]
+    return (stored.where((F.col("batch") == latest) & ((F.col("deviation") > high) | (F.col("deviation") < low)))
+            .drop("batch"))
 
 
 def slot_share_baseline(location_slot: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from roadlens.plans import (
-    etl, etl_sql, hotspots, hotspots_sql, incidents, incidents_sql, infrastructure, infrastructure_sql, jobs,
-    mart, mart_sql, patterns,
+    etl, etl_sql, hotspots, hotspots_sql, incident_mart, incidents, incidents_sql, infrastructure, infrastructure_sql,
+    jobs, mart, mart_sql, patterns,
     patterns_sql, reconcile, reconcile_sql, streams, timeseries, timeseries_sql,
 )
 from tests.compare import assert_same, duck
@@ -146,6 +146,8 @@ ETL_CASES = [
     ("stream_ingest", streams.stream_ingest, incidents_sql.MERGE_CURRENT_REPORTS_SQL),
     ("stream_slot_counts", streams.stream_slot_counts, incidents_sql.STREAM_SLOT_COUNTS_SQL),
     ("stream_slot_anomalies", streams.stream_slot_anomalies, incidents_sql.STREAM_SLOT_ANOMALIES_SQL),
+    ("incident_mart_refresh", incident_mart.incident_mart_refresh, incidents_sql.INCIDENT_MART_SQL),
+    ("figure_revisions", incident_mart.figure_revisions, incidents_sql.FIGURE_REVISIONS_SQL),
 ]
 
 
