@@ -142,16 +142,15 @@ def forecast_errors(forecasts: DataFrame, methods: list[str]) -> DataFrame:
         regression_metrics(forecasts, "actual", method).select(F.lit(method).alias("method"), "mae", "rmse") for method in methods])
 
 
-def kept_for_training(rows: DataFrame, keys: list[str], rows_per_partition: int = 200_000) -> DataFrame:
+def kept_for_training(rows: DataFrame, keys: list[str], partitions: int = 4) -> DataFrame:
     """``rows`` cached, placed and ordered by their keys.
 
-    Bagging draws by place and order, so equal rows give an equal model on every run.  The
-    number of partitions follows the number of rows, as boosting starts many jobs, each with
-    one task for every partition.
+    Bagging draws by place and order, so equal rows give an equal model on every run.  There
+    are few partitions, because boosting starts many jobs with one task for each; the rows
+    are locations by slot or month, so they don't grow with the returns.
     """
     shared_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    return rows.repartition(max(1, -(-rows.count() // rows_per_partition)), *keys).sortWithinPartitions(*keys).cache()
+    return rows.checkpoint().repartition(partitions, *keys).sortWithinPartitions(*keys).cache()
 
 
 def congestion_rows(features: DataFrame) -> DataFrame:

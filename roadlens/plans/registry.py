@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import (
-    etl, hotspots, incident_mart, incidents, infrastructure, jobs, mart, models, patterns, reconcile, streams, timeseries,
+    etl, hotspots, incident_mart, incidents, infrastructure, jobs, mart, models, patterns, reconcile, severity, streams, timeseries,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -126,6 +126,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "congestion_predict": models.congestion_predict,
     "classification_report": models.classification_report,
     "congestion_training": models.congestion_training,
+    "severity_classifier": severity.severity_classifier,
     "road_length_trends": infrastructure.road_length_trends,
     "vehicle_category_growth": infrastructure.vehicle_category_growth,
     "incident_month_fact": reconcile.incident_month_fact,
