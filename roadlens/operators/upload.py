@@ -3,36 +3,58 @@
 The date, location and count columns come from ``profile.role_mapping_of`` (or are
 passed explicitly), so the same operators serve any table with such roles.  Every
 analysis is a grouped aggregate over the whole table; lists in the results are
-bounded top-k takes.
+bounded top-k takes.  Several analyses of one table share a ``daily_cube`` of it, so the
+table itself is read once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.quantiles import exact_quantiles
-from roadlens.functions.semantics import DAY_NAMES, quartile_struct, with_scalars
+from roadlens.functions.semantics import DAY_NAMES, quartile_struct, safe_div, with_scalars
 from roadlens.operators.buckets import LEVELS, quartile_level
 from roadlens.operators.profile import bottom_k, is_numeric, role_mapping_of
 
 
 @dataclass(frozen=True)
 class Roles:
-    """Column roles of an uploaded table."""
+    """Column roles of an uploaded table; ``rows`` tells how many uploaded rows a row stands for, if not one."""
     date: str | None
     location: str | None
     count: str | None
     severity: str | None = None
+    rows: str | None = None
 
     @classmethod
     def detect(cls, df: DataFrame) -> "Roles":
         m = role_mapping_of(df)
         return cls(m["date"], m["location"], m["count"], m["severity"])
 
+    def number(self, where: Column | None = None) -> Column:
+        """Aggregate: uploaded rows, or those ``where`` a condition holds."""
+        one = F.lit(1) if self.rows is None else F.col(self.rows)
+        return F.coalesce(F.sum(one if where is None else F.when(where, one)), F.lit(0)).cast("bigint")
+
+    def total(self) -> Column:
+        """Aggregate: sum of the count column over the uploaded rows, null if none is known."""
+        return F.sum(F.col(self.count) if self.rows is None else F.col(self.count) * F.col(self.rows))
+
+
+def daily_cube(df: DataFrame, roles: Roles) -> tuple[DataFrame, Roles]:
+    """Number of rows for each day, location and count value, and the roles of the cube's columns.
+
+    All analyses of dates, locations and counts give the same on the cube as on ``df``.
+    """
+    day = F.lit(None).cast("date") if roles.date is None else F.to_date(F.col(roles.date))
+    place = F.lit(None).cast("string") if roles.location is None else F.col(roles.location)
+    cube = df.groupBy(day.alias("day"), place.alias("location"), F.col(roles.count).alias("value")).agg(roles.number().alias("rows"))
+    return cube, Roles("day", "location", "value", rows="rows")
+
 
 def numeric_columns(df: DataFrame, limit: int | None = None) -> list[str]:
     cols = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
@@ -83,8 +105,8 @@ def location_totals(df: DataFrame, roles: Roles) -> DataFrame:
     c = F.col(roles.count)
     return (df.where(F.col(roles.location).isNotNull())
             .groupBy(F.col(roles.location).alias("location"))
-            .agg(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("total"), F.avg(c).alias("mean"),
-                 F.count(c).alias("count")))
+            .agg(F.coalesce(roles.total(), F.lit(0)).cast("bigint").alias("total"),
+                 safe_div(roles.total(), roles.number(c.isNotNull())).alias("mean"), roles.number(c.isNotNull()).alias("count")))
 
 
 def high_activity_locations(df: DataFrame, roles: Roles, k: float = 2.0) -> DataFrame:
@@ -104,16 +126,16 @@ def top_locations(df: DataFrame, roles: Roles, n: int = 10) -> DataFrame:
 
 def _row_quartiles(df: DataFrame, roles: Roles) -> DataFrame:
     c = F.col(roles.count)
-    return df.agg(quartile_struct(c).alias("_q"), F.min(c).cast("double").alias("_min"),
+    quartiles = quartile_struct(c) if roles.rows is None else F.percentile(c.cast("double"), [0.25, 0.5, 0.75], F.col(roles.rows))
+    return df.agg(quartiles.alias("_q"), F.min(c).cast("double").alias("_min"),
                   F.max(c).cast("double").alias("_max"))
 
 
 def activity_levels(df: DataFrame, roles: Roles) -> DataFrame:
     """Rows per level by quartiles of the count (``<=`` boundaries), with bounds."""
     q = _row_quartiles(df, roles)
-    levelled = with_scalars(df.select(roles.count), q).select(
-        quartile_level(F.col(roles.count), F.col("_q"), closed="right").alias("level"))
-    counts = levelled.where(F.col("level").isNotNull()).groupBy("level").agg(F.count(F.lit(1)).alias("rows"))
+    levelled = with_scalars(df, q).withColumn("level", quartile_level(F.col(roles.count), F.col("_q"), closed="right"))
+    counts = levelled.where(F.col("level").isNotNull()).groupBy("level").agg(roles.number().alias("rows"))
     spark = df.sparkSession
     names = spark.createDataFrame([(lv, i) for i, lv in enumerate(LEVELS)], "level string, _i int")
     lower = F.element_at(F.array(F.col("_min"), F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]), F.col("_i") + 1)
@@ -126,7 +148,7 @@ def activity_levels(df: DataFrame, roles: Roles) -> DataFrame:
 def location_activity_levels(df: DataFrame, roles: Roles) -> DataFrame:
     """Level of each location's scaled total (total / rows * locations) on row quartiles."""
     totals = location_totals(df, roles)
-    scale = totals.agg(F.count(F.lit(1)).alias("_locs")).crossJoin(df.agg(F.count(F.lit(1)).alias("_rows")))
+    scale = totals.agg(F.count(F.lit(1)).alias("_locs")).crossJoin(df.agg(roles.number().alias("_rows")))
     q = _row_quartiles(df, roles)
     scaled = F.col("total") / F.col("_rows") * F.col("_locs")
     return (with_scalars(with_scalars(totals, scale), q)
@@ -146,7 +168,7 @@ def _peak_flag(df: DataFrame, key: str) -> DataFrame:
 def month_of_year(df: DataFrame, roles: Roles) -> DataFrame:
     """Counts per calendar month of the date role, with the peak month."""
     per = (_dated(df, roles).groupBy(F.month(roles.date).alias("month"))
-           .agg(F.coalesce(F.sum(roles.count), F.lit(0)).cast("bigint").alias("accidents")))
+           .agg(F.coalesce(roles.total(), F.lit(0)).cast("bigint").alias("accidents")))
     return _peak_flag(per, "month")
 
 
@@ -155,7 +177,7 @@ def day_of_week(df: DataFrame, roles: Roles, min_days: int = 7) -> DataFrame:
     dated = _dated(df, roles)
     gate = dated.agg(F.countDistinct(F.dayofmonth(roles.date)).alias("_days"))
     per = (dated.groupBy(F.weekday(roles.date).alias("weekday"))
-           .agg(F.coalesce(F.sum(roles.count), F.lit(0)).cast("bigint").alias("accidents")))
+           .agg(F.coalesce(roles.total(), F.lit(0)).cast("bigint").alias("accidents")))
     names = F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.col("weekday") + 1)
     return (with_scalars(_peak_flag(per, "weekday"), gate).where(F.col("_days") > min_days)
             .select("weekday", names.alias("day_name"), "accidents", "is_peak"))
@@ -165,8 +187,7 @@ def monthly_series(df: DataFrame, roles: Roles) -> DataFrame:
     """Reports and summed counts per calendar month of the date role."""
     return (_dated(df, roles)
             .groupBy(F.trunc(F.to_date(F.col(roles.date)), "month").alias("period"))
-            .agg(F.count(F.lit(1)).alias("reports"),
-                 F.sum(F.coalesce(F.col(roles.count), F.lit(0))).cast("bigint").alias("accidents")))
+            .agg(roles.number().alias("reports"), F.coalesce(roles.total(), F.lit(0)).cast("bigint").alias("accidents")))
 
 
 def trend_forecast(series: DataFrame, periods: int = 3, min_points: int = 3) -> DataFrame:
@@ -214,13 +235,13 @@ def location_alerts(df: DataFrame, roles: Roles, min_points: int = 3) -> DataFra
     location, with the alert texts gathered into one array per location.
     """
     loc = F.col(roles.location)
-    count = F.coalesce(F.col(roles.count), F.lit(0))
+    total = F.coalesce(roles.total(), F.lit(0))
     dated = _dated(df, roles).where(loc.isNotNull())
     peaks = (dated.groupBy(loc.alias("location"), F.month(roles.date).alias("_m"))
-             .agg(F.sum(count).alias("_acc"))
+             .agg(total.alias("_acc"))
              .groupBy("location").agg(F.min_by("_m", F.struct(-F.col("_acc"), F.col("_m"))).alias("peak_month")))
     monthly = (dated.groupBy(loc.alias("location"), F.trunc(F.to_date(F.col(roles.date)), "month").alias("_p"))
-               .agg(F.sum(count).cast("double").alias("_y")))
+               .agg(total.cast("double").alias("_y")))
     # Months of one location: a bounded calendar span per partition.
     indexed = monthly.withColumn(
         "_x", (F.row_number().over(Window.partitionBy("location").orderBy("_p")) - 1).cast("double"))

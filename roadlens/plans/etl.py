@@ -45,9 +45,9 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in INPUT_TABLES}
 
 
-def _files(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The input tables with the columns and types that their files really have."""
-    return {name: spark.read.parquet(table_path(root, name)) for name in INPUT_TABLES}
+def input_files(spark: SparkSession, root: str, more: list[str] | None = None) -> dict[str, DataFrame]:
+    """The input tables (and ``more``) with the columns and types that their files really have."""
+    return {name: spark.read.parquet(table_path(root, name)) for name in [*INPUT_TABLES, *(more or [])]}
 
 
 def catalog_info(spark: SparkSession, root: str) -> DataFrame:
@@ -77,27 +77,27 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_roles(spark: SparkSession, root: str) -> DataFrame:
     """Role of every column of every input table."""
-    return PR.detect_roles(spark, _files(spark, root))
+    return PR.detect_roles(spark, input_files(spark, root))
 
 
 def role_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Date, location, count and severity column chosen per table."""
-    return PR.role_mapping(PR.detect_roles(spark, _files(spark, root)))
+    return PR.role_mapping(PR.detect_roles(spark, input_files(spark, root)))
 
 
 def dataset_type(spark: SparkSession, root: str) -> DataFrame:
     """Dataset type of every input table from its column roles."""
-    return PR.dataset_type(PR.detect_roles(spark, _files(spark, root)))
+    return PR.dataset_type(PR.detect_roles(spark, input_files(spark, root)))
 
 
 def match_template(spark: SparkSession, root: str) -> DataFrame:
     """Best dataset template of every input table."""
-    return PR.match_template(PR.column_names(spark, _files(spark, root)))
+    return PR.match_template(PR.column_names(spark, input_files(spark, root)))
 
 
 def missing_required(spark: SparkSession, root: str, template: str = "traffic") -> DataFrame:
     """Required column groups of a template that each table lacks."""
-    return PR.missing_required(PR.column_names(spark, _files(spark, root)), template)
+    return PR.missing_required(PR.column_names(spark, input_files(spark, root)), template)
 
 
 def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.operators import incidents as INC
 from roadlens.operators import upload as U
 from roadlens.plans import base
+from roadlens.session import run_dir
 from roadlens.sources.tables import read_table
 
 
@@ -15,6 +16,20 @@ def _log(spark: SparkSession, root: str) -> tuple[DataFrame, U.Roles]:
     return log, U.Roles.detect(log)
 
 
+def stored_cube(spark: SparkSession, table: DataFrame, roles: U.Roles) -> tuple[DataFrame, U.Roles]:
+    """The daily cube of ``table``, written once for all the analyses that read it."""
+    cube, found = U.daily_cube(table, roles)
+    path = run_dir(spark, "daily_cube")
+    cube.write.parquet(path)
+    return spark.read.schema(cube.schema).parquet(path), found
+
+
+def all_recommendations(table: DataFrame, roles: U.Roles) -> DataFrame:
+    return U.recommendations(U.month_of_year(table, roles), U.top_locations(table, roles),
+                             U.trend_forecast(U.monthly_series(table, roles)),
+                             U.high_activity_locations(table, roles), U.activity_levels(table, roles))
+
+
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive statistics of every numeric incident-log column."""
     return U.describe_numeric(read_table(spark, root, "incident_log"))
@@ -75,16 +90,12 @@ def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based recommendations from the upload analyses."""
-    log, roles = _log(spark, root)
-    return U.recommendations(U.month_of_year(log, roles), U.top_locations(log, roles),
-                             U.trend_forecast(U.monthly_series(log, roles)),
-                             U.high_activity_locations(log, roles), U.activity_levels(log, roles))
+    return all_recommendations(*stored_cube(spark, *_log(spark, root)))
 
 
 def location_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Per-location alerts: peak month, monthly trend, high activity, activity level."""
-    log, roles = _log(spark, root)
-    return U.location_alerts(log, roles)
+    return U.location_alerts(*stored_cube(spark, *_log(spark, root)))
 
 
 def incident_slot_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from roadlens.operators import mart as MT
 from roadlens.operators import profile as PR
 from roadlens.operators import upload as U
 from roadlens.plans import base, mart
+from roadlens.plans.incidents import all_recommendations, stored_cube
 from roadlens.session import run_dir, shared_dir
 from roadlens.sources import store
 from roadlens.sources.tables import read_table
@@ -141,11 +142,17 @@ def upload_analysis(spark: SparkSession, root: str, table: str = "incident_log")
     activity levels and recommendations.  Every list in it is bounded (months,
     weekdays, levels, top-k, columns).
     """
-    df = read_table(spark, root, table)
-    roles = U.Roles.detect(df)
-    tables = {table: df}
-    info = PR.table_validity(PR.catalog_info(tables)).select(
-        F.struct("rows", "columns", "is_valid", "reason").alias("validity"))
+    uploaded = read_table(spark, root, table)
+    roles = U.Roles.detect(uploaded)
+    # The upload is read once: what the analyses need is a narrow copy and a small cube of it.
+    numbers, narrow = U.numeric_columns(uploaded), run_dir(spark, "upload")
+    uploaded.select(*dict.fromkeys([c for c in (roles.date, roles.location, roles.count) if c] + numbers)).write.parquet(narrow)
+    df = spark.read.parquet(narrow)
+    cube, found = stored_cube(spark, df, roles)
+    info = cube.agg(found.number().alias("rows")).select(
+        F.lit(table).alias("table"), "rows", F.lit(len(uploaded.columns)).alias("columns"))
+    doc = PR.table_validity(info).select(F.struct("rows", "columns", "is_valid", "reason").alias("validity"))
+    tables = {table: uploaded}
     dtype = PR.dataset_type(PR.detect_roles(spark, tables)).select("dataset_type")
     template = PR.match_template(PR.column_names(spark, tables)).select(
         F.struct("template", "score", "confidence", "low_confidence").alias("template"))
@@ -158,20 +165,15 @@ def upload_analysis(spark: SparkSession, root: str, table: str = "incident_log")
         return frame.agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *cols)))
                          .alias("_l")).select(F.transform("_l", lambda s: s.dropFields("_o")).alias(alias))
 
-    months = as_list(U.month_of_year(df, roles), "months", "month")
-    weekdays = as_list(U.day_of_week(df, roles), "weekdays", "weekday")
-    top = as_list(U.top_locations(df, roles), "top_locations", "rank")
-    described = as_list(U.describe_numeric(df), "numeric_summary", "column")
-    forecast = as_list(U.trend_forecast(U.monthly_series(df, roles)), "forecast", "period")
-    outliers = as_list(U.column_outlier_counts(df), "outlier_counts", "column")
-    high = U.high_activity_locations(df, roles).agg(F.count(F.lit(1)).alias("high_activity_locations"))
-    levels = as_list(U.activity_levels(df, roles), "activity_levels", "rows")
-    recs = as_list(U.recommendations(U.month_of_year(df, roles), U.top_locations(df, roles),
-                                     U.trend_forecast(U.monthly_series(df, roles)),
-                                     U.high_activity_locations(df, roles), U.activity_levels(df, roles)),
-                   "recommendations", "rule")
-    doc = info
-    for part in (dtype, template, role_struct, months, weekdays, top, described, forecast, outliers, high,
-                 levels, recs):
+    high = U.high_activity_locations(cube, found).agg(F.count(F.lit(1)).alias("high_activity_locations"))
+    for part in (dtype, template, role_struct,
+                 as_list(U.month_of_year(cube, found), "months", "month"),
+                 as_list(U.day_of_week(cube, found), "weekdays", "weekday"),
+                 as_list(U.top_locations(cube, found), "top_locations", "rank"),
+                 as_list(U.describe_numeric(df.select(*numbers)), "numeric_summary", "column"),
+                 as_list(U.trend_forecast(U.monthly_series(cube, found)), "forecast", "period"),
+                 as_list(U.column_outlier_counts(df.select(*numbers)), "outlier_counts", "column"), high,
+                 as_list(U.activity_levels(cube, found), "activity_levels", "rows"),
+                 as_list(all_recommendations(cube, found), "recommendations", "rule")):
         doc = doc.crossJoin(part)
     return doc.select(F.lit(table).alias("table"), "*")

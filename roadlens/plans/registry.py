@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import (
     etl, hotspots, incident_mart, incidents, infrastructure, jobs, mart, models, patterns, reconcile, severity, streams, timeseries,
+    unknown_file,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -89,6 +90,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "column_profile": etl.column_profile,
     "detect_roles": etl.detect_roles,
     "role_mapping": etl.role_mapping,
+    "roles_from_values": unknown_file.roles_from_values,
     "dataset_type": etl.dataset_type,
     "match_template": etl.match_template,
     "missing_required": etl.missing_required,
