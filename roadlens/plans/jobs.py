@@ -105,10 +105,10 @@ def summary_kpi(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def mart_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The BI star schema as headed delimited text (plus the KPI row as JSON), one version.
+    """The BI star schema as headed delimited text (plus the KPI row as JSON), one folder for each table.
 
-    Returns (table, rows) for fact_time, fact_month, dim_location, agg_location,
-    agg_slot, agg_month and kpi.
+    A BI tool is pointed at the folders, so a rerun replaces their content.  Returns (table,
+    rows) for fact_time, fact_month, dim_location, agg_location, agg_slot, agg_month and kpi.
     """
     base_dir = _out(spark, "mart_export", out)
     slot_long = base.slot_long(spark, root)
@@ -123,15 +123,10 @@ def mart_export(spark: SparkSession, root: str, out: str | None = None) -> DataF
         "agg_month": MT.agg_month_summary(month_long),
         "kpi": _kpi(spark, root),
     }
-    version = store.new_version()
-    written = []
-    for name, df in tables.items():
-        path = f"{base_dir}/{name}/version={version}"
-        written.append((name, path, store.write_table(df.coalesce(1) if name == "kpi" else df, path, "csv",
-                                                      {"header": "true"})))
-    kpi_json = f"{base_dir}/kpi_json/version={version}"
-    store.write_table(tables["kpi"].coalesce(1), kpi_json, "json")
-    return store.publish(spark, base_dir, version, written).select("table", "rows")
+    written = [(name, store.write_table(df.coalesce(1) if name == "kpi" else df, f"{base_dir}/{name}", "csv", {"header": "true"}))
+               for name, df in tables.items()]
+    store.write_table(tables["kpi"].coalesce(1), f"{base_dir}/kpi_json", "json")
+    return spark.createDataFrame(written, "table string, rows bigint")
 
 
 def upload_analysis(spark: SparkSession, root: str, table: str = "incident_log") -> DataFrame:

@@ -32,9 +32,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict |
     year), so readers filtering on them touch only the matching folders.
     """
     obs = Observation()
-    # No shuffle by the partition columns: a year holding a third of the rows would
-    # become one task.  Each task writes its own rows into the folders they belong to.
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Brings the rows of a folder together, and splits a folder that holds too many of them:
+    # files of even size, whatever the number of tasks before.
+    balanced = df.hint("rebalance", *partition_by) if partition_by else df
+    observed = balanced.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

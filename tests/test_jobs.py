@@ -39,11 +39,12 @@ def test_batch_etl_rerun_replaces_with_same_content(spark, tiny_dir):
 
 def test_mart_export_writes_headed_text_and_json(spark, tiny_dir):
     out = run_dir(spark, "mart_test")
-    counts = {r.table: r.rows for r in jobs.mart_export(spark, tiny_dir, out).collect()}
+    jobs.mart_export(spark, tiny_dir, out)
+    counts = {r.table: r.rows for r in jobs.mart_export(spark, tiny_dir, out).collect()}     # a rerun replaces the files
     assert set(counts) == {"fact_time", "fact_month", "dim_location", "agg_location", "agg_slot", "agg_month", "kpi"}
-    dim = store.read_current(spark, out, "dim_location", "csv", {"header": "true"})
-    assert "risk_category" in dim.columns and dim.count() == counts["dim_location"]
-    kpi = spark.read.json(f"{out}/kpi_json/*")
+    assert {name: spark.read.csv(f"{out}/{name}", header=True).count() for name in counts} == counts
+    assert "risk_category" in spark.read.csv(f"{out}/dim_location", header=True).columns
+    kpi = spark.read.json(f"{out}/kpi_json")
     assert kpi.count() == 1 and "peak_month" in kpi.columns
 
 
