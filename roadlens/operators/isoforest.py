@@ -93,17 +93,26 @@ def _tree_builder(feature_cols: list[str], sample_size: int, seed: int):
     return build
 
 
-def _path_lengths(points: np.ndarray, trees: list[dict]) -> np.ndarray:
-    total = np.zeros(len(points))
-    for tr in trees:
-        feat, thr, lft, rgt, sz = tr["feature"], tr["threshold"], tr["left"], tr["right"], tr["size"]
-        for i, x in enumerate(points):
-            node, depth = 0, 0
-            while feat[node] >= 0:
-                node = lft[node] if x[feat[node]] < thr[node] else rgt[node]
-                depth += 1
-            total[i] += depth + average_path_length(sz[node])
-    return total / max(len(trees), 1)
+def _flat_forest(trees: list[dict]) -> dict[str, np.ndarray]:
+    """The nodes of all trees in common arrays; a leaf leads to itself and tells what its points add to the path."""
+    sizes = [len(tree["feature"]) for tree in trees]
+    shift = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    nodes = {name: np.concatenate([np.asarray(tree[name]) for tree in trees]) for name in trees[0] if name != "tree"}
+    leaf, own = nodes["feature"] < 0, np.arange(len(shift))
+    return {"roots": np.cumsum(sizes) - sizes, "leaf": leaf, "threshold": nodes["threshold"], "feature": np.where(leaf, 0, nodes["feature"]),
+            "left": np.where(leaf, own, nodes["left"] + shift), "right": np.where(leaf, own, nodes["right"] + shift),
+            "rest": np.array([average_path_length(n) for n in nodes["size"].tolist()])}
+
+
+def _path_lengths(points: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
+    """Mean path length of each point: all points walk down all trees together, one level at a time."""
+    node = np.tile(forest["roots"], (len(points), 1))
+    depth, row = np.zeros(node.shape), np.arange(len(points))[:, None]
+    while not (at_leaf := forest["leaf"][node]).all():
+        depth += ~at_leaf
+        goes_left = points[row, forest["feature"][node]] < forest["threshold"][node]
+        node = np.where(goes_left, forest["left"][node], forest["right"][node])
+    return (depth + forest["rest"][node]).mean(axis=1)
 
 
 def standardize(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -133,7 +142,9 @@ def isolation_forest(df: DataFrame, key: str, feature_cols: list[str], n_trees:
     forest = (sample.groupBy("tree")
               .applyInPandas(_tree_builder(feature_cols, psi, seed), schema=_TREE_SCHEMA))
     trees = [r.asDict() for r in forest.orderBy("tree").collect()]
-    shared = spark.sparkContext.broadcast(trees)
+    if not trees:
+        return points.select(key, F.lit(None).cast("double").alias("anomaly_score"), F.lit(None).cast("boolean").alias("is_anomaly"))
+    shared = spark.sparkContext.broadcast(_flat_forest(trees))
     c_psi = average_path_length(psi)
 
     def score(batches):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.semantics import pct, sorted_names
+from roadlens.session import run_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -221,8 +222,8 @@ def column_profile(tables: dict[str, DataFrame], samples: int = 5) -> DataFrame:
     """Type, null and distinct counts, numeric range and mean or string samples per column.
 
     Every cell of every table is stacked into (table, column, value) and counted per
-    distinct value in one shuffle (map-side combined); all per-column figures come
-    from that frame, so each table is scanned once.
+    distinct value in one shuffle (map-side combined).  These counts are stored, and all
+    per-column figures and samples come from them, so each table is scanned once.
     """
     spark = next(iter(tables.values())).sparkSession
     meta = spark.createDataFrame(
@@ -231,6 +232,9 @@ def column_profile(tables: dict[str, DataFrame], samples: int = 5) -> DataFrame:
         "table string, column string, data_type string, is_string boolean")
     per_value = (_stacked_values(tables).groupBy("table", "column", "v")
                  .agg(F.count(F.lit(1)).alias("n"), F.first("v_num").alias("v_num")))
+    path = run_dir(spark, "distinct_values")
+    per_value.write.parquet(path)
+    per_value = spark.read.schema(per_value.schema).parquet(path)
     known = F.col("v").isNotNull()
     per_col = per_value.groupBy("table", "column").agg(
         F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),

@@ -14,6 +14,7 @@ from roadlens.operators import distribution as D
 from roadlens.operators import incidents as INC
 from roadlens.operators import mart as MT
 from roadlens.operators import profile as PR
+from roadlens.operators import summaries as SM
 from roadlens.operators import upload as U
 from roadlens.plans import base, mart
 from roadlens.plans.incidents import all_recommendations, stored_cube
@@ -92,6 +93,19 @@ def merge_arrival_days(spark: SparkSession, root: str, days: list[str], out: str
     return result if result is not None else store.current_manifest(spark, out).select("table", "rows")
 
 
+def store_yearly_summaries(slot_returns: DataFrame, out: str) -> None:
+    """Store the summaries of the years in ``slot_returns`` under ``out``; those of other years stay as they are."""
+    (SM.yearly_summaries(slot_returns).hint("rebalance", "year").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(out))
+
+
+def quartiles_by_level(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quartiles of district-year accidents per location, region and nation, read from stored summaries."""
+    out = out or run_dir(spark, "yearly_summaries")
+    store_yearly_summaries(read_table(spark, root, "slot_returns"), out)
+    return SM.quartiles_by_level(spark.read.parquet(out), read_table(spark, root, "region_lookup"))
+
+
 def _kpi(spark: SparkSession, root: str) -> DataFrame:
     return mart.summary_kpi_frame(spark, root)
 

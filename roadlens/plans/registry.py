@@ -66,6 +66,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "summary_kpi": jobs.summary_kpi,
     "star_fact_dim": mart.star_fact_dim,
     "mart_export": jobs.mart_export,
+    "quartiles_by_level": jobs.quartiles_by_level,
     "outliers_zscore": mart.outliers_zscore,
     "outliers_iqr": mart.outliers_iqr,
     "slot_anomalies": mart.slot_anomalies,
