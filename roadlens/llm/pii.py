@@ -25,7 +25,8 @@ Span = tuple[int, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match begins where a run of digits does, so a long run is read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
@@ -95,8 +96,19 @@ def _features(token: str) -> list[float]:
 
 
 def _labels(tokens: list[tuple[int, int, str, str]], spans: list[Span]) -> list[int]:
-    """1 + kind of the pattern span that overlaps each token, or 0."""
-    return [next((1 + kind for a, kind, b in spans if a < end and start < b), _NO_LABEL) for start, end, *_ in tokens]
+    """1 + kind of the first pattern span that overlaps each token, or 0; both are in order."""
+    labels, first = [], 0
+    for start, end, *_ in tokens:
+        while first < len(spans) and spans[first][2] <= start:
+            first += 1
+        label, k = _NO_LABEL, first
+        while k < len(spans) and spans[k][0] < end:
+            if start < spans[k][2]:
+                label = 1 + spans[k][1]
+                break
+            k += 1
+        labels.append(label)
+    return labels
 
 
 def _links(texts: list[str], tokens: list[list[tuple[int, int, str, str]]]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +133,7 @@ class SkipChainField:
     def __init__(self, texts: list[str], steps: int = 300):
         tokens = [_tokens(text) for text in texts]
         labels = np.array([x for text, own in zip(texts, tokens) for x in _labels(own, pattern_spans(text))], int)
-        shapes = np.array([_features(t[2]) for own in tokens for t in own], float).reshape(len(labels), -1)
+        shapes = np.array([_features(t[2]) for own in tokens for t in own], float).reshape(len(labels), len(_features("0")))
         size = len(KINDS) + 1
         self.weights = np.zeros((len(_features("0")), size))
         for _ in range(steps if len(labels) else 0):
@@ -152,12 +164,15 @@ class SkipChainField:
         chain, skip = _links(texts, tokens)
         pairs = np.concatenate([chain, skip])
         source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
-        bond = np.concatenate([np.broadcast_to(self.chain, (len(chain), *self.chain.shape)), np.broadcast_to(self.skip, (len(skip), *self.skip.shape))])
-        bond = np.concatenate([bond, bond.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(pairs))
+        ends = np.cumsum([0, len(chain), len(skip), len(chain), len(skip)])
+        bonds = [np.exp(bond) for bond in (self.chain, self.skip, self.chain.T, self.skip.T)]
         messages, belief = np.zeros((len(source), own.shape[1])), own
         for _ in range(rounds if len(source) else 0):
-            sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + bond, axis=1)
+            sent = belief[source] - messages[back]
+            top = sent.max(axis=1, keepdims=True)
+            sent = np.exp(sent - top)
+            sent = top + np.log(np.concatenate([sent[a:b] @ bond for a, b, bond in zip(ends, ends[1:], bonds)]))
             messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
             belief = own.copy()
             np.add.at(belief, target, messages)
@@ -188,9 +203,14 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def learn_field(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", most_documents: int = 2000) -> SkipChainField:
-    """Field fitted on about ``most_documents`` texts that hold a digit or an ``@``, chosen by a hash of the id."""
-    marked = docs.where(F.col(text_col).rlike("[0-9@]")).select(text_col, F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)).alias("draw"))
+def learn_field(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", most_documents: int = 2000,
+                longest: int = 20_000) -> SkipChainField:
+    """Field fitted on about ``most_documents`` texts that hold a digit or an ``@``, chosen by a hash of the id.
+
+    Texts of more than ``longest`` characters don't take part, which bounds what the driver holds.
+    Without any text to learn from, the field adds nothing to the patterns.
+    """
+    marked = docs.where(F.col(text_col).rlike("[0-9@]") & (F.length(text_col) <= longest)).select(text_col, F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)).alias("draw"))
     total = marked.count()
     drawn = marked.where(F.col("draw") < int(most_documents / max(total, 1) * (1 << 20)) + 1)
     return SkipChainField(sorted(row[0] for row in drawn.select(text_col).collect()))
