@@ -1,9 +1,11 @@
 """Licence scan by canonical texts.
 
 A text is brought into a canonical form (lower case, no copyright lines, one spelling of
-words that licences spell in several ways, no punctuation, single blanks).  Known licence
-texts and notices are then looked for wherever a line begins; they may go on over any
-number of lines and paragraphs and have to end with a line.
+words that licences spell in several ways, no punctuation, single blanks).  Runs of its
+words that are as long as a known licence text are hashed, and the digests are joined with
+those of the known texts.  A run begins and ends with a line; it may go on over any number
+of lines and paragraphs.  Where copies fill in names, the fixed parts around them are hashed
+by themselves and have to follow one another.
 """
 
 from __future__ import annotations
@@ -14,13 +16,17 @@ from collections.abc import Iterator
 from functools import reduce
 from importlib.resources import files
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadlens.llm.tables import read_table
+from roadlens.llm.words import Words, chunks, mix
 from roadlens.session import ship_package
 
-#: In a known text, stands for up to 12 words: names, addresses and list numbers that each copy fills in.
+#: In a known text, stands for any words or none: names, addresses and list numbers that each copy fills in.
 ANY = "anywordshere"
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -160,81 +166,136 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     another licence, as in an appendix on how to apply it, doesn't count.  Null and empty
     texts match nothing, and so do known texts without words; further columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     joined = lambda lines, by: F.array_join(F.filter(lines, lambda line: line != ""), by)
     listed = sorted({(r.license_id, r.text) for r in known.select("license_id", joined(_lines(F.lower("text")), " ").alias("text")).collect() if r.text})
+    parts = []
+    for number, (license_id, text) in enumerate(listed):
+        fixed = [part.strip() for part in text.split(ANY) if part.strip()]
+        parts += [(number, license_id, hashlib.sha256(text.encode()).hexdigest(), i, len(fixed), part) for i, part in enumerate(fixed)]
+    digests = spark.createDataFrame([(*part[:5], hashlib.sha256(part[5].encode()).hexdigest()) for part in parts],
+                                    "known int, license_id string, text_sha256 string, part int, parts int, digest string")
     text = F.regexp_replace(F.lower(text_col), "\r\n?", "\n")
     paragraphs = F.transform(F.split(text, r"\n\s*\n"), lambda paragraph: joined(_lines(paragraph), "\n"))
+    canonical = docs.select(F.col(id_col).alias("doc_id"), F.array_join(F.filter(paragraphs, lambda p: p != ""), "\n\n").alias("text"))
+    id_type = canonical.schema["doc_id"].dataType.simpleString()
+    hashed = [(i == 0, i == n - 1, part) for *_, i, n, part in parts]
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = _Search(listed)
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, row = _Runs(hashed), TaskContext.get().partitionId() << 33
         for batch in batches:
-            rows = [(at, *found) for at, text in enumerate(batch.column(1)) for found in search(text.as_py() or "")]
-            at, licenses, scopes, digests = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(licenses, pa.string()), pa.array(scopes, pa.int32()),
-                 pa.array(digests, pa.string())], ["doc_id", "license_id", "scope", "text_sha256"])
-
-    canonical = docs.select(F.col(id_col).alias("doc_id"), F.array_join(paragraphs, "\n\n").alias("text"))
-    id_type = canonical.schema["doc_id"].dataType.simpleString()
-    return (canonical.mapInArrow(find, f"doc_id {id_type}, license_id string, scope int, text_sha256 string")
+            at = 0
+            for texts in chunks(batch.column(1)):
+                owner, columns = lookup(texts)
+                ids = batch.column(0).slice(at, len(texts)).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(owner + row + at), *map(pa.array, columns.values())], ["doc_id", "row", *columns])
+                at += len(texts)
+            row += len(batch)
+
+    runs = canonical.mapInArrow(hash_runs, f"doc_id {id_type}, row long, {_PLACES}, digest string")
+    return (runs.join(digests, "digest").groupBy("doc_id", "row").applyInPandas(
+                _whole_texts, f"doc_id {id_type}, license_id string, text_sha256 string, scope int")
             .groupBy("doc_id", "license_id", "text_sha256").agg(F.min("scope").alias("scope"))
             .select("doc_id", "license_id", F.get(F.array(*map(F.lit, SCOPES)), F.col("scope")).alias("scope"), "text_sha256"))
 
 
 SCOPES = ("document", "paragraph", "lines", "line")
+#: Of a run: its first word and the one after its last, the lines and paragraphs of its ends, and the document's words and
+#: whether the run begins or ends with a line or paragraph.
+_PLACES = ("start long, end long, first_line long, last_line long, first_paragraph long, last_paragraph long, words long, "
+           "opens_line boolean, closes_line boolean, opens_paragraph boolean, closes_paragraph boolean")
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
+
 
+def _run_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of ``hashes`` weighted by place, and what takes the place out of a difference of two."""
+    powers, back = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), base, np.uint64)])) for base in (_STEP, _BACK))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])]), back
+
+
+class _Runs:
+    """Finds the runs of words that may be one of ``parts`` (first of its text, last of its text, words) and hashes them.
+
+    A rolling hash, which costs the same for any length, picks the runs to compute digests of.
+    """
 
-class _Search:
-    """Finds known texts in canonical ones, whose lines end with one line break and whose paragraphs end with two."""
-
-    def __init__(self, known: list[tuple[str, str]]):
-        self.by_word: dict[str, list] = {}
-        for license_id, text in known:
-            # a text that begins with a gap is found from its first own word on
-            pieces = [piece.strip() for piece in text.split(ANY) if piece.strip()]
-            if pieces:
-                self.by_word.setdefault(pieces[0].split(" ", 1)[0], []).append(
-                    (license_id, hashlib.sha256(text.encode()).hexdigest(), pieces))
-        words = "|".join(map(re.escape, sorted(self.by_word)))
-        self.begins = re.compile(rf"^(?:{words})(?!\S)" if words else r"(?!)", re.M)
-
-    def __call__(self, text: str) -> list[tuple[str, int, str]]:
-        """Licence, number of the scope and digest of each known text in ``text``."""
-        if not self.begins.search(text):
-            return []
-        text = re.sub("\n{3,}", "\n\n", text.strip("\n"))
-        # one character for each break, so that places are the same in both
-        marked = text.replace("\n\n", "\f")
-        flat = marked.replace("\n", " ").replace("\f", " ")
-        found = []
-        for begin in self.begins.finditer(marked.replace("\f", "\n")):
-            at = begin.start()
-            for license_id, digest, pieces in self.by_word[begin[0]]:
-                end = _end(flat, at, pieces)
-                if end and (end == len(flat) or marked[end] in "\n\f"):
-                    found.append((at, end, license_id, digest))
-        rows = []
-        for at, end, license_id, digest in found:
-            if any(a <= at and end <= b and b - a > end - at and other != license_id for a, b, other, _ in found):
+    def __init__(self, parts: list[tuple[bool, bool, str]]):
+        words = Words([part for *_, part in parts], lower=False)
+        hashes, lengths = words.hashes(), words.per_doc
+        begin = np.cumsum(lengths) - lengths
+        sums, back = _run_sums(hashes)
+        self.rolling = np.unique(mix((sums[begin + lengths] - sums[begin]) * back[begin])) if len(parts) else np.zeros(0, np.uint64)
+        rows = sorted({(int(hashes[b]), int(n), first, last) for b, n, (first, last, _) in zip(begin, lengths, parts)})
+        self.word = np.array([r[0] for r in rows], np.uint64)
+        self.length = np.array([r[1] for r in rows], np.int64)
+        self.first, self.last = (np.array([r[k] for r in rows], bool) for k in (2, 3))
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray | list[str]]]:
+        words = Words(texts, lower=False)
+        hashes, count = words.hashes(), len(words.starts)
+        new_doc = np.diff(words.doc, prepend=-1) > 0
+        before = words.data[words.starts - 1] == 10
+        opens_line = new_doc | before
+        opens_paragraph = new_doc | (before & (words.data[np.maximum(words.starts - 2, 0)] == 10))
+        closes_line, closes_paragraph = np.append(opens_line[1:], True), np.append(opens_paragraph[1:], True)
+        doc_end = np.cumsum(words.per_doc)[words.doc]
+        # every word with all the parts that begin with it
+        low, high = np.searchsorted(self.word, hashes), np.searchsorted(self.word, hashes, side="right")
+        at = np.flatnonzero(high > low)
+        each = (high - low)[at]
+        start = np.repeat(at, each)
+        part = np.arange(len(start)) - np.repeat(np.cumsum(each) - each, each) + np.repeat(low[at], each)
+        end = start + self.length[part]
+        fits = end <= doc_end[start]
+        fits &= opens_line[start] | ~self.first[part]
+        fits &= closes_line[np.minimum(end, count) - 1] | ~self.last[part]
+        start, end = start[fits], end[fits]
+        sums, back = _run_sums(hashes)
+        alike = np.isin(mix((sums[end] - sums[start]) * back[start]), self.rolling)
+        start, end = np.unique(np.stack([start[alike], end[alike]], axis=1), axis=0).T
+        last = end - 1
+        line, paragraph, origin = np.cumsum(opens_line), np.cumsum(opens_paragraph), (doc_end - words.per_doc[words.doc] if count else doc_end)
+        digests = [hashlib.sha256(b" ".join(words.data[a:b].tobytes().split())).hexdigest()
+                   for a, b in zip(words.starts[start].tolist(), (words.starts[last] + words.sizes[last]).tolist())]
+        return words.doc[start], {
+            "start": start - origin[start], "end": end - origin[start], "first_line": line[start], "last_line": line[last],
+            "first_paragraph": paragraph[start], "last_paragraph": paragraph[last], "words": words.per_doc[words.doc[start]],
+            "opens_line": opens_line[start], "closes_line": closes_line[last], "opens_paragraph": opens_paragraph[start],
+            "closes_paragraph": closes_paragraph[last], "digest": digests}
+
+
+def _whole_texts(runs: pd.DataFrame) -> pd.DataFrame:
+    """The known texts that the ``runs`` of one document make up: all parts in their order, from line to line."""
+    found = []
+    for _, own in runs.sort_values(["start", "end"]).groupby("known"):
+        begun: dict[int, object] = {}     # by the number of parts found so far, the run that the latest such text begins with
+        ends: dict[int, int] = {}
+        for run in own.itertuples():
+            if run.part == 0 and run.opens_line:
+                begun[1], ends[1] = run, run.end
+            elif run.part in begun and run.start >= ends[run.part]:
+                begun[run.part + 1], ends[run.part + 1] = begun[run.part], run.end
+            else:
                 continue
-            whole = (at == 0 or marked[at - 1] == "\f") and (end == len(flat) or marked[end] == "\f") and "\f" not in marked[at:end]
-            scope = 0 if end - at == len(flat) else 1 if whole else 2 if re.search("[\n\f]", marked[at:end]) else 3
-            rows.append((license_id, scope, digest))
-        return rows
-
-
-def _end(flat: str, at: int, pieces: list[str]) -> int:
-    """Where the text made of ``pieces``, with up to 12 words between them, ends if it begins at ``at``; else 0."""
-    if not flat.startswith(pieces[0], at):
-        return 0
-    at += len(pieces[0])
-    for piece in pieces[1:]:
-        following = flat.find(f" {piece}", at, at + 400 + len(piece))
-        if following < 0 or flat.count(" ", at, following) > 12:
-            return 0
-        at = following + 1 + len(piece)
-    return at if at == len(flat) or flat[at] == " " else 0
+            if run.part == run.parts - 1 and run.closes_line:
+                found.append((begun[run.parts], run))
+                if run.parts > 1:
+                    begun, ends = {}, {}
+    rows, reach = [], []       # the two farthest ends so far of different licences
+    for first, last in sorted(found, key=lambda pair: (pair[0].start, -pair[1].end)):
+        if not any(last.end <= end and license_id != last.license_id and (start, end) != (first.start, last.end)
+                   for license_id, start, end in reach):
+            whole = first.opens_paragraph and last.closes_paragraph and first.first_paragraph == last.last_paragraph
+            scope = 0 if last.end - first.start == last.words else 1 if whole else 2 if last.last_line > first.first_line else 3
+            rows.append((last.doc_id, last.license_id, last.text_sha256, scope))
+        reach.append((last.license_id, first.start, last.end))
+        farthest: dict[str, tuple] = {}
+        for entry in sorted(reach, key=lambda entry: -entry[2]):
+            farthest.setdefault(entry[0], entry)
+        reach = list(farthest.values())[:2]
+    return pd.DataFrame(rows, columns=["doc_id", "license_id", "text_sha256", "scope"])
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
