@@ -33,16 +33,17 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of pages with equal payloads of at least ``least_shared`` bytes, the one with the
     smallest id becomes a ``response``; the others become ``revisit`` records that name it
     and carry no payload.  A null html is an empty payload, a null url leaves the target
-    out, and line breaks in a url are escaped.  Pages without an id are always responses.
+    out, and line breaks in a url are escaped.  Pages without an id are always responses, and
+    so are all pages with the id that a ``revisit`` would name; different pages may share an id.
     An empty table writes no record; further columns are ignored.
     """
     own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                        F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    digests = own.where((F.octet_length("html") >= least_shared) & F.col("page_id").isNotNull()).select(
-        "page_id", F.sha2(F.encode("html", "UTF-8"), 256).alias("digest"))
+    own = own.withColumn("digest", F.sha2(F.encode("html", "UTF-8"), 256))
+    digests = own.where((F.octet_length("html") >= least_shared) & F.col("page_id").isNotNull()).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = (digests.join(firsts, "digest").where("page_id <> first").select("page_id", "first").distinct())
-    record = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("first"))
+    revisits = (digests.join(firsts, "digest").where("page_id <> first").select("page_id", "digest", "first").distinct())
+    record = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("digest"), F.col("first"))
     ship_package(pages.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
 
     # the line separator is the zero byte that ends each member
-    (own.join(revisits, "page_id", "left").select(record.alias("value")).mapInArrow(pack, "value binary")
+    (own.join(revisits, ["page_id", "digest"], "left").select(record.alias("value")).mapInArrow(pack, "value binary")
      .select(F.col("value").cast("string"))
      .write.option("lineSep", "\0").option("compression", "none")
      .option("maxRecordsPerFile", records_per_file).text(path))
@@ -77,9 +78,8 @@ def _name_archives(spark: SparkSession, path: str) -> None:
             store.rename(file.getPath(), spark._jvm.org.apache.hadoop.fs.Path(folder, name.removesuffix(".txt") + ".warc.gz"))
 
 
-def _record(page_id: Column, url: Column, html: Column, first: Column) -> Column:
+def _record(page_id: Column, url: Column, html: Column, digest: Column, first: Column) -> Column:
     """The record without the line break that ends it."""
-    payload = F.encode(html, "UTF-8")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length(html).cast("string"), F.lit("\r\n\r\n"))
     block = F.when(first.isNull(), F.concat(http, html)).otherwise(http)
@@ -92,7 +92,7 @@ def _record(page_id: Column, url: Column, html: Column, first: Column) -> Column
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), target), F.lit("")),
         F.coalesce(F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                                   "\r\nWARC-Refers-To: <urn:page:"), first.cast("string"), F.lit(">")), F.lit("")),
-        F.lit("\r\nWARC-Payload-Digest: sha256:"), F.sha2(payload, 256),
+        F.lit("\r\nWARC-Payload-Digest: sha256:"), digest,
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block, F.lit("\r\n"))
 
