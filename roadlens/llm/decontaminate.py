@@ -2,8 +2,8 @@
 
 A seed is the hash of a few words at fixed distances; the words in between are ignored,
 so a passage still meets its benchmark item when some words were replaced.  Every word
-position of every document and every benchmark item gets one hash per mask.  A bit set of
-fixed size, built from the benchmark's hashes, removes almost all document positions
+position of every document and every benchmark item gets one hash per mask.  A bit set
+sized for the benchmark's hashes removes almost all document positions
 before anything is joined; the join on the full hash then decides.  Around each hit the
 item is laid over the document at the same offset, and the pair counts as an overlap when
 some window of the item agrees with the document in all but a few words.
@@ -11,9 +11,11 @@ some window of the item agrees with the document in all but a few words.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadlens.llm.bitset import bit_set, maybe_held
+from roadlens.llm.bitset import bit_set, maybe_held, slot_bits_for
 from roadlens.llm.tables import keyed_rows, let, read_table
 from roadlens.session import shared_dir
 
@@ -21,7 +23,11 @@ from roadlens.session import shared_dir
 MASKS = ((0, 1, 2, 3, 6), (0, 1, 3, 5, 6))
 #: The same for two of 8 words.  These seeds meet more text by chance, so only passages too short for ``MASKS`` use them.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 4, 5), (0, 1, 6, 7))
-_LONG_PASSAGE, _LEAST_WORDS = 12, 8
+_LONG_PASSAGE, _SHORT_PASSAGE = 12, 8
+#: Shorter items have to be found word for word, by seeds that are as long as they are.
+WHOLE_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 4, 5, 6))
+_LEAST_WORDS = 5
+_ALL_MASKS = MASKS + SHORT_MASKS + WHOLE_MASKS
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -35,22 +41,29 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     words.  ``first_word`` is the item's first word counted in the document's words; it is
     negative when only a later part of the item was copied.
 
-    Null and empty texts have no words and overlap with nothing, and so do items shorter
-    than 8 words.  Repeated documents or items do not repeat rows.  Empty tables
+    At most two words of a window may be replaced, none in an item of 5 to 7 words.  Null and
+    empty texts have no words and overlap with nothing; neither do items of fewer than 5 words,
+    which any text may hold by chance.  Repeated documents or items do not repeat rows.  Empty tables
     give an empty result; further columns are ignored.
     """
+    if window < _SHORT_PASSAGE or not 0 <= window - min_equal <= 2:
+        raise ValueError(f"seeds find windows of {_SHORT_PASSAGE} words or more with up to two replaced")
     shared_dir(docs.sparkSession)
     items = (benchmark.select(F.col(item_col).alias("item_id"), _word_hashes(F.col(item_text_col)).alias("item"))
              .where(F.size("item") >= _LEAST_WORDS).distinct())
-    short = F.least(F.lit(window), F.size("item")) < _LONG_PASSAGE
-    seeds_of = lambda rows, masks: rows.select("item_id", F.inline(_seeds(F.col("item"), lambda seed: seed.isNotNull(), masks)))
-    item_seeds, masks = seeds_of(items.where(~short), MASKS), MASKS
-    if not items.where(short).isEmpty():
-        item_seeds, masks = item_seeds.union(seeds_of(items.where(short), SHORT_MASKS)), MASKS + SHORT_MASKS
-    hits = let(F.col("held"), lambda held: _seeds(F.col("words"), lambda seed: maybe_held(held, seed), masks))
+    width = F.least(F.lit(window), F.size("item"))
+    groups = [(width >= _LONG_PASSAGE, MASKS), (width.between(_SHORT_PASSAGE, _LONG_PASSAGE - 1), SHORT_MASKS),
+              *[(width == len(mask), (mask,)) for mask in WHOLE_MASKS]]
+    # masks that no item needs cost nothing
+    groups = [(rows, own) for condition, own in groups if not (rows := items.where(condition)).isEmpty()] or [(items, MASKS)]
+    masks = tuple(mask for _, own in groups for mask in own)
+    item_seeds = reduce(DataFrame.union, [
+        rows.select("item_id", F.inline(_seeds(F.col("item"), lambda seed: seed.isNotNull(), own))) for rows, own in groups]).checkpoint()
+    bits = slot_bits_for(item_seeds.count())
+    hits = let(F.col("held"), lambda held: _seeds(F.col("words"), lambda seed: maybe_held(held, seed, bits), masks))
     # read twice below: for the hits and for the words around them
     near = (docs.select(F.col(id_col).alias("doc_id"), _word_hashes(F.col(text_col)).alias("words"),
-                        bit_set(item_seeds, "seed").scalar().alias("held"))
+                        bit_set(item_seeds, "seed", bits).scalar().alias("held"))
             .select("doc_id", "words", hits.alias("hits"))
             .where(F.size("hits") > 0)
             .checkpoint())
@@ -65,7 +78,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.size("agree") - width + 1), lambda start: _total(F.slice("agree", start, width))))
     return (laid.select("doc_id", "item_id", "first_word", agree.alias("agree"))
-            .where(best >= width - (window - min_equal))
+            .where(best >= width - F.when(width < _SHORT_PASSAGE, 0).otherwise(window - min_equal))
             .select("doc_id", "item_id", "first_word",
                     _total(F.col("agree")).alias("equal_words"), F.size("agree").alias("item_words"))
             .distinct())
@@ -94,7 +107,7 @@ def _seeds(words: Column, wanted, masks: tuple[tuple[int, ...], ...]) -> Column:
     """Array of ``(position, seed)`` of each mask at each position, where ``wanted(seed)`` holds."""
     def by_mask(held: Column, mask: tuple[int, ...]) -> Column:
         seeds = F.transform(held, lambda _, i: F.when(
-            i + mask[-1] < F.size(held), F.xxhash64(F.lit((MASKS + SHORT_MASKS).index(mask)), *[F.get(held, i + d) for d in mask])))
+            i + mask[-1] < F.size(held), F.xxhash64(F.lit(_ALL_MASKS.index(mask)), *[F.get(held, i + d) for d in mask])))
         return F.filter(
             F.transform(seeds, lambda seed, i: F.when(wanted(seed), F.struct(i.alias("position"), seed.alias("seed")))),
             lambda found: found.isNotNull())
