@@ -12,8 +12,8 @@ The join runs in these steps, each over all documents:
 2. Half of the universe is counted.  A class that shares too few of these elements with
    others has no partner and leaves the join.  Among the rest the whole universe is
    counted in the same way.
-3. Classes meet by segment.  Each is first compared with two members of its segment's
-   group, one of them the likeliest original, which joins most copies of one text; then
+3. Classes meet by segment.  Each is first compared with two members of the groups of a few
+   of its segments, one of them the likeliest original, which joins most copies of one text; then
    with every member that it isn't connected to yet.  Each comparison counts the common elements exactly.
 4. Connected classes get the smallest document id among them.
 
@@ -42,6 +42,8 @@ _COUNTED = "lane int, keys binary, counts binary"
 #: A bit of a set's parity tells whether the set has an odd number of elements in one of so many parts of the universe.
 #: Two sets differ in at least as many elements as their parities differ in bits.
 _PARTS = 2048
+#: Codes of each set in the first comparison: the smallest ones, which similar sets have in common as often as others.
+_FIRST_CODES = 16
 #: What travels with a set's codes.  This parity is over 512 parts.
 _TRAITS = np.dtype([("label", "<u8"), ("slack", "<i4"), ("size", "<i4"), ("parity", "<u8", 8)])
 
@@ -275,6 +277,11 @@ def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFra
                 sizes = np.diff(part.column(3).offsets.to_numpy()).astype(np.int64)
                 grams = part.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 codes, owner = segment_codes(grams, sizes, difference)
+                if not every:
+                    order = np.lexsort((codes, owner))
+                    codes, owner = codes[order], owner[order]
+                    few = np.arange(len(codes)) - np.searchsorted(owner, owner) < _FIRST_CODES
+                    codes, owner = codes[few], owner[few]
                 key, label, slack = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
                 traits = np.zeros(len(part), _TRAITS)
                 traits["label"], traits["slack"], traits["size"] = label.view(np.uint64), slack, sizes
@@ -352,7 +359,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Two documents are linked when their sets of word n-grams (ASCII letters in lower case)
     have ``percent`` of their elements in common or more.  ``component_id`` is the smallest
     id reachable over links, the document's own included.  Null and empty texts have no
-    n-grams and no links.  Repeated rows are linked with each other; a row without an id
+    n-grams and no links.  Repeated rows are linked with each other, and different texts
+    under one id are looked at by themselves; a row without an id
     is linked with equal texts only and is never the smallest.  An empty table gives an empty result; further
     columns are ignored.
     """
@@ -393,8 +401,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for chunk in chunks(batch.column(1)):
                 grams, sizes = shingles(chunk, words_each)
                 offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(chunk)), pa.ListArray.from_arrays(
+                sets = pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(chunk)), pa.ListArray.from_arrays(
                     offsets, pa.array(grams.view(np.int64)))], ["key", "grams"])
+                # another text may have the same id
+                yield sets.filter(pa.array(_set_keys(grams, sizes).view(np.int64) == sets.column(0).to_numpy()))
                 at += len(chunk)
 
     described = texts.mapInArrow(describe, "doc_id long, n_shingles long, counted long, key long").checkpoint()
