@@ -15,9 +15,10 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 from importlib.resources import files
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -189,12 +190,12 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
             for texts in chunks(batch.column(1)):
                 owner, columns = lookup(texts)
                 ids = batch.column(0).slice(at, len(texts)).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(owner + row + at), *map(pa.array, columns.values())], ["doc_id", "row", *columns])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(owner + row + at), *columns.values()], ["doc_id", "row", *columns])
                 at += len(texts)
             row += len(batch)
 
     runs = canonical.mapInArrow(hash_runs, f"doc_id {id_type}, row long, {_PLACES}, digest string")
-    return (runs.join(digests, "digest").groupBy("doc_id", "row").applyInPandas(
+    return (runs.join(digests, "digest").groupBy("doc_id", "row").applyInArrow(
                 _whole_texts, f"doc_id {id_type}, license_id string, text_sha256 string, scope int")
             .groupBy("doc_id", "license_id", "text_sha256").agg(F.min("scope").alias("scope"))
             .select("doc_id", "license_id", F.get(F.array(*map(F.lit, SCOPES)), F.col("scope")).alias("scope"), "text_sha256"))
@@ -232,7 +233,7 @@ class _Runs:
         self.length = np.array([r[1] for r in rows], np.int64)
         self.first, self.last = (np.array([r[k] for r in rows], bool) for k in (2, 3))
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray | list[str]]]:
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, dict[str, pa.Array]]:
         words = Words(texts, lower=False)
         hashes, count = words.hashes(), len(words.starts)
         new_doc = np.diff(words.doc, prepend=-1) > 0
@@ -259,43 +260,44 @@ class _Runs:
         line, paragraph, origin = np.cumsum(opens_line), np.cumsum(opens_paragraph), (doc_end - words.per_doc[words.doc] if count else doc_end)
         digests = [hashlib.sha256(b" ".join(words.data[a:b].tobytes().split())).hexdigest()
                    for a, b in zip(words.starts[start].tolist(), (words.starts[last] + words.sizes[last]).tolist())]
-        return words.doc[start], {
+        return words.doc[start], {name: pa.array(column, pa.string() if name == "digest" else None) for name, column in {
             "start": start - origin[start], "end": end - origin[start], "first_line": line[start], "last_line": line[last],
             "first_paragraph": paragraph[start], "last_paragraph": paragraph[last], "words": words.per_doc[words.doc[start]],
             "opens_line": opens_line[start], "closes_line": closes_line[last], "opens_paragraph": opens_paragraph[start],
-            "closes_paragraph": closes_paragraph[last], "digest": digests}
+            "closes_paragraph": closes_paragraph[last], "digest": digests}.items()}
 
 
-def _whole_texts(runs: pd.DataFrame) -> pd.DataFrame:
+def _whole_texts(runs: pa.Table) -> pa.Table:
     """The known texts that the ``runs`` of one document make up: all parts in their order, from line to line."""
     found = []
-    for _, own in runs.sort_values(["start", "end"]).groupby("known"):
-        begun: dict[int, object] = {}     # by the number of parts found so far, the run that the latest such text begins with
+    for _, own in groupby(sorted(runs.to_pylist(), key=itemgetter("known", "start", "end")), itemgetter("known")):
+        begun: dict[int, dict] = {}       # by the number of parts found so far, the run that the latest such text begins with
         ends: dict[int, int] = {}
-        for run in own.itertuples():
-            if run.part == 0 and run.opens_line:
-                begun[1], ends[1] = run, run.end
-            elif run.part in begun and run.start >= ends[run.part]:
-                begun[run.part + 1], ends[run.part + 1] = begun[run.part], run.end
+        for run in own:
+            part = run["part"]
+            if part == 0 and run["opens_line"]:
+                begun[1], ends[1] = run, run["end"]
+            elif part in begun and run["start"] >= ends[part]:
+                begun[part + 1], ends[part + 1] = begun[part], run["end"]
             else:
                 continue
-            if run.part == run.parts - 1 and run.closes_line:
-                found.append((begun[run.parts], run))
-                if run.parts > 1:
+            if part == run["parts"] - 1 and run["closes_line"]:
+                found.append((begun[part + 1], run))
+                if part:
                     begun, ends = {}, {}
-    rows, reach = [], []       # the two farthest ends so far of different licences
-    for first, last in sorted(found, key=lambda pair: (pair[0].start, -pair[1].end)):
-        if not any(last.end <= end and license_id != last.license_id and (start, end) != (first.start, last.end)
-                   for license_id, start, end in reach):
-            whole = first.opens_paragraph and last.closes_paragraph and first.first_paragraph == last.last_paragraph
-            scope = 0 if last.end - first.start == last.words else 1 if whole else 2 if last.last_line > first.first_line else 3
-            rows.append((last.doc_id, last.license_id, last.text_sha256, scope))
-        reach.append((last.license_id, first.start, last.end))
-        farthest: dict[str, tuple] = {}
-        for entry in sorted(reach, key=lambda entry: -entry[2]):
-            farthest.setdefault(entry[0], entry)
-        reach = list(farthest.values())[:2]
-    return pd.DataFrame(rows, columns=["doc_id", "license_id", "text_sha256", "scope"])
+    rows = []
+    farthest: dict[str, tuple[int, int]] = {}      # of two licences, the text before that reaches farthest
+    for first, last in sorted(found, key=lambda pair: (pair[0]["start"], -pair[1]["end"])):
+        start, end, license_id = first["start"], last["end"], last["license_id"]
+        if not any(end <= reach and other != license_id and (begin, reach) != (start, end) for other, (begin, reach) in farthest.items()):
+            whole = first["opens_paragraph"] and last["closes_paragraph"] and first["first_paragraph"] == last["last_paragraph"]
+            scope = 0 if end - start == last["words"] else 1 if whole else 2 if last["last_line"] > first["first_line"] else 3
+            rows.append({"doc_id": last["doc_id"], "license_id": license_id, "text_sha256": last["text_sha256"], "scope": scope})
+        if end > farthest.get(license_id, (0, 0))[1]:
+            farthest[license_id] = start, end
+            farthest = dict(sorted(farthest.items(), key=lambda entry: -entry[1][1])[:2])
+    return pa.Table.from_pylist(rows, pa.schema([("doc_id", runs.schema.field("doc_id").type), ("license_id", pa.string()),
+                                                 ("text_sha256", pa.string()), ("scope", pa.int32())]))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ def test_names_of_any_length(spark):
     known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
     parts = next(text for name, text in KNOWN_TEXTS if name == "BSD-3-Clause").split(ANY)
     long_name = "the regents and all the many friends " * 300
-    rows = [(1, long_name.join(parts)), (1, long_name.join(parts)), (2, f"\n{long_name}\n".join(reversed(parts))), (None, long_name.join(parts)),
+    rows = [(1, long_name.join(parts)), (8, 'nothing'), (1, long_name.join(parts)), (2, f"\n{long_name}\n".join(reversed(parts))), (None, long_name.join(parts)),
             (3, long_name.join(parts[:-1])), (4, "Licensed under the MIT License.\n" * 5000)]
     got = sorted(map(str, find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).select("doc_id", "license_id").collect()))
     assert got == sorted(["Row(doc_id=1, license_id='BSD-3-Clause')", "Row(doc_id=None, license_id='BSD-3-Clause')", "Row(doc_id=4, license_id='MIT')"])
