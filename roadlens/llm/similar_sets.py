@@ -44,8 +44,9 @@ _COUNTED = "lane int, keys binary, counts binary"
 _PARTS = 2048
 #: Codes of each set in the first comparison: the smallest ones, which similar sets have in common as often as others.
 _FIRST_CODES = 16
-#: What travels with a set's codes.  This parity is over 512 parts.
-_TRAITS = np.dtype([("label", "<u8"), ("slack", "<i4"), ("size", "<i4"), ("parity", "<u8", 8)])
+#: What travels with a set's codes.  This parity is over 512 parts; ``least`` are the set's smallest codes of the same
+#: size band, and ``above`` tells that this is the band above the set's own.
+_TRAITS = np.dtype([("label", "<u8"), ("slack", "<i4"), ("size", "<i4"), ("parity", "<u8", 8), ("least", "<u8", 4), ("above", "?")])
 
 
 def shingles(texts: list[str], words_each: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -169,17 +170,21 @@ def _allocation(band: int, difference: float) -> tuple[int, bool]:
     return best
 
 
-def _band_top(band: int, difference: float) -> float:
-    return (1 - difference) ** -(band + 1)
+def _band_top(band: int | np.ndarray, difference: float) -> float | np.ndarray:
+    return (1 - difference) ** -(band + 1.0)
 
 
-def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes by which sets meet, and the position of each code's set.
+def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes by which sets meet, the position of each code's set, and whether it is of the band above the set's own.
 
     A pair meets under the segments of the larger set's band, so each set has codes for its
-    own band and the next one.
+    own band and the next one.  They come by band, set and code.
+
+    An element that only one of two sets has spoils one segment.  So if similar sets differ in
+    at most d elements, at most d codes of either set are not in the other, and the smallest
+    common code is among the d + 1 smallest of both; larger ones are left out.
     """
-    found_codes, found_owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     own_band = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(1 - difference) + 1e-9).astype(int)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     for step in (0, 1):
@@ -190,8 +195,7 @@ def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tu
         scheme = mix(bands.astype(np.uint64) + np.uint64(1))[owner]
         inner = mix(grams + scheme)
         single = segments[owner] == 0
-        found_codes.append(inner[single])
-        found_owner.append(owner[single])
+        found_codes, found_owner = [inner[single]], [owner[single]]
         many = ~single
         if many.any():
             own, value, salt = owner[many], inner[many], scheme[many]
@@ -207,7 +211,30 @@ def segment_codes(grams: np.ndarray, sizes: np.ndarray, difference: float) -> tu
             less_one = spare[own] & (np.repeat(length, length) > 1)
             found_codes.append(mix(np.repeat(total, length) - value + place)[less_one])
             found_owner.append(own[less_one])
-    return np.concatenate(found_codes), np.concatenate(found_owner)
+        codes, own = np.concatenate(found_codes), np.concatenate(found_owner)
+        order = np.lexsort((codes, own))
+        codes, own = codes[order], own[order]
+        largest_partner = np.minimum(sizes / (1 - difference), _band_top(bands, difference))
+        apart = np.floor((sizes + largest_partner) * difference / (2 - difference) + 1e-6)
+        needed = np.where(spare, np.inf, apart + 1)[own] > _rank(own)
+        found.append((codes[needed], own[needed], np.full(int(needed.sum()), step == 1)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _rank(groups: np.ndarray) -> np.ndarray:
+    """Position of each entry of sorted ``groups`` within its group."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _least_codes(codes: np.ndarray, owner: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """For each code as ``segment_codes`` returns them, the smallest ones of its set and band; the largest number where there are fewer."""
+    many = _TRAITS["least"].shape[0]
+    rank = np.concatenate([_rank(owner[~above]), _rank(owner[above])])
+    group = np.cumsum(rank == 0) - 1
+    least = np.full((int((rank == 0).sum()), many), np.iinfo(np.uint64).max, np.uint64)
+    early = rank < many
+    least[group[early], rank[early]] = codes[early]
+    return least[group]
 
 
 # ---- pairs to compare
@@ -233,10 +260,17 @@ def _may_link(a: np.ndarray, b: np.ndarray, difference: float) -> np.ndarray:
     return (a["slack"] + b["slack"] <= 0) & (apart <= (a["size"] + b["size"]) * (difference / (2 - difference)) + 1e-6)
 
 
+def _meet_before(a: np.ndarray, b: np.ndarray, code: np.uint64) -> np.ndarray:
+    """True where the set of ``a`` is known to meet those of ``b`` elsewhere: in their own band, or under a smaller code than ``code``."""
+    smaller = a["least"][a["least"] >> np.uint64(32) < code & np.uint64(0xFFFFFFFF)]
+    return (a["above"] & b["above"]) | (b["least"][:, :, None] == smaller).any(axis=(1, 2))
+
+
 def _group_pairs(codes: np.ndarray, keys: np.ndarray, traits: np.ndarray, difference: float, every: bool) -> Iterator[np.ndarray]:
     """Pairs of keys with one code: all with different labels, or each key with the least label and with one other.
 
-    Pairs whose traits tell that they differ in too many elements are left out.
+    Pairs whose traits tell that they differ in too many elements are left out.  Of all
+    pairs, so are those that meet under another code too, where the traits show it.
     """
     labels, slacks = traits["label"], traits["slack"]
     starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, int)
@@ -254,7 +288,8 @@ def _group_pairs(codes: np.ndarray, keys: np.ndarray, traits: np.ndarray, differ
             ends = np.searchsorted(slack, -slack, side="right")
             for i in range(int(np.searchsorted(slack, 0, side="right"))):
                 others = own[i + 1:ends[i]]
-                partners = at[i + 1:ends[i]][(others["label"] != own[i]["label"]) & _may_link(own[i], others, difference)]
+                close = np.flatnonzero((others["label"] != own[i]["label"]) & _may_link(own[i], others, difference))
+                partners = at[i + 1:ends[i]][close[~_meet_before(own[i], others[close], codes[start])]]
                 if len(partners):
                     yield np.stack([np.full(len(partners), keys[at[i]]), keys[partners]], axis=1)
     elif len(starts):
@@ -276,19 +311,21 @@ def _candidate_pairs(sets: DataFrame, difference: float, every: bool) -> DataFra
                 part = batch.slice(start, 500)
                 sizes = np.diff(part.column(3).offsets.to_numpy()).astype(np.int64)
                 grams = part.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                codes, owner = segment_codes(grams, sizes, difference)
+                codes, owner, above = segment_codes(grams, sizes, difference)
                 if not every:
                     order = np.lexsort((codes, owner))
-                    codes, owner = codes[order], owner[order]
-                    few = np.arange(len(codes)) - np.searchsorted(owner, owner) < _FIRST_CODES
+                    few = order[_rank(owner[order]) < _FIRST_CODES]
                     codes, owner = codes[few], owner[few]
                 key, label, slack = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
                 traits = np.zeros(len(part), _TRAITS)
                 traits["label"], traits["slack"], traits["size"] = label.view(np.uint64), slack, sizes
                 if every:
                     parity = part.column(4).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                    traits["parity"] = np.bitwise_xor.reduce(parity.reshape(len(part), -1, 8), axis=1)
-                yield _pack(lanes, codes, key.view(np.uint64)[owner], traits[owner])
+                    traits["parity"] = np.bitwise_xor.reduce(parity.reshape(len(part), -1, traits["parity"].shape[1]), axis=1)
+                traits = traits[owner]
+                if every:
+                    traits["least"], traits["above"] = _least_codes(codes, owner, above), above
+                yield _pack(lanes, codes, key.view(np.uint64)[owner], traits)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
