@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadlens.llm.bitset import bit_set, maybe_held
+from roadlens.llm.bitset import bit_set, maybe_held, slot_bits_for
 from roadlens.llm.tables import keyed_rows, read_table
 from roadlens.llm.words import Words, chunks, mix
 from roadlens.session import shared_dir, ship_package
@@ -114,7 +114,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray,
 
 def _shared_elements(elements: DataFrame) -> DataFrame:
     """``key`` and ``shared``: how many elements of each set are in other sets too (``elements`` as packed by ``_pack``)."""
-    lanes = _lanes(elements.sparkSession)
+    # every task writes a row for each lane, so no more lanes than partitions
+    lanes = _partitions(elements.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, keys, _ = _unpack(batches)
@@ -136,8 +137,12 @@ def _shared_elements(elements: DataFrame) -> DataFrame:
             .repartition("lane").mapInArrow(add_up, "key long, shared long"))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _lanes(spark: SparkSession) -> int:
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * _partitions(spark)
 
 
 # ---- which codes a set has
@@ -350,11 +355,16 @@ def _pair_batch(held: list[np.ndarray]) -> pa.RecordBatch:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose common elements are ``percent`` of all their elements or more.
 
-    Sizes and parities, which are short, rule out most others before the elements are fetched.
+    Sizes and parities, which are short, rule out most others before the elements are
+    fetched.  Most sets without a pair stay where they are.
     """
+    pairs = pairs.checkpoint()
+    ends, bits = pairs.select(F.explode(F.array("a", "b")).alias("key")), slot_bits_for(2 * pairs.count())
+    paired = sets.withColumn("held", bit_set(ends, "key", bits).scalar()).where(maybe_held(F.col("held"), F.col("key"), bits)).drop("held")
+
     def fetch(pairs: DataFrame, **columns: Column) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("key").alias(side), *[c.alias(f"{name}_{side}") for name, c in columns.items()]), side)
+            pairs = pairs.join(paired.select(F.col("key").alias(side), *[c.alias(f"{name}_{side}") for name, c in columns.items()]), side)
         return pairs
 
     total = F.col("n_a") + F.col("n_b")
