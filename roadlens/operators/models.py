@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.semantics import MONTH_NAMES, safe_div, with_scalars
+from roadlens.operators.boosting import BoostedTrees
 from roadlens.operators.buckets import NIGHT_SLOTS, PEAK_HOUR_SLOTS, RUSH_HOUR_SLOTS
 from roadlens.operators.timeseries import calendar_features, regression_metrics
 from roadlens.session import shared_dir
@@ -146,7 +147,7 @@ def kept_for_training(rows: DataFrame, keys: list[str], partitions: int = 4) ->
     """``rows`` cached, placed and ordered by their keys.
 
     Bagging draws by place and order, so equal rows give an equal model on every run.  There
-    are few partitions, because boosting starts many jobs with one task for each; the rows
+    are few partitions, because fitting starts many jobs with one task for each; the rows
     are locations by slot or month, so they don't grow with the returns.
     """
     shared_dir(rows.sparkSession)
@@ -173,9 +174,7 @@ def forest_classifier() -> Pipeline:
 
 def boosted_classifier() -> Pipeline:
     """Gradient-boosted trees, one binary model per level (one-versus-rest)."""
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=5, seed=SEED)
-    return _classifier_pipeline(OneVsRest(classifier=gbt, featuresCol="features", labelCol="label_idx",
-                                          parallelism=4))
+    return _classifier_pipeline(BoostedTrees(inputCols=CONGESTION_FEATURES, labelCol="label_idx", maxIter=100, maxDepth=5))
 
 
 def cross_validated(pipeline: Pipeline, rows: DataFrame, folds: int = 5) -> tuple[PipelineModel, float, float]:
