@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 
 from roadlens.session import shared_dir
 
+#: Distinct values that one task sorts and ranks, about.
+SLICE_VALUES = 100_000
+
+
+def slices_for(vals: DataFrame) -> int:
+    """How many ranges ``vals`` is dealt out to: more for more distinct rows, so that one range doesn't grow with them."""
+    distinct = vals.agg(F.approx_count_distinct(F.xxhash64(*vals.columns))).first()[0]
+    return max(int(vals.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-distinct // SLICE_VALUES))
+
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
                     partitions: int | None = None) -> DataFrame:
@@ -25,13 +34,11 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
     h = (n - 1) * p, lo = floor(h), hi = ceil(h): the rule of ``percentile``.
     Nulls are skipped; groups without values are absent.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     # A value that fills most rows becomes one row with its count, so ranges of equal size exist.
     # Stored once: slices hold for one partitioning only, and both uses below need the same.
-    shared_dir(spark)
-    ordered = (vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(n_parts, "_g", "_v")
+    shared_dir(df.sparkSession)
+    ordered = (vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(partitions or slices_for(vals), "_g", "_v")
                .withColumn("_pid", F.spark_partition_id()).checkpoint())
     # Values per (group, partition) and the rank at which each slice starts.
     slices = ordered.groupBy("_g", "_pid").agg(F.sum("_c").alias("_cnt"))
