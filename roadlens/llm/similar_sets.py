@@ -39,6 +39,9 @@ from roadlens.session import shared_dir, ship_package
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "lane int, codes binary, keys binary, traits binary"
 _COUNTED = "lane int, keys binary, counts binary"
+#: Bytes of a set's key that travel with each of its elements to be counted.  Sets that agree in them share one count,
+#: which is never too small for either, unless both hold the same element: too rare to matter with this many.
+_COUNT_BYTES = 6
 #: A bit of a set's parity tells whether the set has an odd number of elements in one of so many parts of the universe.
 #: Two sets differ in at least as many elements as their parities differ in bits.
 _PARTS = 2048
@@ -97,13 +100,25 @@ def _pack(lanes: int, codes: np.ndarray, keys: np.ndarray, traits: np.ndarray =
     return _by_lane(lanes, codes, codes=(codes >> np.uint64(32)).astype("<u4"), keys=keys, traits=traits)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pack_elements(lanes: int, codes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Rows as of ``_pack`` for ``_shared_elements``: with the low bytes of the keys only."""
+    return _pack(lanes, codes, keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_COUNT_BYTES])
+
+
+def _whole_keys(packed: bytes, width: int) -> np.ndarray:
+    """Keys of which the low ``width`` bytes were packed."""
+    keys = np.zeros((len(packed) // width, 8), np.uint8)
+    keys[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    return keys.view("<u8").ravel()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], key_bytes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes with their lanes, keys and traits (if packed) of all rows of a partition, by code, then key, without repetitions."""
     parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, _TRAITS))]
     for batch in batches:
         for lane, codes, keys, traits in zip(*(c.to_pylist() for c in batch.columns)):
             parts.append((np.frombuffer(codes, "<u4") + (np.uint64(lane) << np.uint64(32)),
-                          np.frombuffer(keys, np.uint64), np.frombuffer(traits, _TRAITS)))
+                          _whole_keys(keys, key_bytes), np.frombuffer(traits, _TRAITS)))
     codes, keys, traits = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((keys, codes))
     codes, keys = codes[order], keys[order]
@@ -113,12 +128,15 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray,
 
 
 def _shared_elements(elements: DataFrame) -> DataFrame:
-    """``key`` and ``shared``: how many elements of each set are in other sets too (``elements`` as packed by ``_pack``)."""
+    """``short_key`` (see ``_short_key``) and ``shared``: how many elements of each set are in other sets too.
+
+    ``elements`` are rows of ``_pack_elements``.
+    """
     # every task writes a row for each lane, so no more lanes than partitions
     lanes = _partitions(elements.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, keys, _ = _unpack(batches)
+        codes, keys, _ = _unpack(batches, _COUNT_BYTES)
         again = codes[1:] == codes[:-1]
         keys, counts = np.unique(keys[np.append(again, False) | np.append(False, again)] if len(keys) else keys, return_counts=True)
         yield _by_lane(lanes, keys, keys=keys, counts=counts.astype(np.int32))
@@ -131,10 +149,14 @@ def _shared_elements(elements: DataFrame) -> DataFrame:
         keys, counts = (np.concatenate(x) for x in zip(*parts))
         keys, at = np.unique(keys, return_inverse=True)
         shared = np.bincount(at, counts, minlength=len(keys)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(shared)], ["key", "shared"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(shared)], ["short_key", "shared"])
 
     return (elements.repartition("lane").mapInArrow(count, _COUNTED)
-            .repartition("lane").mapInArrow(add_up, "key long, shared long"))
+            .repartition("lane").mapInArrow(add_up, "short_key long, shared long"))
+
+
+def _short_key() -> Column:
+    return F.col("key").bitwiseAND(F.lit((1 << 8 * _COUNT_BYTES) - 1))
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -435,12 +457,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for chunk in chunks(batch.column(0), 1 << 22):
                 grams, sizes = shingles(chunk, words_each)
                 lower = grams < half
-                yield _pack(lanes, mix(grams[lower]), np.repeat(_set_keys(grams, sizes), sizes)[lower])
+                yield _pack_elements(lanes, mix(grams[lower]), np.repeat(_set_keys(grams, sizes), sizes)[lower])
 
     def emit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), np.diff(batch.column(1).offsets.to_numpy()))
-            yield _pack(lanes, mix(batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)), keys)
+            yield _pack_elements(lanes, mix(batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)), keys)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -459,7 +481,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = described.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("counted").alias("counted"))
     # of a set with a partner, at most the share ``difference`` is missing in the partner
-    partnered = (classes.join(shared, "key", "left")
+    partnered = (classes.join(shared, _short_key() == F.col("short_key"), "left")
                  .where(F.col("counted") - F.coalesce("shared", F.lit(0)) <= F.floor(F.col("n") * difference + 1e-9))
                  .select("doc_id", "key", F.xxhash64("doc_id").alias("mixed")).checkpoint())
     likely = texts.withColumn("held", bit_set(partnered, "mixed").scalar()).where(
@@ -469,7 +491,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # the same count again, over the whole universe and only among the sets that may have partners
     shared = _shared_elements(remaining.mapInArrow(emit_all, _PACKED))
     size, own = F.size("grams"), F.size("grams") - F.coalesce("shared", F.lit(0))
-    sets = (remaining.join(shared, "key", "left").where(own <= F.floor(size * difference + 1e-9))
+    sets = (remaining.join(shared, _short_key() == F.col("short_key"), "left").where(own <= F.floor(size * difference + 1e-9))
             # low for texts that others were made from: all that they hold is found elsewhere
             .select("key", (own * (1 << 20) / size).cast("long").alias("own_share"),
                     # two sets differ in what only one of them has, and by this share of their sizes at most
