@@ -38,9 +38,11 @@ def test_same_predictions_as_spark(rows):
 def test_rounds_start_no_jobs(spark, rows):
     found = (rows.withColumnsRenamed({"a": "slot_no", "b": "location_volume"})
              .select("*", F.col("y").cast("string").alias("label"), *[F.lit(0).alias(c) for c in ML.CONGESTION_FEATURES[1:-1]]))
-    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    context = spark.sparkContext
+    context.setJobGroup("boosting", "one fit")
     model = ML.boosted_classifier().fit(found)
-    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before < 30
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("boosting")) < 30
     path = run_dir(spark, "test_boosting")
     model.write().save(path)
     again = PipelineModel.load(path)
