@@ -29,6 +29,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadlens.llm.bitset import bit_set, maybe_held, slot_bits_for
@@ -37,6 +38,7 @@ from roadlens.llm.words import Words, chunks, mix
 from roadlens.session import shared_dir, ship_package
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(1 << 63)
 _PACKED = "lane int, codes binary, keys binary, traits binary"
 _COUNTED = "lane int, keys binary, counts binary"
 #: Bytes of a set's key that travel with each of its elements to be counted.  Sets that agree in them share one count,
@@ -84,6 +86,25 @@ def _set_keys(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _lower_half(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes of the n-grams in the lower half of the universe, and the key of the set that each is from; ``batches`` hold texts."""
+    for batch in batches:
+        # hashing takes many times the memory of its text, so the chunks are small
+        for chunk in chunks(batch.column(0)):
+            grams, sizes = shingles(chunk, words_each)
+            lower = grams < _HALF
+            yield mix(grams[lower]), np.repeat(_set_keys(grams, sizes), sizes)[lower]
+
+
+def _all_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for all n-grams; ``batches`` hold keys and sets."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            keys, grams = batch.slice(start, 500).columns
+            yield (mix(grams.flatten().to_numpy(zero_copy_only=False).view(np.uint64)),
+                   np.repeat(keys.to_numpy(zero_copy_only=False).view(np.uint64), np.diff(grams.offsets.to_numpy())))
+
+
 # ---- meeting by packed codes
 
 def _by_lane(lanes: int, numbers: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -105,26 +126,56 @@ def _pack_elements(lanes: int, codes: np.ndarray, keys: np.ndarray) -> pa.Record
     return _pack(lanes, codes, keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_COUNT_BYTES])
 
 
-def _whole_keys(packed: bytes, width: int) -> np.ndarray:
-    """Keys of which the low ``width`` bytes were packed."""
-    keys = np.zeros((len(packed) // width, 8), np.uint8)
-    keys[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of equally long arrays, joined until they have ``size`` entries: packed rows should be neither many nor large."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= size:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _entries(packed: pa.Array, width: int) -> np.ndarray:
+    """The bytes of each entry in all rows of a packed column, where they lie in memory."""
+    packed = packed.cast(pa.binary())
+    _, ends, data = packed.buffers()
+    ends = np.frombuffer(ends, np.int32)[packed.offset:packed.offset + len(packed) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]].reshape(-1, width)
+
+
+def _whole_keys(packed: np.ndarray) -> np.ndarray:
+    """Keys of which the low bytes were packed."""
+    keys = np.zeros((len(packed), 8), np.uint8)
+    keys[:, :packed.shape[1]] = packed
     return keys.view("<u8").ravel()
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], key_bytes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes with their lanes, keys and traits (if packed) of all rows of a partition, by code, then key, without repetitions."""
+    """Codes with their lanes, keys and traits (if packed) of all rows of a partition, by code, then key, without repetitions.
+
+    Codes that only one key has are left out: nothing meets there.
+    """
     parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, _TRAITS))]
     for batch in batches:
-        for lane, codes, keys, traits in zip(*(c.to_pylist() for c in batch.columns)):
-            parts.append((np.frombuffer(codes, "<u4") + (np.uint64(lane) << np.uint64(32)),
-                          _whole_keys(keys, key_bytes), np.frombuffer(traits, _TRAITS)))
+        lane, codes, keys, traits = batch.columns
+        lane = np.repeat(lane.to_numpy().astype(np.uint64), pc.binary_length(codes).to_numpy() // 4)
+        parts.append((_entries(codes, 4).view("<u4").ravel() + (lane << np.uint64(32)), _whole_keys(_entries(keys, key_bytes)),
+                      _entries(traits, _TRAITS.itemsize).view(_TRAITS).ravel()))
     codes, keys, traits = (np.concatenate(x) for x in zip(*parts))
+    # a partition's traits are large, so the packed ones go before the others are put in order
+    batch = lane = parts = None
     order = np.lexsort((keys, codes))
     codes, keys = codes[order], keys[order]
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1])
-    return codes[new], keys[new], traits[order[new]] if len(traits) else traits
+    order, codes, keys = order[new], codes[new], keys[new]
+    again = codes[1:] == codes[:-1]
+    met = np.append(again, False) | np.append(False, again) if len(codes) else new
+    return codes[met], keys[met], traits[order[met]] if len(traits) else traits
 
 
 def _shared_elements(elements: DataFrame) -> DataFrame:
@@ -136,9 +187,7 @@ def _shared_elements(elements: DataFrame) -> DataFrame:
     lanes = _partitions(elements.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, keys, _ = _unpack(batches, _COUNT_BYTES)
-        again = codes[1:] == codes[:-1]
-        keys, counts = np.unique(keys[np.append(again, False) | np.append(False, again)] if len(keys) else keys, return_counts=True)
+        keys, counts = np.unique(_unpack(batches, _COUNT_BYTES)[1], return_counts=True)
         yield _by_lane(lanes, keys, keys=keys, counts=counts.astype(np.int32))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -438,7 +487,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ship_package(spark)
     difference = 1 - percent / 100
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    half = np.uint64(1 << 63)
     lanes = _lanes(spark)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -446,23 +494,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             at = 0
             for chunk in chunks(batch.column(1)):
                 grams, sizes = shingles(chunk, words_each)
-                counted = np.bincount(np.repeat(np.arange(len(chunk)), sizes)[grams < half], minlength=len(chunk))
+                counted = np.bincount(np.repeat(np.arange(len(chunk)), sizes)[grams < _HALF], minlength=len(chunk))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(chunk)), pa.array(sizes.astype(np.int64)), pa.array(counted.astype(np.int64)),
                      pa.array(_set_keys(grams, sizes).view(np.int64))], ["doc_id", "n_shingles", "counted", "key"])
                 at += len(chunk)
 
     def emit_half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(0), 1 << 22):
-                grams, sizes = shingles(chunk, words_each)
-                lower = grams < half
-                yield _pack_elements(lanes, mix(grams[lower]), np.repeat(_set_keys(grams, sizes), sizes)[lower])
+        return (_pack_elements(lanes, codes, keys) for codes, keys in _gathered(_lower_half(batches, words_each)))
 
     def emit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), np.diff(batch.column(1).offsets.to_numpy()))
-            yield _pack_elements(lanes, mix(batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)), keys)
+        return (_pack_elements(lanes, codes, keys) for codes, keys in _gathered(_all_elements(batches)))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
