@@ -43,9 +43,12 @@ def test_blocks_of_any_height_give_the_same_trees(spark, monkeypatch, height):
     monkeypatch.setattr(merkle, "HEIGHT", height)
     block = merkle.WIDTH ** height
 
-    def append(nodes):                       # workers don't see the patched height
-        merkle.HEIGHT = height
-        return merkle_append(nodes)
+    def append(nodes):                       # workers don't see the patched height, and other tests use them again
+        usual, merkle.HEIGHT = merkle.HEIGHT, height
+        try:
+            return merkle_append(nodes)
+        finally:
+            merkle.HEIGHT = usual
 
     merkle_append = merkle._append_block
     monkeypatch.setattr(merkle, "_append_block", append)
